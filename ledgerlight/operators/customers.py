@@ -229,3 +229,31 @@ def balance_by_currency(accounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("nb_accounts"),
         F.count(F.when(~readable, 1)).alias("nb_unreadable"),
     )
+
+
+def customer_payment_overview(view: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per customer-view row: instant-payment activity over its accounts."""
+    accounts = view.select(
+        "customer_key",
+        F.explode(F.array_distinct(F.transform("accounts", lambda a: a["account_id"]))).alias("account_id"),
+    ).where(F.col("account_id").isNotNull())
+    per_key = (
+        accounts.join(metrics, "account_id", "left")
+        .groupBy("customer_key")
+        .agg(
+            F.count(F.lit(1)).alias("nb_accounts"),
+            F.count("nb_of_instant_payment").alias("nb_paying_accounts"),
+            F.sum("nb_of_instant_payment").alias("nb_instant_payments"),
+            F.max("last_payment_timestamp").alias("last_payment_timestamp"),
+        )
+    )
+    j = view.select("customer_key", "first_name", "last_name").join(per_key, "customer_key", "left")
+    return j.select(
+        "customer_key",
+        "first_name",
+        "last_name",
+        F.coalesce("nb_accounts", F.lit(0)).cast("long").alias("nb_accounts"),
+        F.coalesce("nb_paying_accounts", F.lit(0)).cast("long").alias("nb_paying_accounts"),
+        F.coalesce("nb_instant_payments", F.lit(0)).cast("long").alias("nb_instant_payments"),
+        "last_payment_timestamp",
+    )

@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``NAME.sql`` here computes the table of the job of the same name over
+views named after the logs. The tests run it in DuckDB and compare its rows
+with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out

@@ -21,6 +21,7 @@ from ledgerlight import schemas
 from ledgerlight.functions.enums import conform
 from ledgerlight.functions.time import seconds_between, utc_date
 from ledgerlight.operators.payments import instant_payments, keyed_instant_payments
+from ledgerlight.session import ship_package
 from ledgerlight.sources.logs import distinct_records
 
 
@@ -98,6 +99,7 @@ def approx_heavy_accounts(tx: DataFrame, share: float = 0.01, counters: int = 19
     N/(counters+1) below it; ``est_count`` undercounts by at most that much.
     """
     ips = keyed_instant_payments(tx.select("seq", "rec_key", "type")).select("rec_key")
+    ship_package(tx.sparkSession)
     summaries = ips.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("account_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
     n = merged.where(F.col("account_id").isNull()).select(F.first("rows")).scalar()

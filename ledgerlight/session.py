@@ -76,3 +76,42 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def _as_path(uri: str) -> str:
     return uri[len("file:") :] if uri.startswith("file:") else uri
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per session.
+
+    Jobs with Python code on executors (pandas functions, stateful
+    processors) need the package there. Clusters usually install it or pass
+    it with ``--py-files``; when the workers cannot import it yet, a zip of
+    the package is written to the shared checkpoint folder and added with
+    ``addPyFile``, which copies it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_ledgerlight_shipped", False):
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(checkpoint_dir(spark), f"ledgerlight-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("ledgerlight", os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    sc._ledgerlight_shipped = True
+
+
+def pickle_by_value(module) -> None:
+    """Serialise a module's processor classes by value.
+
+    Spark starts a Python process on the driver to check a stateful
+    processor's state schema; that process may not see this package. Sending
+    the processor's code by value (cloudpickle) removes the need to import it.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)

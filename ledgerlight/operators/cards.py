@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlight import schemas
 from ledgerlight.functions.enums import conform
 from ledgerlight.functions.ids import card_id, composite_id, split_id
-from ledgerlight.operators.customers import account_events, conformed_account_type
+from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.operators.ordered import Fill, fill
 from ledgerlight.sources.logs import distinct_records
 
@@ -64,15 +64,20 @@ OUTCOMES = ("malformed", "key_mismatch", "unknown_card", "card_id_mismatch", "ok
 
 def issue_cards(customers: DataFrame, accounts: DataFrame, with_issue_ts: bool = False) -> DataFrame:
     """One card per (customer key, current account), at its first live view row."""
+    # min_by and the as-of lookups ignore copies of a record, so neither log
+    # needs a de-duplication shuffle here.
     first_current = (
-        account_events(accounts)
-        .where((conformed_account_type() == schemas.CURRENT_ACCOUNT) & F.col("account_id").isNotNull())
+        accounts.where(
+            F.col("rec_key").isNotNull()
+            & (conformed_account_type() == schemas.CURRENT_ACCOUNT)
+            & F.col("account_id").isNotNull()
+        )
         .groupBy("rec_key", "account_id")
         .agg(F.min_by(F.struct("seq", "rec_ts"), "seq").alias("first"))
         .select("rec_key", "account_id", "first.seq", "first.rec_ts")
     )
     prof = F.struct("seq", "rec_ts", "is_tombstone", "first_name", "last_name")
-    cust = distinct_records(customers.where(F.col("rec_key").isNotNull())).select(
+    cust = customers.where(F.col("rec_key").isNotNull()).select(
         "rec_key",
         "seq",
         "rec_ts",

@@ -42,12 +42,17 @@ def account_entry() -> Column:
     )
 
 
-def account_events(accounts: DataFrame) -> DataFrame:
-    """Keyed account records that carry anything: one row per record."""
+def _with_content(accounts: DataFrame) -> DataFrame:
+    """Keyed account records that carry anything (copies not removed)."""
     all_null = (
         F.col("type").isNull() & F.col("account_id").isNull() & F.col("balance").isNull() & F.col("status").isNull()
     )
-    return distinct_records(accounts.where(F.col("rec_key").isNotNull() & ~all_null))
+    return accounts.where(F.col("rec_key").isNotNull() & ~all_null)
+
+
+def account_events(accounts: DataFrame) -> DataFrame:
+    """Keyed account records that carry anything: one row per record."""
+    return distinct_records(_with_content(accounts))
 
 
 def latest_profiles(customers: DataFrame) -> DataFrame:
@@ -108,30 +113,36 @@ def customer_view_changelog(customers: DataFrame, accounts: DataFrame) -> DataFr
 
     The running profile and list are computed per (key, arrival bucket) with
     a carry from earlier buckets, so a busy customer is spread over many
-    tasks (see ``ordered``). Each row carries its whole list, which the log's
-    format requires: a key with n events emits O(n^2) list entries.
+    tasks (see ``ordered``). Copies of a record are recognised inside the
+    same window pass (equal ``seq`` next to each other) and skipped, so the
+    logs need no separate de-duplication shuffle. Each row carries its whole
+    list, which the log's format requires: a key with n events emits O(n^2)
+    list entries.
     """
     profile = F.struct("is_tombstone", "id", "first_name", "last_name")
     cust = customers.where(F.col("rec_key").isNotNull()).select(
         "seq", "rec_key", "rec_ts", profile.alias("profile"), F.lit(None).cast(schemas.ACCOUNT_ENTRY).alias("entry")
     )
-    acc = account_events(accounts).select(
+    acc = _with_content(accounts).select(
         "seq", "rec_key", "rec_ts", F.lit(None).cast(cust.schema["profile"].dataType).alias("profile"),
         account_entry().alias("entry"),
     )
-    events = with_bucket(distinct_records(cust).unionByName(acc))
+    events = with_bucket(cust.unionByName(acc))
 
     base = Window.partitionBy("rec_key", BUCKET).orderBy("seq")
     upto = base.rowsBetween(Window.unboundedPreceding, 0)
     before = base.rowsBetween(Window.unboundedPreceding, -1)
-    windowed = events.select(
+    marked = events.withColumn("_copy", F.coalesce(F.lag("seq").over(base) == F.col("seq"), F.lit(False)))
+    windowed = marked.select(
         "*",
         F.last("profile", ignorenulls=True).over(upto).alias("_p_in"),
         F.last("profile", ignorenulls=True).over(before).alias("_pp_in"),
-        F.collect_list("entry").over(upto).alias("_l_in"),
+        F.collect_list(F.when(~F.col("_copy"), F.col("entry"))).over(upto).alias("_l_in"),
     )
-    per_bucket = windowed.groupBy("rec_key", BUCKET).agg(
-        F.max_by("_p_in", "seq").alias("_bp"), F.max_by("_l_in", "seq").alias("_bl")
+    with_order = F.when(F.col("entry").isNotNull(), F.struct("seq", "entry"))
+    per_bucket = events.groupBy("rec_key", BUCKET).agg(
+        F.max_by("profile", F.when(F.col("profile").isNotNull(), F.col("seq"))).alias("_bp"),
+        F.transform(F.array_distinct(F.array_sort(F.collect_list(with_order))), lambda e: e["entry"]).alias("_bl"),
     )
     earlier = Window.partitionBy("rec_key").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
@@ -140,11 +151,13 @@ def customer_view_changelog(customers: DataFrame, accounts: DataFrame) -> DataFr
         F.last("_bp", ignorenulls=True).over(earlier).alias("_cp"),
         F.flatten(F.collect_list("_bl").over(earlier)).alias("_cl"),
     )
-    j = windowed.join(carry, ["rec_key", BUCKET])
-    prof = F.coalesce("_p_in", "_cp")
-    prof_before = F.coalesce("_pp_in", "_cp")
+    j = windowed.where(~F.col("_copy")).join(carry, ["rec_key", BUCKET])
     accounts_now = F.concat(F.coalesce(F.col("_cl"), F.array().cast(ENTRY_LIST)), F.col("_l_in"))
-    j = j.withColumn("_prof", prof).withColumn("_prof_before", prof_before).withColumn("_accounts", accounts_now)
+    j = (
+        j.withColumn("_prof", F.coalesce("_p_in", "_cp"))
+        .withColumn("_prof_before", F.coalesce("_pp_in", "_cp"))
+        .withColumn("_accounts", accounts_now)
+    )
     n_now = F.size("_accounts")
     n_before = n_now - F.when(F.col("entry").isNotNull(), 1).otherwise(0)
     live = F.col("_prof").isNotNull() & ~F.col("_prof.is_tombstone") & (n_now > 0)

@@ -9,8 +9,8 @@ later) buckets. The carry table has at most one row per (key, bucket), so a
 hot key costs one small row per bucket instead of one giant window.
 
 Only one large shuffle happens, on (key, bucket). The per-bucket summaries
-are aggregated on the window's output, which is already partitioned by
-(key, bucket), so they need no second pass over the data.
+are aggregated from the input with partial aggregation, so the second read
+of the input moves one row per (key, bucket) and map task.
 """
 
 from __future__ import annotations
@@ -42,15 +42,21 @@ def running_count(
     ts_col: str = "rec_ts",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Adds ``out``: the 1-based position of each row among its key's rows.
+    """Adds ``out``: the 1-based position of each record among its key's records.
 
-    Rows must be one per ``order`` value within a key, and keys non-null.
+    Copies of a record (equal rows) are dropped inside the same window pass,
+    so the input needs no de-duplication shuffle of its own. Keys must be
+    non-null.
     """
     keys = list(keys)
     b = with_bucket(df, ts_col, bucket_seconds)
     within = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    ranked = b.withColumn("_pos_in_bucket", F.row_number().over(within))
-    per_bucket = ranked.groupBy(*keys, BUCKET).agg(F.max("_pos_in_bucket").alias("_bucket_rows"))
+    ranked = b.select(
+        "*",
+        F.dense_rank().over(within).alias("_pos_in_bucket"),
+        F.lag(order).over(within).alias("_previous"),
+    ).where(F.col("_previous").isNull() | (F.col("_previous") != F.col(order)))
+    per_bucket = b.groupBy(*keys, BUCKET).agg(F.count_distinct(order).alias("_bucket_rows"))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(
         *keys, BUCKET, F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_rows_before")
@@ -58,7 +64,7 @@ def running_count(
     return (
         ranked.join(carry, [*keys, BUCKET])
         .withColumn(out, (F.col("_pos_in_bucket") + F.col("_rows_before")).cast("long"))
-        .drop("_pos_in_bucket", "_rows_before", BUCKET)
+        .drop("_pos_in_bucket", "_rows_before", "_previous", BUCKET)
     )
 
 
@@ -88,7 +94,8 @@ def fill(
 ) -> DataFrame:
     """As-of lookups within each key, computed in one window pass.
 
-    Keys must be non-null. Works for any value type, structs included.
+    Keys must be non-null. Works for any value type, structs included. Copies
+    of a record do not change any lookup, so the input may hold them.
     """
     keys = list(keys)
     b = with_bucket(df, ts_col, bucket_seconds)
@@ -108,7 +115,7 @@ def fill(
         has = F.when(F.col(f.value).isNotNull(), F.col(order))
         agg = F.max_by(f.value, has) if f.direction == "last" else F.min_by(f.value, has)
         summaries.append(agg.alias(f"_b_{f.out}"))
-    per_bucket = windowed.groupBy(*keys, BUCKET).agg(*summaries)
+    per_bucket = b.groupBy(*keys, BUCKET).agg(*summaries)
 
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     carries = []

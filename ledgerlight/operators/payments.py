@@ -52,7 +52,9 @@ def instant_payment_metrics(tx: DataFrame) -> DataFrame:
 
 def metrics_changelog(tx: DataFrame) -> DataFrame:
     """The account's metric as it stood after each instant payment."""
-    ips = keyed_instant_payments(tx.select("seq", "rec_key", "rec_ts", "type", "customer_id", "payment_ts"))
+    ips = instant_payments(tx.select("seq", "rec_key", "rec_ts", "type", "customer_id", "payment_ts")).where(
+        F.col("rec_key").isNotNull()
+    )
     counted = running_count(ips, ["rec_key"], out="nb_of_instant_payment")
     return counted.select(
         "seq",

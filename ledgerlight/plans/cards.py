@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.operators import cards as ops
 from ledgerlight.operators import customers as customer_ops
 from ledgerlight.plans.tables import table_path, write_table
+from ledgerlight.session import checkpoint_dir
 from ledgerlight.sources.logs import read_log
 
 
@@ -28,10 +29,17 @@ class CardState:
 
 
 def card_state(spark: SparkSession, log_dir: str) -> CardState:
+    """The logs, the issued cards and the audited replies.
+
+    The card table feeds both the reply match and every card output, so it
+    is written once to the shared checkpoint folder (as the card job's state
+    table) instead of being recomputed from the logs in each branch.
+    """
+    checkpoint_dir(spark)
     customers = read_log(spark, log_dir, "customers")
     accounts = read_log(spark, log_dir, "accounts")
     replies = read_log(spark, log_dir, "card_replies")
-    cards = ops.issue_cards(customers, accounts)
+    cards = ops.issue_cards(customers, accounts).checkpoint()
     return CardState(customers, accounts, replies, cards, ops.audited_replies(replies, cards))
 
 

@@ -1,9 +1,11 @@
 """Read landed logs with their declared schemas.
 
 A landed batch may have been loaded twice, so a log can hold exact copies of
-a record; rows with the same ``seq`` are one record. ``distinct_records``
-keeps one copy. It shuffles on ``seq``, which is close to unique, so the
-exchange is balanced however skewed the record keys are.
+a record; rows with the same ``seq`` are one record and equal in every
+column. ``distinct_records`` keeps one copy with a plain ``distinct`` over
+the (already pruned) columns: a hash aggregate with no buffers, cheaper than
+keeping the first row per ``seq``, which needs a sort-based aggregate. The
+exchange hashes whole rows, so it is balanced however skewed the keys are.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ def stream_log(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per record: copies of a record share its ``seq``."""
-    return df.dropDuplicates(["seq"])
+    """One row per record: copies of a record are equal rows."""
+    return df.distinct()
 
 
 def keyed(df: DataFrame, key: str = "rec_key") -> DataFrame:

@@ -25,7 +25,7 @@ from ledgerlight import schemas
 from ledgerlight.functions.enums import conform
 from ledgerlight.functions.ids import card_id, composite_id, split_id
 from ledgerlight.operators.customers import conformed_account_type
-from ledgerlight.operators.ordered import Fill, fill
+from ledgerlight.operators.ordered import DEFAULT_BUCKET_SECONDS, Fill, fill
 from ledgerlight.sources.logs import distinct_records
 
 CARD_COLUMNS = [
@@ -62,7 +62,12 @@ ORDER_COLUMNS = [
 OUTCOMES = ("malformed", "key_mismatch", "unknown_card", "card_id_mismatch", "ok")
 
 
-def issue_cards(customers: DataFrame, accounts: DataFrame, with_issue_ts: bool = False) -> DataFrame:
+def issue_cards(
+    customers: DataFrame,
+    accounts: DataFrame,
+    with_issue_ts: bool = False,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """One card per (customer key, current account), at its first live view row."""
     # min_by and the as-of lookups ignore copies of a record, so neither log
     # needs a de-duplication shuffle here.
@@ -97,6 +102,7 @@ def issue_cards(customers: DataFrame, accounts: DataFrame, with_issue_ts: bool =
         cust.unionByName(points),
         ["rec_key"],
         [Fill("now", "profile", "last", True), Fill("next_live", "live_profile", "next", False)],
+        bucket_seconds=bucket_seconds,
     ).where(F.col("account_id").isNotNull())
     live_now = F.col("now").isNotNull() & ~F.col("now.is_tombstone")
     issued = filled.select(

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerlight import schemas
 from ledgerlight.functions.decimals import AMOUNT_TYPE, amount_decimal, is_plain_decimal
 from ledgerlight.functions.enums import conform
-from ledgerlight.operators.ordered import BUCKET, with_bucket
+from ledgerlight.operators.ordered import BUCKET, DEFAULT_BUCKET_SECONDS, with_bucket
 from ledgerlight.sources.logs import distinct_records
 
 ENTRY_LIST = T.ArrayType(schemas.ACCOUNT_ENTRY)
@@ -103,7 +103,9 @@ def customer_view_as_of(customers: DataFrame, accounts: DataFrame, as_of) -> Dat
     return customer_view(customers.where(F.col("rec_ts") <= cutoff), accounts.where(F.col("rec_ts") <= cutoff))
 
 
-def customer_view_changelog(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def customer_view_changelog(
+    customers: DataFrame, accounts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
     """The view's change log: the joined row after each record that changes it.
 
     Customers and accounts are merged in ``seq`` order per key. After each
@@ -127,7 +129,7 @@ def customer_view_changelog(customers: DataFrame, accounts: DataFrame) -> DataFr
         "seq", "rec_key", "rec_ts", F.lit(None).cast(cust.schema["profile"].dataType).alias("profile"),
         account_entry().alias("entry"),
     )
-    events = with_bucket(cust.unionByName(acc))
+    events = with_bucket(cust.unionByName(acc), bucket_seconds=bucket_seconds)
 
     base = Window.partitionBy("rec_key", BUCKET).orderBy("seq")
     upto = base.rowsBetween(Window.unboundedPreceding, 0)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlight import schemas
 from ledgerlight.functions.decimals import AMOUNT_TYPE, amount_decimal, is_plain_decimal
 from ledgerlight.functions.time import seconds_between, utc_date
-from ledgerlight.operators.ordered import running_count
+from ledgerlight.operators.ordered import DEFAULT_BUCKET_SECONDS, running_count
 from ledgerlight.sources.logs import distinct_records
 
 METRICS_COLUMNS = ["account_id", "customer_id", "nb_of_instant_payment", "last_payment_timestamp"]
@@ -50,12 +50,12 @@ def instant_payment_metrics(tx: DataFrame) -> DataFrame:
     )
 
 
-def metrics_changelog(tx: DataFrame) -> DataFrame:
+def metrics_changelog(tx: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The account's metric as it stood after each instant payment."""
     ips = instant_payments(tx.select("seq", "rec_key", "rec_ts", "type", "customer_id", "payment_ts")).where(
         F.col("rec_key").isNotNull()
     )
-    counted = running_count(ips, ["rec_key"], out="nb_of_instant_payment")
+    counted = running_count(ips, ["rec_key"], out="nb_of_instant_payment", bucket_seconds=bucket_seconds)
     return counted.select(
         "seq",
         F.col("rec_key").alias("account_id"),

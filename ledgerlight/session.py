@@ -43,11 +43,20 @@ def build_session(master: str | None = None, app_name: str = "ledgerlight", **co
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the settings that can change on a live session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_rocksdb_state(spark)
+    return spark
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors with map state need the RocksDB state store.
+
+    Applies to queries started afterwards; a query restarted from a
+    checkpoint keeps the provider it was created with.
+    """
     spark.conf.set(
         "spark.sql.streaming.stateStore.providerClass",
         RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"],
     )
-    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -43,7 +43,7 @@ from ledgerlight.schemas import (
 )
 from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, conformed_order_status
 from ledgerlight.operators.customers import conformed_account_type
-from ledgerlight.session import pickle_by_value, ship_package
+from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import read_batches, routed_writer
 
@@ -239,6 +239,7 @@ def start_card_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Run the card flow over landed folders until the inputs are consumed."""
+    use_rocksdb_state(spark)
     c = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
     a = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
     r = stream_log(spark, replies_dir, "card_replies", max_files_per_trigger=max_files_per_trigger)

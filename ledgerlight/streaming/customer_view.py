@@ -26,7 +26,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlight import schemas
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
-from ledgerlight.session import pickle_by_value, ship_package
+from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 
 PROFILE_STATE = T.StructType(
@@ -178,6 +178,7 @@ def start_customer_view_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append view changes to a view log folder until the inputs are consumed."""
+    use_rocksdb_state(spark)
     customers = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
     accounts = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlight.session import use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.sources.wire import TOPIC_FIELDS, decode_status, decoded_topic, parse_value, quarantine
 from ledgerlight.streaming.sinks import read_batches, write_batch
@@ -44,6 +45,7 @@ def _route(out_dir: str):
 def start_decode_stream(
     spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    use_rocksdb_state(spark)
     raw = stream_log(spark, raw_dir, "raw_records", max_files_per_trigger=max_files_per_trigger)
     return (
         classify_stream(raw)

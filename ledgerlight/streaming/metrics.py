@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlight import schemas
 from ledgerlight.operators.payments import METRICS_COLUMNS
+from ledgerlight.session import use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import BATCH, latest_rows, read_batches, upsert_writer
 
@@ -47,6 +48,7 @@ def start_metrics_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the metrics job over a folder of landed transaction files."""
+    use_rocksdb_state(spark)
     stream = stream_log(spark, source_dir, "transactions", max_files_per_trigger=max_files_per_trigger)
     writer = (
         metrics_updates(stream)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlight.operators.retries import DEFAULT_INTERVAL_SECONDS
 from ledgerlight.schemas import CARD_OFFER_DEFAULT, CARD_OFFERS
-from ledgerlight.session import pickle_by_value, ship_package
+from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import read_batches, upsert_writer
 
@@ -88,7 +88,7 @@ class RetrySchedulerProcessor(StatefulProcessor):
         self.held.clear()
         released = dt.datetime.fromtimestamp(expiredTimerInfo.getExpiryTimeInMs() / 1000, tz=dt.timezone.utc)
         yield Row(
-            released_at=released.replace(tzinfo=None), request_id=key[0], rec_key=h[1], seq=h[0], card_type=h[2],
+            released_at=released, request_id=key[0], rec_key=h[1], seq=h[0], card_type=h[2],
             is_virtual=h[3], attached_account_id=h[4], holder_first_name=h[5], holder_last_name=h[6],
         )
 
@@ -116,6 +116,7 @@ def start_retry_stream(
     trigger_seconds: int = 1,
 ) -> StreamingQuery:
     """Run the scheduler; released orders are appended to ``orders_dir``."""
+    use_rocksdb_state(spark)
     commands = stream_log(spark, commands_dir, "retry_commands")
     return (
         scheduled_releases(commands, interval_seconds)

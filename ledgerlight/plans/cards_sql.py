@@ -132,3 +132,45 @@ SELECT request_id, count(*) AS nb_errors, min(rec_ts) AS first_error, max(rec_ts
 FROM (SELECT DISTINCT ON (seq) * FROM card_replies WHERE order_status = 'TECHNICAL_ERROR' AND request_id IS NOT NULL)
 GROUP BY request_id HAVING count(*) >= 2
 """
+
+CARDS_ON_CLOSED_ACCOUNTS = f"""WITH {CARDS},
+last_acc AS (
+  SELECT * FROM (
+    SELECT rec_key, account_id, entry.status AS status, max(rec_ts) OVER (PARTITION BY rec_key, account_id) AS last_seen,
+           row_number() OVER (PARTITION BY rec_key, account_id ORDER BY seq DESC) AS rn
+    FROM (SELECT DISTINCT ON (seq) seq, rec_key, rec_ts, account_id,
+          CASE WHEN status IN ('AWAITING_FIRST_PAYMENT', 'ACTIVE', 'CLOSED', 'UNKNOWN') THEN status ELSE 'UNKNOWN' END
+            AS entry_status,
+          struct_pack(status := CASE WHEN status IN ('AWAITING_FIRST_PAYMENT', 'ACTIVE', 'CLOSED', 'UNKNOWN')
+                                     THEN status ELSE 'UNKNOWN' END) AS entry
+          FROM accounts WHERE rec_key IS NOT NULL AND account_id IS NOT NULL)
+  ) WHERE rn = 1
+)
+SELECT c.holder_id, c.attached_account_id, c.id, c.order_status, l.last_seen AS closed_seen_at
+FROM current c JOIN last_acc l ON l.rec_key = c.holder_id AND l.account_id = c.attached_account_id
+WHERE l.status = 'CLOSED'"""
+
+ISSUE_TIMES = """
+arrivals AS (
+  SELECT seq, rec_ts FROM customers UNION SELECT seq, rec_ts FROM accounts
+)"""
+
+CARD_DELIVERY_LATENCY = f"""WITH {CARDS}, {ISSUE_TIMES},
+first_delivery AS (
+  SELECT holder_id, attached_account_id, min(seq) AS dseq FROM applied WHERE order_status = 'DELIVERED' GROUP BY 1, 2
+)
+SELECT k.holder_id, k.attached_account_id, i.rec_ts AS issued_at, r.rec_ts AS delivered_at,
+       (epoch_us(r.rec_ts) - epoch_us(i.rec_ts)) / 1e6 AS latency_seconds
+FROM cards k JOIN first_delivery d USING (holder_id, attached_account_id)
+JOIN arrivals i ON i.seq = k.seq
+JOIN (SELECT DISTINCT seq, rec_ts FROM card_replies) r ON r.seq = d.dseq"""
+
+STUCK_CARD_ORDERS = f"""WITH {CARDS}, {ISSUE_TIMES},
+errs AS (SELECT rec_key, attached_account_id, count(*) AS n FROM commands GROUP BY 1, 2),
+rel AS (SELECT rec_key, attached_account_id, max(released_at) AS last_release FROM released GROUP BY 1, 2)
+SELECT k.holder_id, k.attached_account_id, k.id, i.rec_ts AS issued_at, coalesce(e.n, 0) AS nb_technical_errors,
+       r.last_release
+FROM cards k JOIN arrivals i ON i.seq = k.seq
+LEFT JOIN errs e ON e.rec_key = k.holder_id AND e.attached_account_id = k.attached_account_id
+LEFT JOIN rel r ON r.rec_key = k.holder_id AND r.attached_account_id = k.attached_account_id
+WHERE NOT EXISTS (SELECT 1 FROM applied p WHERE p.holder_id = k.holder_id AND p.attached_account_id = k.attached_account_id)"""

@@ -126,3 +126,10 @@ SELECT b.currency AS currency, sum(CASE WHEN readable THEN TRY_CAST(b.value AS D
 FROM o GROUP BY 1
 """
 
+
+CUSTOMER_VIEW_AS_OF = (
+    CUSTOMER_VIEW.replace("FROM customers WHERE rec_key IS NOT NULL",
+                          "FROM customers WHERE rec_key IS NOT NULL AND rec_ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00'")
+    .replace("  WHERE rec_key IS NOT NULL\n    AND NOT (type IS NULL",
+             "  WHERE rec_key IS NOT NULL AND rec_ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00'\n    AND NOT (type IS NULL")
+)

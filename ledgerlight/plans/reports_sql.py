@@ -55,3 +55,24 @@ SELECT table_name, column_name, original,
 FROM v WHERE original IS NOT NULL GROUP BY 1, 2, 3
 """
 
+
+CUSTOMER_PAYMENT_OVERVIEW = """
+WITH cust AS (SELECT DISTINCT ON (seq) * FROM customers WHERE rec_key IS NOT NULL),
+prof AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY seq DESC) AS rn FROM cust)
+         WHERE rn = 1 AND NOT is_tombstone),
+acc AS (SELECT DISTINCT ON (seq) * FROM accounts WHERE rec_key IS NOT NULL
+        AND NOT (type IS NULL AND account_id IS NULL AND balance IS NULL AND status IS NULL)),
+view_keys AS (SELECT p.rec_key, p.first_name, p.last_name FROM prof p WHERE p.rec_key IN (SELECT rec_key FROM acc)),
+ips AS (SELECT DISTINCT ON (seq) * FROM transactions WHERE rec_key IS NOT NULL AND type = 'INSTANT_PAYMENT_TRANSFER'),
+m AS (SELECT account_id, n, payment_ts AS last_ts FROM (
+        SELECT rec_key AS account_id, payment_ts, count(*) OVER (PARTITION BY rec_key) AS n,
+               row_number() OVER (PARTITION BY rec_key ORDER BY seq DESC) AS rn FROM ips) WHERE rn = 1),
+va AS (SELECT DISTINCT rec_key, account_id FROM acc WHERE account_id IS NOT NULL),
+j AS (SELECT va.rec_key, count(*) AS nb_accounts, count(m.account_id) AS nb_paying_accounts,
+             coalesce(sum(m.n), 0) AS nb_instant_payments, max(m.last_ts) AS last_payment_timestamp
+      FROM va LEFT JOIN m USING (account_id) GROUP BY 1)
+SELECT v.rec_key AS customer_key, v.first_name, v.last_name, coalesce(j.nb_accounts, 0) AS nb_accounts,
+       coalesce(j.nb_paying_accounts, 0) AS nb_paying_accounts, coalesce(j.nb_instant_payments, 0) AS nb_instant_payments,
+       j.last_payment_timestamp
+FROM view_keys v LEFT JOIN j USING (rec_key)
+"""

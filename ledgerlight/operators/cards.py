@@ -139,7 +139,10 @@ def issue_cards(
 
 
 def card_orders(cards: DataFrame) -> DataFrame:
-    """The order sent to the issuer for each new card, keyed by the holder."""
+    """The order sent to the issuer for each new card, keyed by the holder.
+
+    ``request_id`` is ``holder@account@card``, joined without escaping.
+    """
     return cards.select(
         "seq",
         F.col("holder_id").alias("rec_key"),
@@ -163,6 +166,89 @@ def conformed_order_status(c: str = "order_status") -> Column:
     return conform(c, schemas.ORDER_STATUSES, schemas.ORDER_STATUS_DEFAULT)
 
 
+def status_replies(replies: DataFrame) -> DataFrame:
+    """Replies that can change a card: every status but a technical error."""
+    return replies.where(conformed_order_status() != F.lit(schemas.TECHNICAL_ERROR))
+
+
+def error_replies(replies: DataFrame) -> DataFrame:
+    """Technical-error replies, which feed the retry job."""
+    return replies.where(F.col("order_status") == F.lit(schemas.TECHNICAL_ERROR))
+
+
+def parse_replies(replies: DataFrame) -> DataFrame:
+    """Adds the request id's parts and whether the reply is well formed.
+
+    Well formed: exactly three parts after trailing empty parts are dropped,
+    the first equal to the record key. ``account_part`` and ``card_part``
+    are set whenever there are three parts.
+    """
+    parts = split_id("request_id")
+    n_parts = F.when(F.col("request_id").isNotNull(), F.size(parts))
+    three = F.coalesce(n_parts == 3, F.lit(False))
+    return replies.select(
+        "*",
+        three.alias("_three"),
+        F.when(three, F.get(parts, 0)).alias("customer_part"),
+        F.when(three, F.get(parts, 1)).alias("account_part"),
+        F.when(three, F.get(parts, 2)).alias("card_part"),
+    ).withColumn("well_formed", F.col("_three") & F.coalesce(F.col("customer_part") == F.col("rec_key"), F.lit(False)))
+
+
+def keep_current_accounts(view: DataFrame) -> DataFrame:
+    """View rows with only their current-account entries, in list order."""
+    return view.withColumn(
+        "accounts", F.filter("accounts", lambda a: a["type"] == F.lit(schemas.CURRENT_ACCOUNT))
+    )
+
+
+def drop_empty_accounts(view: DataFrame) -> DataFrame:
+    """View rows whose account list is not empty."""
+    return view.where(F.size("accounts") > 0)
+
+
+def explode_accounts(view: DataFrame) -> DataFrame:
+    """One row per list entry, with the customer's key and names."""
+    return view.select(
+        "seq", "customer_key", "first_name", "last_name", F.posexplode("accounts").alias("position", "account")
+    )
+
+
+def new_card(holder_id: Column, account_id: Column, first_name: Column, last_name: Column) -> list[Column]:
+    """Columns of a newly issued card: basic, virtual, order in progress."""
+    return [
+        card_id(holder_id, account_id).alias("id"),
+        holder_id.alias("holder_id"),
+        account_id.alias("attached_account_id"),
+        F.lit(schemas.NEW_CARD_TYPE).alias("card_type"),
+        F.lit(schemas.NEW_CARD_IS_VIRTUAL).alias("is_virtual"),
+        F.lit(schemas.NEW_CARD_STATUS).alias("order_status"),
+        first_name.alias("holder_first_name"),
+        last_name.alias("holder_last_name"),
+    ]
+
+
+def issue_cards_from_view_log(view_log: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Cards issued from a customer-view change log, as the card job reads it.
+
+    Keeps live rows, their current-account entries, one row per entry, and
+    the first (smallest ``seq``) row per (customer, account); pairs already
+    in ``existing`` get no new card. Every row carries its whole list, so
+    this reads O(n^2) entries for a key with n events; ``issue_cards``
+    gives the same cards from the logs without lists.
+    """
+    live = drop_empty_accounts(keep_current_accounts(view_log.where(~F.col("is_tombstone"))))
+    entries = explode_accounts(live).where(F.col("account.account_id").isNotNull())
+    first = entries.groupBy("customer_key", F.col("account.account_id").alias("account_id")).agg(
+        F.min_by(F.struct("seq", "first_name", "last_name"), "seq").alias("at")
+    )
+    cards = first.select(
+        F.col("at.seq").alias("seq"),
+        *new_card(F.col("customer_key"), F.col("account_id"), F.col("at.first_name"), F.col("at.last_name")),
+    )
+    return cards if existing is None else new_cards_only(cards, existing)
+
+
 def audited_replies(replies: DataFrame, cards: DataFrame) -> DataFrame:
     """Every reply record with its parsed parts, matched card and outcome.
 
@@ -170,19 +256,7 @@ def audited_replies(replies: DataFrame, cards: DataFrame) -> DataFrame:
     the card was issued before the reply. Cards are unique per pair, so a
     busy customer only skews the probe side, which adaptive execution splits.
     """
-    r = distinct_records(replies).withColumn("_parts", split_id("request_id"))
-    n_parts = F.when(F.col("request_id").isNotNull(), F.size("_parts"))
-    r = r.select(
-        "seq",
-        "rec_key",
-        "rec_ts",
-        "request_id",
-        "order_status",
-        F.coalesce(n_parts == 3, F.lit(False)).alias("_three"),
-        F.when(n_parts == 3, F.get("_parts", 0)).alias("customer_part"),
-        F.when(n_parts == 3, F.get("_parts", 1)).alias("account_part"),
-        F.when(n_parts == 3, F.get("_parts", 2)).alias("card_part"),
-    )
+    r = parse_replies(distinct_records(replies.select("seq", "rec_key", "rec_ts", "request_id", "order_status")))
     c = cards.select(
         F.col("holder_id").alias("_holder"),
         F.col("attached_account_id").alias("_account"),
@@ -194,7 +268,7 @@ def audited_replies(replies: DataFrame, cards: DataFrame) -> DataFrame:
         (r["rec_key"] == c["_holder"])
         & (r["account_part"] == c["_account"])
         & (c["_card_seq"] < r["seq"])
-        & (r["customer_part"] == r["rec_key"]),
+        & r["well_formed"],
         "left",
     )
     key_ok = F.coalesce(F.col("rec_key") == F.col("customer_part"), F.lit(False))
@@ -267,6 +341,11 @@ def current_cards(cards: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
+def to_card(card_states: DataFrame) -> DataFrame:
+    """The public card event: the card state without the holder's names."""
+    return card_states.drop("holder_first_name", "holder_last_name")
+
+
 def card_events(cards: DataFrame, applied: DataFrame) -> DataFrame:
     """The public cards log: new cards and status updates, without names."""
     cols = ["seq", "id", "holder_id", "attached_account_id", "card_type", "is_virtual", "order_status"]

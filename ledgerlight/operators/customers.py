@@ -55,6 +55,17 @@ def account_events(accounts: DataFrame) -> DataFrame:
     return distinct_records(_with_content(accounts))
 
 
+def latest_by_key(log: DataFrame, key: str = "rec_key", order: str = "seq") -> DataFrame:
+    """An upsert log read as a table: the last record per non-null key.
+
+    Tombstones stay in the result so callers can tell deleted keys apart;
+    ``latest_customers`` drops them.
+    """
+    columns = [c for c in log.columns if c != key]
+    last = F.max_by(F.struct(*columns), order)
+    return log.where(F.col(key).isNotNull()).groupBy(key).agg(last.alias("_last")).select(key, "_last.*")
+
+
 def latest_profiles(customers: DataFrame) -> DataFrame:
     """Per customer key, its last customer record, tombstones included."""
     last = F.max_by(F.struct("seq", "is_tombstone", "id", "first_name", "last_name"), "seq")

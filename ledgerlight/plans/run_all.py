@@ -77,5 +77,33 @@ def run_all(spark: SparkSession, config: RunConfig) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def metrics_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
+    """Transactions to the metrics table and the metrics log."""
+    from ledgerlight.plans.payments import run_metrics_job
+
+    return run_metrics_job(spark, config.log_dir, config.out_dir)
+
+
+def customer_view_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
+    """Customers and accounts to the view table and the view log."""
+    from ledgerlight.plans.customers import run_customer_view_job
+
+    return run_customer_view_job(spark, config.log_dir, config.out_dir)
+
+
+def card_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
+    """View changes and replies to card orders, the cards log and the card table."""
+    from ledgerlight.plans.cards import run_card_job
+
+    return run_card_job(spark, config.log_dir, config.out_dir)
+
+
+def retry_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
+    """Technical errors to retry commands and re-sent card orders."""
+    from ledgerlight.plans.retries import run_retry_job
+
+    return run_retry_job(spark, config.log_dir, config.out_dir, config.retry_interval_seconds)
+
+
 def batch_run_all(spark: SparkSession, log_dir: str) -> DataFrame:
     return run_all(spark, RunConfig(log_dir=log_dir, out_dir=default_out_dir(spark, log_dir)))

@@ -143,3 +143,40 @@ def test_retry_tick_holds_first_command_per_interval(spark):
     )
     got = sorted((r.request_id, r.seq, (r.released_at - base).seconds, r.card_type) for r in retries.release_retries(log).collect())
     assert got == [("R1", 1, 30, "UNKNOW"), ("R1", 4, 60, "UNKNOW"), ("R2", 3, 30, "UNKNOW")]
+
+
+def test_cards_from_the_view_log_equal_cards_from_the_logs(spark, odd):
+    from ledgerlight.sources.logs import read_log
+    from tests.helpers import spark_rows
+
+    c, a = read_log(spark, odd, "customers"), read_log(spark, odd, "accounts")
+    from_log = cards.issue_cards_from_view_log(customers.customer_view_changelog(c, a))
+    assert spark_rows(from_log.select(*cards.CARD_COLUMNS)) == spark_rows(cards.issue_cards(c, a))
+    again = cards.issue_cards_from_view_log(customers.customer_view_changelog(c, a), existing=cards.issue_cards(c, a))
+    assert again.count() == 0
+
+
+def test_latest_by_key_keeps_tombstones(spark):
+    cust, _ = view_logs(spark)
+    latest = {r.rec_key: (r.seq, r.is_tombstone) for r in customers.latest_by_key(cust).collect()}
+    assert latest == {"C1": (8, False), "C2": (9, False)}
+
+
+def test_publish_records_lands_a_readable_log(spark):
+    import os
+
+    from ledgerlight.session import work_dir
+    from ledgerlight.sources.logs import read_log
+    from ledgerlight.sources.publish import publish_records
+
+    # Made-up payments keyed by account for the test.
+    payload = spark.createDataFrame(
+        [("A1", 1, "C1", schemas.INSTANT_PAYMENT, "shop", ("2.50", "EUR"), ts(1))],
+        "account string, n long, customer_id string, type string, label string, "
+        "amount struct<value:string,currency:string>, payment_ts timestamp",
+    )
+    base = work_dir(spark, "publish")
+    publish_records(payload.drop("account", "n").withColumn("k", F.lit("A1")).withColumn("s", F.lit(1)),
+                    "transactions", os.path.join(base, "transactions.parquet"), key="k", seq="s", ts=F.lit(ts(2)))
+    landed = read_log(spark, base, "transactions").collect()
+    assert [(r.seq, r.rec_key, r.customer_id, r.amount.value) for r in landed] == [(1, "A1", "C1", "2.50")]

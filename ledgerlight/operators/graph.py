@@ -1,11 +1,14 @@
 """Groups of customers linked through shared accounts (connected components).
 
 Customers and accounts are the nodes of a bipartite graph, kept apart by a
-prefix; payments and account events are the edges. Components are found by
+kind; payments and account events are the edges. Components are found by
 min-label propagation: every node starts with its own label and takes the
 smallest label among itself and its neighbours until no label changes.
-Each round is a join and a grouped minimum, with partial aggregation so a
-hub account costs one row per map task. The labels are checkpointed into
+Labels are node ids, so each round also jumps every node to its label's
+label (pointer jumping), which halves the distance labels still have to
+travel: a chain of n links settles in O(log n) rounds instead of n.
+Each round is two joins and a grouped minimum, with partial aggregation so
+a hub account costs one row per map task. The labels are checkpointed into
 the session's shared checkpoint folder every round, which cuts the lineage
 and lets a lost executor recompute only the current round.
 """
@@ -49,10 +52,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
+        proposed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        via = proposed.select(F.col("node").alias("_via"), F.col("label").alias("_jump"))
         updated = (
-            offers.unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            proposed.join(via, proposed["label"] == via["_via"], "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(

@@ -151,3 +151,17 @@ def test_log_quality_report_matches_python_counts(spark, odd):
         or (r.status is not None and r.status not in schemas.ACCOUNT_STATUSES) for r in acc)
     assert ("accounts", "null_values") not in got and ("card_replies", "null_values") not in got
     assert {t for t, _ in got} == set(quality.QUALITY_LOGS)
+
+
+def test_account_groups_on_a_long_chain(spark):
+    # Made-up links for the test: customer i shares account i with customer i+1.
+    n = 120
+    tx = spark.createDataFrame(
+        [(2 * i, f"acct{i:04d}", None, f"cust{i:04d}", "DEBIT", "x", ("1", "EUR"), None) for i in range(n)]
+        + [(2 * i + 1, f"acct{i:04d}", None, f"cust{i + 1:04d}", "DEBIT", "x", ("1", "EUR"), None) for i in range(n)],
+        schemas.TRANSACTIONS,
+    )
+    acc = spark.createDataFrame([], schemas.ACCOUNTS)
+    rows = graph.shared_account_groups(tx, acc).collect()
+    assert len(rows) == n + 1
+    assert {(r.group_id, r.nb_customers, r.nb_accounts) for r in rows} == {("cust0000", n + 1, n)}

@@ -18,6 +18,8 @@ card part is reported but the reply still applies, unless strict.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,11 +64,21 @@ ORDER_COLUMNS = [
 OUTCOMES = ("malformed", "key_mismatch", "unknown_card", "card_id_mismatch", "ok")
 
 
+@dataclass(frozen=True)
+class CardDefaults:
+    """Values a newly issued card and its first order take."""
+
+    card_type: str = schemas.NEW_CARD_TYPE
+    is_virtual: bool = schemas.NEW_CARD_IS_VIRTUAL
+    order_status: str = schemas.NEW_CARD_STATUS
+
+
 def issue_cards(
     customers: DataFrame,
     accounts: DataFrame,
     with_issue_ts: bool = False,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    defaults: CardDefaults = CardDefaults(),
 ) -> DataFrame:
     """One card per (customer key, current account), at its first live view row."""
     # min_by and the as-of lookups ignore copies of a record, so neither log
@@ -124,14 +136,7 @@ def issue_cards(
     ).where(F.col("at").isNotNull())
     cols = [
         F.col("at.seq").alias("seq"),
-        card_id("rec_key", "account_id").alias("id"),
-        F.col("rec_key").alias("holder_id"),
-        F.col("account_id").alias("attached_account_id"),
-        F.lit(schemas.NEW_CARD_TYPE).alias("card_type"),
-        F.lit(schemas.NEW_CARD_IS_VIRTUAL).alias("is_virtual"),
-        F.lit(schemas.NEW_CARD_STATUS).alias("order_status"),
-        F.col("at.first_name").alias("holder_first_name"),
-        F.col("at.last_name").alias("holder_last_name"),
+        *new_card(F.col("rec_key"), F.col("account_id"), F.col("at.first_name"), F.col("at.last_name"), defaults),
     ]
     if with_issue_ts:
         cols.append(F.col("at.rec_ts").alias("issued_at"))
@@ -214,15 +219,17 @@ def explode_accounts(view: DataFrame) -> DataFrame:
     )
 
 
-def new_card(holder_id: Column, account_id: Column, first_name: Column, last_name: Column) -> list[Column]:
-    """Columns of a newly issued card: basic, virtual, order in progress."""
+def new_card(
+    holder_id: Column, account_id: Column, first_name: Column, last_name: Column, defaults: CardDefaults = CardDefaults()
+) -> list[Column]:
+    """Columns of a newly issued card: basic, virtual, order in progress by default."""
     return [
         card_id(holder_id, account_id).alias("id"),
         holder_id.alias("holder_id"),
         account_id.alias("attached_account_id"),
-        F.lit(schemas.NEW_CARD_TYPE).alias("card_type"),
-        F.lit(schemas.NEW_CARD_IS_VIRTUAL).alias("is_virtual"),
-        F.lit(schemas.NEW_CARD_STATUS).alias("order_status"),
+        F.lit(defaults.card_type).alias("card_type"),
+        F.lit(defaults.is_virtual).alias("is_virtual"),
+        F.lit(defaults.order_status).alias("order_status"),
         first_name.alias("holder_first_name"),
         last_name.alias("holder_last_name"),
     ]

@@ -25,19 +25,52 @@ from ledgerlight.session import checkpoint_dir
 from ledgerlight.sources.logs import read_log
 
 OUTPUT_CONF = "spark.ledgerlight.output.dir"
+CONF_PREFIX = "spark.ledgerlight."
 
 
 @dataclass(frozen=True)
 class RunConfig:
+    """Paths and parameters of a batch run."""
+
     log_dir: str
     out_dir: str
     retry_interval_seconds: int = retry_ops.DEFAULT_INTERVAL_SECONDS
+    card_defaults: card_ops.CardDefaults = card_ops.CardDefaults()
+
+    @classmethod
+    def from_conf(cls, spark: SparkSession, log_dir: str | None = None) -> RunConfig:
+        """Read ``spark.ledgerlight.*`` settings; unset ones take their defaults.
+
+        Keys: ``log.dir``, ``output.dir``, ``retry.interval.seconds``,
+        ``card.type``, ``card.virtual``, ``card.status``.
+        """
+
+        def get(name: str, default=None):
+            return spark.conf.get(CONF_PREFIX + name, None) or default
+
+        logs = log_dir or get("log.dir")
+        if not logs:
+            raise ValueError("no log folder given and spark.ledgerlight.log.dir is unset")
+        base = card_ops.CardDefaults()
+        return cls(
+            log_dir=logs,
+            out_dir=get("output.dir") and os.path.join(get("output.dir"), _run_tag(logs)) or default_out_dir(spark, logs),
+            retry_interval_seconds=int(get("retry.interval.seconds", retry_ops.DEFAULT_INTERVAL_SECONDS)),
+            card_defaults=card_ops.CardDefaults(
+                card_type=get("card.type", base.card_type),
+                is_virtual=str(get("card.virtual", base.is_virtual)).lower() == "true",
+                order_status=get("card.status", base.order_status),
+            ),
+        )
+
+
+def _run_tag(log_dir: str) -> str:
+    return "run-" + hashlib.sha1(os.path.abspath(log_dir).encode()).hexdigest()[:12]
 
 
 def default_out_dir(spark: SparkSession, log_dir: str) -> str:
     base = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "ledgerlight-output")
-    tag = hashlib.sha1(os.path.abspath(log_dir).encode()).hexdigest()[:12]
-    return os.path.join(base, f"run-{tag}")
+    return os.path.join(base, _run_tag(log_dir))
 
 
 def run_all(spark: SparkSession, config: RunConfig) -> DataFrame:
@@ -58,7 +91,9 @@ def run_all(spark: SparkSession, config: RunConfig) -> DataFrame:
         customer_ops.customer_view_changelog(customers, accounts), table_path(out, "customer_view_log")
     )
     # The card state is written once and read back by the card and retry jobs.
-    cards_path = write_table(card_ops.issue_cards(customers, accounts), table_path(out, "card_state"))
+    cards_path = write_table(
+        card_ops.issue_cards(customers, accounts, defaults=config.card_defaults), table_path(out, "card_state")
+    )
     cards = read_table(spark, cards_path)
     audited_path = write_table(card_ops.audited_replies(replies, cards), table_path(out, "_audited_replies"))
     audited = read_table(spark, audited_path)
@@ -106,4 +141,4 @@ def retry_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
 
 
 def batch_run_all(spark: SparkSession, log_dir: str) -> DataFrame:
-    return run_all(spark, RunConfig(log_dir=log_dir, out_dir=default_out_dir(spark, log_dir)))
+    return run_all(spark, RunConfig.from_conf(spark, log_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerlight import schemas
 from ledgerlight.functions.decimals import AMOUNT_TYPE, amount_decimal, is_plain_decimal
 from ledgerlight.functions.enums import conform
-from ledgerlight.operators.ordered import BUCKET, DEFAULT_BUCKET_SECONDS, with_bucket
+from ledgerlight.operators.ordered import BUCKET, DEFAULT_BUCKET_SECONDS, running_count, with_bucket
 from ledgerlight.sources.logs import distinct_records
 
 ENTRY_LIST = T.ArrayType(schemas.ACCOUNT_ENTRY)
@@ -97,6 +97,36 @@ def accounts_per_customer(accounts: DataFrame) -> DataFrame:
     )
 
 
+def account_entries(accounts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The account lists in normalised form: one row per event with its position.
+
+    ``position`` is the 1-based place of the event in its key's list (arrival
+    order, copies skipped). Unlike the nested list, no row holds a whole
+    key's history, and positions are computed per arrival bucket, so a
+    customer with a large share of all events is spread over many tasks.
+    """
+    events = _with_content(accounts).select("seq", "rec_key", "rec_ts", account_entry().alias("entry"))
+    numbered = running_count(events, ["rec_key"], out="position", bucket_seconds=bucket_seconds)
+    return numbered.select(F.col("rec_key").alias("customer_key"), "position", "seq", "entry")
+
+
+def customer_view_entries(
+    customers: DataFrame, accounts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """The customer view in normalised form: one row per account event of a live customer.
+
+    Columns: customer_key, id, first_name, last_name, position, seq and the
+    entry's fields. Nesting it by key (ordered by position) gives
+    ``customer_view``. Profiles are one row per key, so the join's only skew
+    is on the entries side, which adaptive execution splits.
+    """
+    entries = account_entries(accounts, bucket_seconds)
+    profiles = latest_customers(customers).drop("seq")
+    return profiles.join(entries, "customer_key", "inner").select(
+        "customer_key", "id", "first_name", "last_name", "position", "seq", "entry.*"
+    )
+
+
 def customer_view(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Live profiles joined on the record key with their account event lists.
 

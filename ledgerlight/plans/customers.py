@@ -60,3 +60,8 @@ def run_customer_view_job(spark: SparkSession, log_dir: str, out_dir: str) -> di
         "customer_view": write_table(ops.customer_view(c, a), table_path(out_dir, "customer_view")),
         "customer_view_log": write_table(ops.customer_view_changelog(c, a), table_path(out_dir, "customer_view_log")),
     }
+
+
+def customer_view_entries(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The customer view with one row per account event instead of a nested list."""
+    return ops.customer_view_entries(*_logs(spark, log_dir))

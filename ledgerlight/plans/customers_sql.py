@@ -133,3 +133,12 @@ CUSTOMER_VIEW_AS_OF = (
     .replace("  WHERE rec_key IS NOT NULL\n    AND NOT (type IS NULL",
              "  WHERE rec_key IS NOT NULL AND rec_ts <= TIMESTAMPTZ '2026-03-16 00:00:00+00'\n    AND NOT (type IS NULL")
 )
+
+CUSTOMER_VIEW_ENTRIES = f"""
+WITH {LATEST_PROFILES}, {ACCOUNT_EVENTS}
+SELECT p.rec_key AS customer_key, p.id, p.first_name, p.last_name,
+       row_number() OVER (PARTITION BY a.rec_key ORDER BY a.seq) AS position, a.seq,
+       a.entry.type AS type, a.entry.account_id AS account_id, a.entry.balance AS balance, a.entry.status AS status
+FROM prof p JOIN acc a ON a.rec_key = p.rec_key
+WHERE NOT p.is_tombstone
+"""

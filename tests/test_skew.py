@@ -101,3 +101,17 @@ def test_view_changelog_and_cards_on_a_hot_customer(spark):
                 first_live[(key, acc)] = (seq, name)
     want = sorted((k, acc, seq, name) for (k, acc), (seq, name) in first_live.items())
     assert sorted((r.holder_id, r.attached_account_id, r.seq, r.holder_first_name) for r in issued.collect()) == want
+
+
+def test_normalised_view_nests_back_to_the_view(spark, odd):
+    from ledgerlight.sources.logs import read_log
+
+    c, a = read_log(spark, odd, "customers"), read_log(spark, odd, "accounts")
+    entries = customers.customer_view_entries(c, a, bucket_seconds=BUCKET_SECONDS)
+    nested = entries.groupBy("customer_key", "id", "first_name", "last_name").agg(
+        F.array_sort(F.collect_list(F.struct("position", F.struct("type", "account_id", "balance", "status").alias("e"))))
+        .alias("l")
+    ).select("customer_key", "id", "first_name", "last_name", F.transform("l", lambda x: x["e"]).alias("accounts"))
+    assert spark_rows(nested) == spark_rows(customers.customer_view(c, a))
+    positions = entries.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"), F.max("position").alias("m"))
+    assert positions.where("n != m").count() == 0

@@ -45,7 +45,7 @@ from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, conf
 from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import read_batches, routed_writer
+from ledgerlight.streaming.sinks import drop_replays, read_batches, routed_writer
 
 KINDS = ("card", "order", "event", "retry", "audit")
 
@@ -90,7 +90,9 @@ CARD_STATE = T.StructType(
 )
 
 
-def tag_card_inputs(customers: DataFrame, accounts: DataFrame, replies: DataFrame) -> DataFrame:
+def tag_card_inputs(
+    customers: DataFrame, accounts: DataFrame, replies: DataFrame, replay_horizon: str | None = None
+) -> DataFrame:
     """The three logs as one stream of tagged records, one row per ``seq``."""
     s, b = F.lit(None).cast("string"), F.lit(None).cast("boolean")
     c = customers.where(F.col("rec_key").isNotNull()).select(
@@ -109,7 +111,7 @@ def tag_card_inputs(customers: DataFrame, accounts: DataFrame, replies: DataFram
         "seq", "rec_key", "rec_ts", F.lit("r").alias("kind"), b.alias("is_tombstone"), s.alias("first_name"),
         s.alias("last_name"), s.alias("account_id"), b.alias("is_current"), "request_id", "order_status",
     )
-    return c.unionByName(a).unionByName(r).dropDuplicates(["seq"])
+    return drop_replays(c.unionByName(a).unionByName(r), replay_horizon)
 
 
 def _card_id(holder: str, account: str) -> str:
@@ -215,11 +217,13 @@ class CardLifecycleProcessor(StatefulProcessor):
         pass
 
 
-def card_lifecycle(customers: DataFrame, accounts: DataFrame, replies: DataFrame) -> DataFrame:
+def card_lifecycle(
+    customers: DataFrame, accounts: DataFrame, replies: DataFrame, replay_horizon: str | None = None
+) -> DataFrame:
     ship_package(customers.sparkSession)
     pickle_by_value(sys.modules[__name__])
     return (
-        tag_card_inputs(customers, accounts, replies)
+        tag_card_inputs(customers, accounts, replies, replay_horizon)
         .groupBy("rec_key")
         .transformWithState(CardLifecycleProcessor(), OUTPUT, "Append", "None")
     )
@@ -237,6 +241,7 @@ def start_card_stream(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Run the card flow over landed folders until the inputs are consumed."""
     use_rocksdb_state(spark)
@@ -244,7 +249,7 @@ def start_card_stream(
     a = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
     r = stream_log(spark, replies_dir, "card_replies", max_files_per_trigger=max_files_per_trigger)
     return (
-        card_lifecycle(c, a, r)
+        card_lifecycle(c, a, r, replay_horizon)
         .writeStream.foreachBatch(routed_writer(output_paths(out_dir)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -28,6 +28,7 @@ from ledgerlight import schemas
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
 from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
+from ledgerlight.streaming.sinks import drop_replays
 
 PROFILE_STATE = T.StructType(
     [
@@ -59,14 +60,14 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
-TAGGED_COLUMNS = ["seq", "rec_key", "kind", "is_tombstone", "id", "first_name", "last_name", "entry"]
+TAGGED_COLUMNS = ["seq", "rec_key", "rec_ts", "kind", "is_tombstone", "id", "first_name", "last_name", "entry"]
 
 
-def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def tag_view_inputs(customers: DataFrame, accounts: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """Customers and accounts as one keyed stream of tagged records."""
     null_entry = F.lit(None).cast(schemas.ACCOUNT_ENTRY)
     c = customers.where(F.col("rec_key").isNotNull()).select(
-        "seq", "rec_key", F.lit("c").alias("kind"), "is_tombstone", "id", "first_name", "last_name",
+        "seq", "rec_key", "rec_ts", F.lit("c").alias("kind"), "is_tombstone", "id", "first_name", "last_name",
         null_entry.alias("entry"),
     )
     all_null = (
@@ -75,6 +76,7 @@ def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     a = accounts.where(F.col("rec_key").isNotNull() & ~all_null).select(
         "seq",
         "rec_key",
+        "rec_ts",
         F.lit("a").alias("kind"),
         F.lit(None).cast("boolean").alias("is_tombstone"),
         F.lit(None).cast("string").alias("id"),
@@ -82,7 +84,7 @@ def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("last_name"),
         account_entry().alias("entry"),
     )
-    return c.unionByName(a).dropDuplicates(["seq"])
+    return drop_replays(c.unionByName(a), replay_horizon)
 
 
 def _entry_state(e) -> tuple:
@@ -158,12 +160,12 @@ class CustomerViewProcessor(StatefulProcessor):
         pass
 
 
-def view_changes(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+def view_changes(customers: DataFrame, accounts: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     """The view-change stream: the last change per key per micro-batch."""
     ship_package(customers.sparkSession)
     pickle_by_value(sys.modules[__name__])
     return (
-        tag_view_inputs(customers, accounts)
+        tag_view_inputs(customers, accounts, replay_horizon)
         .groupBy("rec_key")
         .transformWithState(CustomerViewProcessor(), CHANGE_SCHEMA, "Append", "None")
     )
@@ -176,13 +178,14 @@ def start_customer_view_stream(
     log_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Append view changes to a view log folder until the inputs are consumed."""
     use_rocksdb_state(spark)
     customers = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
     accounts = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
     return (
-        view_changes(customers, accounts)
+        view_changes(customers, accounts, replay_horizon)
         .writeStream.format("parquet")
         .option("path", log_dir)
         .option("checkpointLocation", checkpoint)

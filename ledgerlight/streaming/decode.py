@@ -18,11 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlight.session import use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.sources.wire import TOPIC_FIELDS, decode_status, decoded_topic, parse_value, quarantine
-from ledgerlight.streaming.sinks import read_batches, write_batch
+from ledgerlight.streaming.sinks import drop_replays, read_batches, write_batch
 
 
-def classify_stream(raw_stream: DataFrame) -> DataFrame:
-    rows = raw_stream.dropDuplicates(["seq"])
+def classify_stream(raw_stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+    rows = drop_replays(raw_stream, replay_horizon)
     return rows.withColumn("parsed", parse_value(F.col("value"))).withColumn(
         "status", decode_status(F.col("topic"), F.col("value"), F.col("parsed"))
     )
@@ -43,12 +43,17 @@ def _route(out_dir: str):
 
 
 def start_decode_stream(
-    spark: SparkSession, raw_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     raw = stream_log(spark, raw_dir, "raw_records", max_files_per_trigger=max_files_per_trigger)
     return (
-        classify_stream(raw)
+        classify_stream(raw, replay_horizon)
         .writeStream.foreachBatch(_route(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -19,14 +19,14 @@ from ledgerlight import schemas
 from ledgerlight.operators.payments import METRICS_COLUMNS
 from ledgerlight.session import use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import BATCH, latest_rows, read_batches, upsert_writer
+from ledgerlight.streaming.sinks import BATCH, drop_replays, latest_rows, read_batches, upsert_writer
 
 
-def metrics_updates(tx_stream: DataFrame) -> DataFrame:
+def metrics_updates(tx_stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
     ips = tx_stream.where((F.col("type") == schemas.INSTANT_PAYMENT) & F.col("rec_key").isNotNull())
     last = F.max_by(F.struct("seq", "customer_id", "payment_ts"), "seq")
     return (
-        ips.dropDuplicates(["seq"])
+        drop_replays(ips, replay_horizon)
         .groupBy(F.col("rec_key").alias("account_id"))
         .agg(F.count(F.lit(1)).alias("nb_of_instant_payment"), last.alias("last"))
         .select(
@@ -46,12 +46,13 @@ def start_metrics_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    replay_horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the metrics job over a folder of landed transaction files."""
     use_rocksdb_state(spark)
     stream = stream_log(spark, source_dir, "transactions", max_files_per_trigger=max_files_per_trigger)
     writer = (
-        metrics_updates(stream)
+        metrics_updates(stream, replay_horizon)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_writer(table_dir))
         .option("checkpointLocation", checkpoint)

@@ -26,7 +26,7 @@ from ledgerlight.operators.retries import DEFAULT_INTERVAL_SECONDS
 from ledgerlight.schemas import CARD_OFFER_DEFAULT, CARD_OFFERS
 from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import read_batches, upsert_writer
+from ledgerlight.streaming.sinks import drop_replays, read_batches, upsert_writer
 
 HELD_STATE = T.StructType(
     [
@@ -96,12 +96,17 @@ class RetrySchedulerProcessor(StatefulProcessor):
         pass
 
 
-def scheduled_releases(commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
+def scheduled_releases(
+    commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS, replay_horizon: str | None = None
+) -> DataFrame:
     ship_package(commands.sparkSession)
     pickle_by_value(sys.modules[__name__])
-    retryable = commands.where(
-        F.col("rec_key").isNotNull() & F.col("to_retry").isNotNull() & F.col("to_retry.request_id").isNotNull()
-    ).dropDuplicates(["seq"]).withColumn("request_id", F.col("to_retry.request_id"))
+    retryable = drop_replays(
+        commands.where(
+            F.col("rec_key").isNotNull() & F.col("to_retry").isNotNull() & F.col("to_retry.request_id").isNotNull()
+        ),
+        replay_horizon,
+    ).withColumn("request_id", F.col("to_retry.request_id"))
     return retryable.groupBy("request_id").transformWithState(
         RetrySchedulerProcessor(interval_seconds), RELEASED, "Append", "ProcessingTime"
     )

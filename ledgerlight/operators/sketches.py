@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from ledgerlight import schemas
 from ledgerlight.functions.enums import conform
 from ledgerlight.functions.time import seconds_between, utc_date
-from ledgerlight.operators.payments import instant_payments, keyed_instant_payments
+from ledgerlight.operators.payments import keyed_instant_payments
 from ledgerlight.session import ship_package
 from ledgerlight.sources.logs import distinct_records
 
@@ -112,10 +112,3 @@ def approx_heavy_accounts(tx: DataFrame, share: float = 0.01, counters: int = 19
         (F.col("est") / n).cast("double").alias("est_share"),
     )
 
-
-__all__ = [
-    "approx_daily_paying_accounts",
-    "approx_heavy_accounts",
-    "approx_payment_delay_quantiles",
-    "instant_payments",
-]

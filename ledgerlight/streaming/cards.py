@@ -41,7 +41,7 @@ from ledgerlight.schemas import (
     ORDER_STATUS_DEFAULT,
     TECHNICAL_ERROR,
 )
-from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, conformed_order_status
+from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS
 from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
@@ -289,5 +289,3 @@ def card_table(spark: SparkSession, out_dir: str) -> DataFrame:
         F.coalesce("last.seq", "seq").alias("last_seq"),
     ).select(*CURRENT_CARD_COLUMNS)
 
-
-__all__ = ["card_lifecycle", "conformed_order_status", "start_card_stream"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -124,3 +125,23 @@ def pickle_by_value(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions for queries started inside the block.
+
+    A streaming query fixes the number of its state partitions when it first
+    starts (restarts keep the number stored in the checkpoint), so this sets
+    it for that start only and restores the session's value afterwards.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

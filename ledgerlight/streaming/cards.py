@@ -43,7 +43,7 @@ from ledgerlight.schemas import (
 )
 from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS
 from ledgerlight.operators.customers import conformed_account_type
-from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
+from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import drop_replays, read_batches, routed_writer
 
@@ -242,19 +242,21 @@ def start_card_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     replay_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run the card flow over landed folders until the inputs are consumed."""
     use_rocksdb_state(spark)
     c = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
     a = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
     r = stream_log(spark, replies_dir, "card_replies", max_files_per_trigger=max_files_per_trigger)
-    return (
-        card_lifecycle(c, a, r, replay_horizon)
-        .writeStream.foreachBatch(routed_writer(output_paths(out_dir)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        return (
+            card_lifecycle(c, a, r, replay_horizon)
+            .writeStream.foreachBatch(routed_writer(output_paths(out_dir)))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def _read(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlight import schemas
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
-from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
+from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import drop_replays
 
@@ -179,20 +179,22 @@ def start_customer_view_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     replay_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append view changes to a view log folder until the inputs are consumed."""
     use_rocksdb_state(spark)
     customers = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
     accounts = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
-    return (
-        view_changes(customers, accounts, replay_horizon)
-        .writeStream.format("parquet")
-        .option("path", log_dir)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        return (
+            view_changes(customers, accounts, replay_horizon)
+            .writeStream.format("parquet")
+            .option("path", log_dir)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def view_from_log(spark: SparkSession, log_dir: str) -> DataFrame:

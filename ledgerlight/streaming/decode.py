@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlight.session import use_rocksdb_state
+from ledgerlight.session import shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.sources.wire import TOPIC_FIELDS, decode_status, decoded_topic, parse_value, quarantine
 from ledgerlight.streaming.sinks import drop_replays, read_batches, write_batch
@@ -49,16 +49,18 @@ def start_decode_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     replay_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     raw = stream_log(spark, raw_dir, "raw_records", max_files_per_trigger=max_files_per_trigger)
-    return (
-        classify_stream(raw, replay_horizon)
-        .writeStream.foreachBatch(_route(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        return (
+            classify_stream(raw, replay_horizon)
+            .writeStream.foreachBatch(_route(out_dir))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def decode_statuses(spark: SparkSession, out_dir: str) -> DataFrame:

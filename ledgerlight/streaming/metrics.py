@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlight import schemas
 from ledgerlight.operators.payments import METRICS_COLUMNS
-from ledgerlight.session import use_rocksdb_state
+from ledgerlight.session import shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import BATCH, drop_replays, latest_rows, read_batches, upsert_writer
 
@@ -47,8 +47,12 @@ def start_metrics_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     replay_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the metrics job over a folder of landed transaction files."""
+    """Start the metrics job over a folder of landed transaction files.
+
+    ``state_partitions`` sets the number of state partitions on first start.
+    """
     use_rocksdb_state(spark)
     stream = stream_log(spark, source_dir, "transactions", max_files_per_trigger=max_files_per_trigger)
     writer = (
@@ -58,7 +62,8 @@ def start_metrics_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with shuffle_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 from ledgerlight.operators.retries import DEFAULT_INTERVAL_SECONDS
 from ledgerlight.schemas import CARD_OFFER_DEFAULT, CARD_OFFERS
-from ledgerlight.session import pickle_by_value, ship_package, use_rocksdb_state
+from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import drop_replays, read_batches, upsert_writer
 
@@ -119,17 +119,19 @@ def start_retry_stream(
     checkpoint: str,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     trigger_seconds: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run the scheduler; released orders are appended to ``orders_dir``."""
     use_rocksdb_state(spark)
     commands = stream_log(spark, commands_dir, "retry_commands")
-    return (
-        scheduled_releases(commands, interval_seconds)
-        .writeStream.foreachBatch(upsert_writer(orders_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(processingTime=f"{trigger_seconds} seconds")
-        .start()
-    )
+    with shuffle_partitions(spark, state_partitions):
+        return (
+            scheduled_releases(commands, interval_seconds)
+            .writeStream.foreachBatch(upsert_writer(orders_dir))
+            .option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{trigger_seconds} seconds")
+            .start()
+        )
 
 
 def released_orders(spark: SparkSession, orders_dir: str) -> DataFrame:

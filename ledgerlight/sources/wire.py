@@ -1,5 +1,9 @@
 """Wire records: decoding raw JSON values, encoding typed rows, keying replies.
 
+Encoding is the inverse of decoding: ``encode_topic`` writes any topic's
+typed rows (inputs and the jobs' outputs) as camelCase JSON values, with
+timestamps as epoch milliseconds and a tombstone as a null value.
+
 Raw records hold one JSON object per value with camelCase fields. Decoding
 never stops on a bad record: each record gets a status, ``decoded``,
 ``tombstone`` (a null value on the customers topic), ``null_value`` (a null
@@ -15,6 +19,8 @@ the marker as the array's second and last element.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -247,28 +253,70 @@ def metrics_from_raw_records(spark: SparkSession, log_dir: str) -> DataFrame:
 def encode_transactions(tx: DataFrame) -> DataFrame:
     """Keyed wire records of transactions: one JSON value, null for null values."""
     rows = distinct_records(tx.where(F.col("rec_key").isNotNull()))
-    all_null = (
-        F.col("customer_id").isNull()
-        & F.col("type").isNull()
-        & F.col("label").isNull()
-        & F.col("amount").isNull()
-        & F.col("payment_ts").isNull()
-    )
-    record = F.struct(
-        F.col("customer_id").alias("customerId"),
-        F.col("type").alias("type"),
-        F.col("label").alias("label"),
-        F.col("amount").alias("amount"),
-        epoch_millis("payment_ts").alias("timestamp"),
-    )
-    value = F.when(~all_null, F.to_json(record, {"ignoreNullFields": "false"}))
-    return rows.select("seq", "rec_key", value.alias("value"))
+    return encode_topic(rows, "transactions")
+
+
+def _camel(name: str) -> str:
+    head, *rest = name.split("_")
+    return head + "".join(part.capitalize() for part in rest)
+
+
+# Wire names that are not the camelCase form of the column name.
+WIRE_NAMES = {"card_type": "cartType", "payment_ts": "timestamp"}
+
+# Columns of each topic's record, in wire order, as written by the jobs.
+ENCODED_FIELDS = {
+    "transactions": ["customer_id", "type", "label", "amount", "payment_ts"],
+    "accounts": ["type", "account_id", "balance", "status"],
+    "customers": ["id", "first_name", "last_name"],
+    "card-orders-reply": ["request_id", "order_status"],
+    "retry-commands": ["to_retry"],
+    "customers-with-accounts": ["id", "first_name", "last_name", "accounts"],
+    "card-orders": ["request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name",
+                    "holder_last_name"],
+    "cards": ["id", "holder_id", "attached_account_id", "card_type", "is_virtual", "order_status"],
+    "instant-payment-metrics": ["customer_id", "nb_of_instant_payment", "last_payment_timestamp"],
+}
+
+
+def _wire_value(c: Column, dtype: T.DataType) -> Column:
+    """A column in wire form: camelCase struct fields, timestamps as epoch ms."""
+    if isinstance(dtype, T.TimestampType):
+        return epoch_millis(c)
+    if isinstance(dtype, T.StructType):
+        return F.when(
+            c.isNotNull(),
+            F.struct(*[_wire_value(c[f.name], f.dataType).alias(WIRE_NAMES.get(f.name, _camel(f.name))) for f in dtype.fields]),
+        )
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+        return F.transform(c, lambda e: _wire_value(e, dtype.elementType))
+    return c
+
+
+def encode_topic(df: DataFrame, topic: str, tombstone: Column | None = None) -> DataFrame:
+    """Keyed wire records: ``seq``, ``rec_key`` and one JSON ``value`` per record.
+
+    ``value`` is null for a tombstone (when given) and for a record whose
+    fields are all null; otherwise every field is written, null where null.
+    """
+    fields = ENCODED_FIELDS[topic]
+    schema = {f.name: f.dataType for f in df.schema.fields}
+    record = F.struct(*[_wire_value(F.col(c), schema[c]).alias(WIRE_NAMES.get(c, _camel(c))) for c in fields])
+    all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in fields])
+    empty = all_null if tombstone is None else (tombstone | all_null)
+    value = F.when(~empty, F.to_json(record, {"ignoreNullFields": "false"}))
+    return df.select("seq", "rec_key", value.alias("value"))
 
 
 def encode_records(spark: SparkSession, log_dir: str) -> DataFrame:
     return encode_transactions(read_log(spark, log_dir, "transactions"))
 
 
+def write_topic(df: DataFrame, topic: str, out_dir: str, tombstone: Column | None = None) -> str:
+    """Write typed rows as keyed wire records to ``<out_dir>/<topic>`` (JSON lines)."""
+    return write_table(encode_topic(df, topic, tombstone), table_path(out_dir, topic), fmt="json")
+
+
 def run_encode_job(spark: SparkSession, log_dir: str, out_dir: str) -> str:
     """Write key and value pairs to the outgoing transactions topic folder."""
     return write_table(encode_records(spark, log_dir), table_path(out_dir, "transactions"), fmt="json")

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.time import epoch_millis
 from ledgerlight.sources import wire
 from ledgerlight.sources.logs import read_log
 from ledgerlight import schemas
@@ -100,3 +101,48 @@ def test_encode_round_trip(spark, sf001):
         if r.payment_ts is not None:
             micros = int(r.payment_ts.timestamp() * 1_000_000)
             assert obj["timestamp"] == micros // 1000
+
+
+def test_every_input_topic_round_trips_through_the_wire(spark, odd):
+    from ledgerlight.operators import cards, customers
+    from ledgerlight.sources.logs import distinct_records
+
+    c = distinct_records(read_log(spark, odd, "customers").where(F.col("rec_key").isNotNull()))
+    a = distinct_records(read_log(spark, odd, "accounts").where(F.col("rec_key").isNotNull()))
+    r = distinct_records(read_log(spark, odd, "card_replies").where(F.col("rec_key").isNotNull()))
+    tx = distinct_records(read_log(spark, odd, "transactions").where(F.col("rec_key").isNotNull()))
+    view = customers.customer_view(read_log(spark, odd, "customers"), read_log(spark, odd, "accounts")).select(
+        F.lit(1).cast("long").alias("seq"), F.col("customer_key").alias("rec_key"), "*")
+    orders = cards.card_orders(cards.issue_cards(read_log(spark, odd, "customers"), read_log(spark, odd, "accounts")))
+    cases = [
+        ("transactions", tx, None),
+        ("customers", c, F.col("is_tombstone")),
+        ("accounts", a, None),
+        ("card-orders-reply", r, None),
+        ("customers-with-accounts", view, None),
+        ("card-orders", orders, None),
+    ]
+    for topic, typed, tomb in cases:
+        encoded = wire.encode_topic(typed, topic, tomb).withColumn("topic", F.lit(topic)).withColumn(
+            "rec_ts", F.current_timestamp())
+        raw = encoded.select("seq", "topic", "rec_key", "rec_ts", "value")
+        classified = wire.classify_records(raw)
+        complete = typed
+        for name in wire.ENCODED_FIELDS[topic]:
+            complete = complete.where(F.col(name).isNotNull())
+        if topic == "customers-with-accounts":
+            complete = complete.where(F.forall("accounts", lambda e: e["type"].isNotNull() & e["account_id"].isNotNull()
+                                               & e["balance"]["value"].isNotNull() & e["balance"]["currency"].isNotNull()
+                                               & e["status"].isNotNull()))
+        decoded = wire.decoded_topic(classified, topic).drop("rec_ts")
+        fields = [c for c in decoded.columns if c not in ("seq", "rec_key")]
+        source = complete.unionByName(typed.where(tomb)) if tomb is not None else complete
+        want = source.select(
+            "seq", "rec_key",
+            *[F.timestamp_millis(epoch_millis(f)).alias(f) if f == "payment_ts" else F.col(f) for f in fields],
+        )
+        got_rows = sorted(map(repr, decoded.select("seq", "rec_key", *fields).collect()))
+        want_rows = sorted(map(repr, want.collect()))
+        if topic in ("customers-with-accounts", "card-orders"):
+            got_rows, want_rows = sorted(set(got_rows)), sorted(set(want_rows))
+        assert got_rows == want_rows, topic

@@ -21,7 +21,7 @@ from ledgerlight import schemas
 from ledgerlight.functions.enums import conform
 from ledgerlight.functions.time import seconds_between, utc_date
 from ledgerlight.operators.payments import keyed_instant_payments
-from ledgerlight.session import ship_package
+from ledgerlight.session import checkpoint_dir, ship_package
 from ledgerlight.sources.logs import distinct_records
 
 
@@ -101,7 +101,13 @@ def approx_heavy_accounts(tx: DataFrame, share: float = 0.01, counters: int = 19
     ips = keyed_instant_payments(tx.select("seq", "rec_key", "type")).select("rec_key")
     ship_package(tx.sparkSession)
     summaries = ips.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("account_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
+    # The merged summaries hold at most ``counters`` rows per input partition;
+    # they are written once so the total N and the filter read the same rows
+    # instead of running the summaries twice.
+    checkpoint_dir(tx.sparkSession)
+    merged = (
+        summaries.groupBy("account_id").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows")).checkpoint()
+    )
     n = merged.where(F.col("account_id").isNull()).select(F.first("rows")).scalar()
     slack = 1.0 / (counters + 1)
     return merged.where(

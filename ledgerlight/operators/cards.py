@@ -116,23 +116,22 @@ def issue_cards(
         [Fill("now", "profile", "last", True), Fill("next_live", "live_profile", "next", False)],
         bucket_seconds=bucket_seconds,
     ).where(F.col("account_id").isNotNull())
+    # Issued at the account event itself when the profile is live then (names
+    # from that profile), else at the next live profile record (its names).
     live_now = F.col("now").isNotNull() & ~F.col("now.is_tombstone")
+    at_event = F.struct(
+        "seq", "rec_ts", F.col("now.first_name").alias("first_name"), F.col("now.last_name").alias("last_name")
+    )
+    at_next_profile = F.struct(
+        F.col("next_live.seq").alias("seq"),
+        F.col("next_live.rec_ts").alias("rec_ts"),
+        F.col("next_live.first_name").alias("first_name"),
+        F.col("next_live.last_name").alias("last_name"),
+    )
     issued = filled.select(
         "rec_key",
         "account_id",
-        F.when(live_now, F.struct("seq", "rec_ts", F.col("now.first_name").alias("first_name"), F.col("now.last_name").alias("last_name")))
-        .otherwise(
-            F.when(
-                F.col("next_live").isNotNull(),
-                F.struct(
-                    F.col("next_live.seq").alias("seq"),
-                    F.col("next_live.rec_ts").alias("rec_ts"),
-                    F.col("next_live.first_name").alias("first_name"),
-                    F.col("next_live.last_name").alias("last_name"),
-                ),
-            )
-        )
-        .alias("at"),
+        F.when(live_now, at_event).when(F.col("next_live").isNotNull(), at_next_profile).alias("at"),
     ).where(F.col("at").isNotNull())
     cols = [
         F.col("at.seq").alias("seq"),
@@ -193,11 +192,13 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     three = F.coalesce(n_parts == 3, F.lit(False))
     return replies.select(
         "*",
-        three.alias("_three"),
+        three.alias("three_parts"),
         F.when(three, F.get(parts, 0)).alias("customer_part"),
         F.when(three, F.get(parts, 1)).alias("account_part"),
         F.when(three, F.get(parts, 2)).alias("card_part"),
-    ).withColumn("well_formed", F.col("_three") & F.coalesce(F.col("customer_part") == F.col("rec_key"), F.lit(False)))
+    ).withColumn(
+        "well_formed", F.col("three_parts") & F.coalesce(F.col("customer_part") == F.col("rec_key"), F.lit(False))
+    )
 
 
 def keep_current_accounts(view: DataFrame) -> DataFrame:
@@ -280,7 +281,7 @@ def audited_replies(replies: DataFrame, cards: DataFrame) -> DataFrame:
     )
     key_ok = F.coalesce(F.col("rec_key") == F.col("customer_part"), F.lit(False))
     outcome = (
-        F.when(~F.col("_three"), F.lit("malformed"))
+        F.when(~F.col("three_parts"), F.lit("malformed"))
         .when(~key_ok, F.lit("key_mismatch"))
         .when(F.col("card").isNull(), F.lit("unknown_card"))
         .when(~F.coalesce(F.col("card_part") == F.col("card.id"), F.lit(False)), F.lit("card_id_mismatch"))

@@ -268,6 +268,29 @@ def issued_cards(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read(spark, out_dir, "card").select(*CARD_COLUMNS)
 
 
+def card_orders_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The card orders sent for new cards."""
+    return _read(spark, out_dir, "order").select(
+        "seq", "rec_key", "request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name",
+        "holder_last_name",
+    )
+
+
+def card_events_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The public cards log: new cards and applied replies, without names."""
+    return _read(spark, out_dir, "event").select(
+        "seq", "rec_key", "id", "holder_id", "attached_account_id", "card_type", "is_virtual", "order_status"
+    )
+
+
+def retry_commands_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Retry commands: the rebuilt order under the reply's key and request id."""
+    order = F.struct(
+        "request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name", "holder_last_name"
+    )
+    return _read(spark, out_dir, "retry").select("seq", "rec_key", "rec_ts", order.alias("to_retry"))
+
+
 def audit_labels(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read(spark, out_dir, "audit").select("seq", "rec_key", "request_id", "order_status", "outcome")
 

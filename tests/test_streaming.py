@@ -80,6 +80,9 @@ def test_card_stream_equals_batch(spark, logs):
     assert spark_rows(card_stream.issued_cards(spark, out)) == spark_rows(issued)
     assert spark_rows(card_stream.audit_labels(spark, out)) == spark_rows(cards.reply_audit(audited))
     assert spark_rows(card_stream.card_table(spark, out)) == spark_rows(cards.current_cards(issued, applied))
+    assert spark_rows(card_stream.card_orders_log(spark, out)) == spark_rows(cards.card_orders(issued))
+    assert spark_rows(card_stream.card_events_log(spark, out)) == spark_rows(cards.card_events(issued, applied))
+    assert spark_rows(card_stream.retry_commands_log(spark, out)) == spark_rows(cards.retry_commands_from_replies(audited))
 
 
 def test_bounded_replay_state_gives_the_same_metrics_for_ordered_arrivals(spark, logs):

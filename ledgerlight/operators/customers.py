@@ -287,14 +287,24 @@ def balance_by_currency(accounts: DataFrame) -> DataFrame:
     )
 
 
-def customer_payment_overview(view: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per customer-view row: instant-payment activity over its accounts."""
-    accounts = view.select(
-        "customer_key",
-        F.explode(F.array_distinct(F.transform("accounts", lambda a: a["account_id"]))).alias("account_id"),
-    ).where(F.col("account_id").isNotNull())
+def customer_payment_overview(customers: DataFrame, accounts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per customer-view row: instant-payment activity over its accounts.
+
+    A view row's accounts are the distinct account ids among its key's
+    account events, so this works on distinct (customer, account) pairs and
+    never builds the per-customer lists.
+    """
+    pairs = (
+        _with_content(accounts)
+        .where(F.col("account_id").isNotNull())
+        .select(F.col("rec_key").alias("customer_key"), "account_id")
+        .distinct()
+    )
+    view_keys = latest_customers(customers).join(
+        _with_content(accounts).select(F.col("rec_key").alias("customer_key")).distinct(), "customer_key", "left_semi"
+    )
     per_key = (
-        accounts.join(metrics, "account_id", "left")
+        pairs.join(metrics, "account_id", "left")
         .groupBy("customer_key")
         .agg(
             F.count(F.lit(1)).alias("nb_accounts"),
@@ -303,7 +313,7 @@ def customer_payment_overview(view: DataFrame, metrics: DataFrame) -> DataFrame:
             F.max("last_payment_timestamp").alias("last_payment_timestamp"),
         )
     )
-    j = view.select("customer_key", "first_name", "last_name").join(per_key, "customer_key", "left")
+    j = view_keys.select("customer_key", "first_name", "last_name").join(per_key, "customer_key", "left")
     return j.select(
         "customer_key",
         "first_name",

@@ -24,6 +24,7 @@ def shared_account_groups(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def customer_payment_overview(spark: SparkSession, log_dir: str) -> DataFrame:
-    view = customer_ops.customer_view(read_log(spark, log_dir, "customers"), read_log(spark, log_dir, "accounts"))
     metrics = instant_payment_metrics(read_log(spark, log_dir, "transactions"))
-    return customer_ops.customer_payment_overview(view, metrics)
+    return customer_ops.customer_payment_overview(
+        read_log(spark, log_dir, "customers"), read_log(spark, log_dir, "accounts"), metrics
+    )

@@ -110,11 +110,13 @@ def error_reply_bursts(spark: SparkSession, log_dir: str) -> DataFrame:
 def run_card_job(spark: SparkSession, log_dir: str, out_dir: str) -> dict[str, str]:
     """Write the card orders, the cards log, the card table and the audit table."""
     s = card_state(spark, log_dir)
-    applied = s.applied
+    # The audited replies feed three outputs; they are written once.
+    audited = s.audited.checkpoint()
+    applied = ops.apply_replies(audited)
     return {
         "card_state": write_table(s.cards, table_path(out_dir, "card_state")),
         "first_card_orders": write_table(ops.card_orders(s.cards), table_path(out_dir, "first_card_orders")),
         "cards_log": write_table(ops.card_events(s.cards, applied), table_path(out_dir, "cards_log")),
         "current_cards": write_table(ops.current_cards(s.cards, applied), table_path(out_dir, "current_cards")),
-        "reply_audit": write_table(ops.reply_audit(s.audited), table_path(out_dir, "reply_audit")),
+        "reply_audit": write_table(ops.reply_audit(audited), table_path(out_dir, "reply_audit")),
     }

@@ -88,13 +88,19 @@ def _checks(log: str) -> dict[str, Column]:
 
 
 def log_quality(df: DataFrame, log: str) -> DataFrame:
-    """(table_name, check, nb) rows for one log, from one shuffle on seq."""
+    """(table_name, check, nb) rows for one log.
+
+    Each row is reduced to its ``seq`` and boolean flags first; grouping by
+    those (copies of a record give equal flags) is a hash aggregate with one
+    counter, and a second, global aggregate sums the flags.
+    """
     checks = _checks(log)
-    per_record = df.groupBy("seq").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first(F.col("rec_key").isNull()).alias("null_keys"),
-        *[F.first(F.coalesce(c, F.lit(False))).alias(name) for name, c in checks.items()],
+    flags = df.select(
+        "seq",
+        F.col("rec_key").isNull().alias("null_keys"),
+        *[F.coalesce(c, F.lit(False)).alias(name) for name, c in checks.items()],
     )
+    per_record = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("_copies"))
     totals = per_record.agg(
         F.sum("_copies").alias("rows"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),

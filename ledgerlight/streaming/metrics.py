@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlight import schemas
 from ledgerlight.operators.payments import METRICS_COLUMNS
 from ledgerlight.session import shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import BATCH, drop_replays, latest_rows, read_batches, upsert_writer
+from ledgerlight.streaming.sinks import compact_upserts, drop_replays, read_upserts, upsert_writer
 
 
 def metrics_updates(tx_stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
@@ -66,7 +67,23 @@ def start_metrics_stream(
         return writer.start()
 
 
+UPDATE_SCHEMA = T.StructType(
+    [
+        T.StructField("account_id", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("nb_of_instant_payment", T.LongType()),
+        T.StructField("last_payment_timestamp", T.TimestampType()),
+        T.StructField("last_seq", T.LongType()),
+    ]
+)
+
+
 def read_metrics_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The metrics table: the latest emitted row per account."""
-    rows = read_batches(spark, table_dir)
-    return latest_rows(rows, ["account_id"], [BATCH, "nb_of_instant_payment"]).select(*METRICS_COLUMNS)
+    rows = read_upserts(spark, table_dir, ["account_id"], ["nb_of_instant_payment"], UPDATE_SCHEMA)
+    return rows.select(*METRICS_COLUMNS)
+
+
+def compact_metrics_table(spark: SparkSession, table_dir: str) -> str | None:
+    """Fold the emitted batches into a snapshot so reads stay cheap."""
+    return compact_upserts(spark, table_dir, ["account_id"], ["nb_of_instant_payment"], UPDATE_SCHEMA)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 
@@ -75,3 +76,58 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     last = F.max_by(F.struct(*[c for c in df.columns]), F.struct(*order))
     return df.groupBy(*keys).agg(last.alias("_r")).select("_r.*")
 
+
+
+SNAPSHOT = "through_batch"
+
+
+def _snapshot_root(table_dir: str) -> str:
+    return table_dir.rstrip("/") + "_snapshots"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def read_upserts(spark: SparkSession, table_dir: str, keys: list[str], order: list[str], schema) -> DataFrame:
+    """The upsert table: latest row per key from the newest snapshot and later batches.
+
+    ``schema`` is the schema of the rows the writer appends (without the
+    batch id). Batches are folders ``batch_id=<n>``; a snapshot written by
+    ``compact_upserts`` covers every batch up to its ``through_batch``.
+    """
+    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
+    batches = read_batches(spark, table_dir, with_batch) if _exists(spark, table_dir) else None
+    root = _snapshot_root(table_dir)
+    if _exists(spark, root):
+        snapshots = spark.read.schema(
+            T.StructType(list(with_batch.fields) + [T.StructField(SNAPSHOT, T.LongType())])
+        ).parquet(root)
+        through = snapshots.agg(F.max(SNAPSHOT)).scalar()
+        base = snapshots.where(F.col(SNAPSHOT) == through).drop(SNAPSHOT)
+        rows = base if batches is None else base.unionByName(batches.where(F.col(BATCH) > through))
+    else:
+        rows = batches
+    return latest_rows(rows, keys, [BATCH, *order])
+
+
+def compact_upserts(spark: SparkSession, table_dir: str, keys: list[str], order: list[str], schema) -> str | None:
+    """Fold every batch so far into a new snapshot; returns its folder.
+
+    The snapshot goes to a new folder named after the last batch it covers,
+    so readers of the previous snapshot are never disturbed, and running it
+    again without new batches writes nothing. Old batch and snapshot folders
+    can be removed by the table's owner once no reader uses them.
+    """
+    if not _exists(spark, table_dir):
+        return None
+    last = read_batches(spark, table_dir).agg(F.max(BATCH)).first()[0]
+    target = f"{_snapshot_root(table_dir)}/{SNAPSHOT}={last}"
+    if _exists(spark, target):
+        return target
+    current = read_upserts(spark, table_dir, keys, order, schema)
+    current.write.mode("overwrite").parquet(target)
+    return target

@@ -93,3 +93,19 @@ def test_bounded_replay_state_gives_the_same_metrics_for_ordered_arrivals(spark,
             replay_horizon="3650 days"))
     got = metrics_stream.read_metrics_table(spark, os.path.join(base, "t"))
     assert spark_rows(got) == spark_rows(payments.instant_payment_metrics(logs["transactions"]))
+
+
+def test_compacted_metrics_table_reads_the_same(spark, logs):
+    base = work_dir(spark, "test-metrics-compact")
+    table = os.path.join(base, "t")
+    rounds = land({"transactions": logs["transactions"]}, os.path.join(base, "in"))
+    for k, _ in enumerate(rounds):
+        run(metrics_stream.start_metrics_stream(
+            spark, os.path.join(base, "in", "transactions", "*"), table, os.path.join(base, "ck")))
+        if k == 1:
+            first = metrics_stream.compact_metrics_table(spark, table)
+            assert metrics_stream.compact_metrics_table(spark, table) == first
+    got = metrics_stream.read_metrics_table(spark, table)
+    assert spark_rows(got) == spark_rows(payments.instant_payment_metrics(logs["transactions"]))
+    metrics_stream.compact_metrics_table(spark, table)
+    assert spark_rows(metrics_stream.read_metrics_table(spark, table)) == spark_rows(got)

@@ -1,5 +1,6 @@
 """Plan shape of every batch job: no cross products, no unpartitioned windows,
-and Python only where a job is built on a pandas function."""
+and no Python evaluation in the returned plans (the heavy-accounts summary
+runs its pandas function while it checkpoints its merged summaries)."""
 
 from __future__ import annotations
 
@@ -12,7 +13,6 @@ import pytest
 from ledgerlight.plans import cards, customers, payments, reports, retries
 from ledgerlight.sources import ingest, wire
 
-PYTHON_JOBS = {"approx_heavy_accounts"}
 SKIP = {"card_state", "batch_run_all", "shared_account_groups"}
 
 
@@ -39,5 +39,4 @@ def test_plan_shape(spark, data_root, name):
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not UNPARTITIONED_WINDOW.search(plan)
-    has_python = any(x in plan for x in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
-    assert has_python == (name in PYTHON_JOBS)
+    assert not any(x in plan for x in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))

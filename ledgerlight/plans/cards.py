@@ -39,7 +39,7 @@ def card_state(spark: SparkSession, log_dir: str) -> CardState:
     customers = read_log(spark, log_dir, "customers")
     accounts = read_log(spark, log_dir, "accounts")
     replies = read_log(spark, log_dir, "card_replies")
-    cards = ops.issue_cards(customers, accounts).checkpoint()
+    cards = ops.issue_cards(customers, accounts, with_issue_ts=True).checkpoint()
     return CardState(customers, accounts, replies, cards, ops.audited_replies(replies, cards))
 
 
@@ -92,8 +92,7 @@ def card_status_history(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def card_delivery_latency(spark: SparkSession, log_dir: str) -> DataFrame:
     s = card_state(spark, log_dir)
-    with_ts = ops.issue_cards(s.customers, s.accounts, with_issue_ts=True)
-    return ops.card_delivery_latency(with_ts, s.applied, s.replies)
+    return ops.card_delivery_latency(s.cards, s.applied, s.replies)
 
 
 def cards_on_closed_accounts(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -114,7 +113,7 @@ def run_card_job(spark: SparkSession, log_dir: str, out_dir: str) -> dict[str, s
     audited = s.audited.checkpoint()
     applied = ops.apply_replies(audited)
     return {
-        "card_state": write_table(s.cards, table_path(out_dir, "card_state")),
+        "card_state": write_table(s.cards.select(*ops.CARD_COLUMNS), table_path(out_dir, "card_state")),
         "first_card_orders": write_table(ops.card_orders(s.cards), table_path(out_dir, "first_card_orders")),
         "cards_log": write_table(ops.card_events(s.cards, applied), table_path(out_dir, "cards_log")),
         "current_cards": write_table(ops.current_cards(s.cards, applied), table_path(out_dir, "current_cards")),

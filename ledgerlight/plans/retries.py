@@ -45,7 +45,7 @@ def all_card_orders(spark: SparkSession, log_dir: str, interval_seconds: int = o
 def stuck_card_orders(spark: SparkSession, log_dir: str, interval_seconds: int = ops.DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Issued cards never updated by a status reply, with errors and last retry."""
     s = card_state(spark, log_dir)
-    cards = card_ops.issue_cards(s.customers, s.accounts, with_issue_ts=True)
+    cards = s.cards
     applied = s.applied.select("holder_id", "attached_account_id").distinct()
     commands = card_ops.retry_commands_from_replies(s.audited)
     errors = commands.groupBy(

@@ -95,28 +95,47 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python code on executors (pandas functions, stateful
     processors) need the package there. Clusters usually install it or pass
-    it with ``--py-files``; when the workers cannot import it yet, a zip of
-    the package is written to the shared checkpoint folder and added with
-    ``addPyFile``, which copies it to every executor.
+    it with ``--py-files``; otherwise a zip of the package is written to the
+    shared checkpoint folder (through Hadoop's file system, so any shared
+    store works) and added with ``addPyFile``, which copies it to every
+    executor.
     """
     sc = spark.sparkContext
     if getattr(sc, "_ledgerlight_shipped", False):
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_dir(spark), f"ledgerlight-{uuid.uuid4().hex[:12]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("ledgerlight", os.path.relpath(full, package_dir)))
+    target = _join(checkpoint_dir(spark), f"ledgerlight-{uuid.uuid4().hex[:12]}.zip")
+    _write_bytes(spark, target, buffer.getvalue())
     sc.addPyFile(target)
     sc._ledgerlight_shipped = True
 
 
+def _join(base: str, name: str) -> str:
+    return base.rstrip("/") + "/" + name
+
+
+def _write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
+    """Write a small file to any Hadoop-supported location."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def pickle_by_value(module) -> None:
     """Serialise a module's processor classes by value.
 

@@ -90,8 +90,7 @@ def issue_cards(
             & F.col("account_id").isNotNull()
         )
         .groupBy("rec_key", "account_id")
-        .agg(F.min_by(F.struct("seq", "rec_ts"), "seq").alias("first"))
-        .select("rec_key", "account_id", "first.seq", "first.rec_ts")
+        .agg(F.min("seq").alias("seq"), F.min_by("rec_ts", "seq").alias("rec_ts"))
     )
     prof = F.struct("seq", "rec_ts", "is_tombstone", "first_name", "last_name")
     cust = customers.where(F.col("rec_key").isNotNull()).select(

@@ -62,3 +62,11 @@ def test_loaders_write_logs_and_quarantine(spark, odd):
         "topic = 'transactions' and status = 'decoded'").count()
     encoded = wire.run_encode_job(spark, odd, os.path.join(out, "encoded"))
     assert spark.read.json(encoded).count() == wire.encode_records(spark, odd).count()
+
+
+def test_command_line_runs_a_job(spark, odd):
+    from ledgerlight.__main__ import main
+
+    out = work_dir(spark, "cli")
+    main(["job", "reply_audit", "--log-dir", odd, "--out", out])
+    assert read_table(spark, out).count() == cards.reply_audit(spark, odd).count()

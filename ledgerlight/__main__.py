@@ -10,6 +10,7 @@ Use ``spark-submit`` with the same arguments on a cluster; settings such as
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 
 from ledgerlight.plans import cards, customers, payments, reports, retries, run_all
 from ledgerlight.plans.tables import write_table
@@ -43,9 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run-all":
         config = run_all.RunConfig.from_conf(spark, args.log_dir)
         if args.out_dir:
-            config = run_all.RunConfig(args.log_dir, args.out_dir, config.retry_interval_seconds, config.card_defaults)
+            config = replace(config, out_dir=args.out_dir)
         if args.retry_interval_seconds:
-            config = run_all.RunConfig(config.log_dir, config.out_dir, args.retry_interval_seconds, config.card_defaults)
+            config = replace(config, retry_interval_seconds=args.retry_interval_seconds)
         run_all.run_all(spark, config).show(truncate=False)
     else:
         write_table(_job(args.name)(spark, args.log_dir), args.out)

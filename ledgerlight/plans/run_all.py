@@ -54,7 +54,7 @@ class RunConfig:
         base = card_ops.CardDefaults()
         return cls(
             log_dir=logs,
-            out_dir=get("output.dir") and os.path.join(get("output.dir"), _run_tag(logs)) or default_out_dir(spark, logs),
+            out_dir=default_out_dir(spark, logs),
             retry_interval_seconds=int(get("retry.interval.seconds", retry_ops.DEFAULT_INTERVAL_SECONDS)),
             card_defaults=card_ops.CardDefaults(
                 card_type=get("card.type", base.card_type),
@@ -69,6 +69,7 @@ def _run_tag(log_dir: str) -> str:
 
 
 def default_out_dir(spark: SparkSession, log_dir: str) -> str:
+    """``<spark.ledgerlight.output.dir or checkpoint folder>/run-<hash of log_dir>``."""
     base = spark.conf.get(OUTPUT_CONF, None) or os.path.join(checkpoint_dir(spark), "ledgerlight-output")
     return os.path.join(base, _run_tag(log_dir))
 

@@ -229,6 +229,14 @@ def card_lifecycle(
     )
 
 
+def _as_retry_commands(rows: DataFrame) -> DataFrame:
+    """Retry rows in the retry-commands log layout, so the scheduler can read them."""
+    order = F.struct(
+        "request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name", "holder_last_name"
+    )
+    return rows.select("seq", "rec_key", "rec_ts", order.alias("to_retry"))
+
+
 def output_paths(out_dir: str) -> dict[str, str]:
     return {kind: f"{out_dir}/{kind}" for kind in KINDS}
 
@@ -252,7 +260,7 @@ def start_card_stream(
     with shuffle_partitions(spark, state_partitions):
         return (
             card_lifecycle(c, a, r, replay_horizon)
-            .writeStream.foreachBatch(routed_writer(output_paths(out_dir)))
+            .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start()
@@ -284,11 +292,13 @@ def card_events_log(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def retry_commands_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Retry commands: the rebuilt order under the reply's key and request id."""
-    order = F.struct(
-        "request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name", "holder_last_name"
-    )
-    return _read(spark, out_dir, "retry").select("seq", "rec_key", "rec_ts", order.alias("to_retry"))
+    """Retry commands: the rebuilt order under the reply's key and request id.
+
+    The folder has the retry-commands log layout (one sub-folder per batch),
+    so ``streaming.retries`` can read it as its input.
+    """
+    schema = T.StructType(list(schemas.RETRY_COMMANDS.fields) + [T.StructField("batch_id", T.LongType())])
+    return read_batches(spark, output_paths(out_dir)["retry"], schema).drop("batch_id")
 
 
 def audit_labels(spark: SparkSession, out_dir: str) -> DataFrame:

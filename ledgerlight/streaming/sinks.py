@@ -45,18 +45,23 @@ def upsert_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def routed_writer(paths: dict[str, str], route_col: str = "kind") -> Callable[[DataFrame, int], None]:
+def routed_writer(
+    paths: dict[str, str], route_col: str = "kind", shapes: dict[str, Callable[[DataFrame], DataFrame]] | None = None
+) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each tagged row kind to its own table.
 
-    The batch is persisted once so the per-kind writes share one evaluation
-    of the stateful operator's output.
+    ``shapes`` optionally reshapes a kind's rows before writing (for example
+    into another log's layout). The batch is persisted once so the per-kind
+    writes share one evaluation of the stateful operator's output.
     """
+    shapes = shapes or {}
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
             for kind, path in paths.items():
-                write_batch(df.where(F.col(route_col) == kind).drop(route_col), path, batch_id)
+                rows = df.where(F.col(route_col) == kind).drop(route_col)
+                write_batch(shapes.get(kind, lambda d: d)(rows), path, batch_id)
         finally:
             df.unpersist()
 

@@ -109,3 +109,35 @@ def test_compacted_metrics_table_reads_the_same(spark, logs):
     assert spark_rows(got) == spark_rows(payments.instant_payment_metrics(logs["transactions"]))
     metrics_stream.compact_metrics_table(spark, table)
     assert spark_rows(metrics_stream.read_metrics_table(spark, table)) == spark_rows(got)
+
+
+def test_card_stream_retries_feed_the_scheduler(spark, logs):
+    import time
+
+    from ledgerlight.streaming import retries as retry_stream
+
+    base = work_dir(spark, "test-retry-chain")
+    inp = os.path.join(base, "in")
+    three = {k: logs[k] for k in ("customers", "accounts", "card_replies")}
+    out = os.path.join(base, "out")
+    for _ in land(three, inp):
+        run(card_stream.start_card_stream(
+            spark, os.path.join(inp, "customers", "*"), os.path.join(inp, "accounts", "*"),
+            os.path.join(inp, "card_replies", "*"), out, os.path.join(base, "ck")))
+    commands = card_stream.retry_commands_log(spark, out)
+    expected = {r[0] for r in commands.select("to_retry.request_id").distinct().collect()}
+    assert expected
+    orders = os.path.join(base, "orders")
+    q = retry_stream.start_retry_stream(
+        spark, os.path.join(out, "retry", "*"), orders, os.path.join(base, "ck-retry"), interval_seconds=2)
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline:
+            time.sleep(1)
+            assert q.exception() is None
+            if os.path.exists(orders) and retry_stream.released_orders(spark, orders).count() >= len(expected):
+                break
+    finally:
+        q.stop()
+    released = retry_stream.released_orders(spark, orders).collect()
+    assert sorted(r.request_id for r in released) == sorted(expected)

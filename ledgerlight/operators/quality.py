@@ -53,7 +53,7 @@ def _unreadable(expr: str) -> Column:
     return F.col(expr).isNotNull() & ~is_plain_decimal(expr)
 
 
-def _checks(log: str) -> dict[str, Column]:
+def _record_flags(log: str) -> dict[str, Column]:
     """Per-record flags of the checks that apply to a log."""
     if log == "transactions":
         return {
@@ -94,7 +94,7 @@ def log_quality(df: DataFrame, log: str) -> DataFrame:
     those (copies of a record give equal flags) is a hash aggregate with one
     counter, and a second, global aggregate sums the flags.
     """
-    checks = _checks(log)
+    checks = _record_flags(log)
     flags = df.select(
         "seq",
         F.col("rec_key").isNull().alias("null_keys"),

@@ -25,23 +25,33 @@ QUALITY_LOGS = ("transactions", "customers", "accounts", "card_replies", "retry_
 
 
 def conform_records(logs: dict[str, DataFrame]) -> DataFrame:
-    """Every enum value found, the value its schema default gives, and counts."""
-    parts = []
-    for log, label, expr, symbols, default in ENUM_COLUMNS:
-        rows = distinct_records(logs[log].select("seq", F.col(expr).alias("original")))
-        parts.append(
-            rows.where(F.col("original").isNotNull())
-            .groupBy("original")
-            .agg(F.count(F.lit(1)).alias("nb_records"))
-            .select(
+    """Every enum value found, the value its schema default gives, and counts.
+
+    All enum columns are unioned first, so the whole report is one
+    de-duplication and one grouping, whatever the number of logs.
+    """
+    values = reduce(
+        DataFrame.unionByName,
+        [
+            logs[log].select(
                 F.lit(log).alias("table_name"),
                 F.lit(label).alias("column_name"),
-                "original",
-                conform("original", symbols, default).alias("conformed"),
-                "nb_records",
+                "seq",
+                F.col(expr).alias("original"),
             )
-        )
-    return reduce(DataFrame.unionByName, parts)
+            for log, label, expr, _, _ in ENUM_COLUMNS
+        ],
+    ).where(F.col("original").isNotNull())
+    counts = (
+        distinct_records(values)
+        .groupBy("table_name", "column_name", "original")
+        .agg(F.count(F.lit(1)).alias("nb_records"))
+    )
+    conformed = F.lit(None).cast("string")
+    for log, label, _, symbols, default in ENUM_COLUMNS:
+        here = (F.col("table_name") == log) & (F.col("column_name") == label)
+        conformed = F.when(here, conform("original", symbols, default)).otherwise(conformed)
+    return counts.select("table_name", "column_name", "original", conformed.alias("conformed"), "nb_records")
 
 
 def _unknown(expr: str, symbols) -> Column:
@@ -87,35 +97,46 @@ def _record_flags(log: str) -> dict[str, Column]:
     raise ValueError(log)
 
 
-def log_quality(df: DataFrame, log: str) -> DataFrame:
-    """(table_name, check, nb) rows for one log.
+FLAG_NAMES = ("null_values", "unknown_symbols", "unreadable_amounts")
 
-    Each row is reduced to its ``seq`` and boolean flags first; grouping by
-    those (copies of a record give equal flags) is a hash aggregate with one
-    counter, and a second, global aggregate sums the flags.
-    """
+
+def _flags(df: DataFrame, log: str) -> DataFrame:
     checks = _record_flags(log)
-    flags = df.select(
+    return df.select(
+        F.lit(log).alias("table_name"),
         "seq",
         F.col("rec_key").isNull().alias("null_keys"),
-        *[F.coalesce(c, F.lit(False)).alias(name) for name, c in checks.items()],
+        *[F.coalesce(checks[name], F.lit(False)).alias(name) if name in checks else F.lit(False).alias(name)
+          for name in FLAG_NAMES],
     )
+
+
+def log_quality_report(logs: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, check, nb) for every check that applies to a log.
+
+    Each row of every log is reduced to its ``seq`` and boolean flags; one
+    hash aggregate over (log, seq, flags) counts copies (copies give equal
+    flags), and one more sums the flags per log.
+    """
+    flags = reduce(DataFrame.unionByName, [_flags(logs[name], name) for name in QUALITY_LOGS])
     per_record = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    totals = per_record.agg(
+    totals = per_record.groupBy("table_name").agg(
         F.sum("_copies").alias("rows"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),
         F.count(F.when(F.col("null_keys"), 1)).alias("null_keys"),
-        *[F.count(F.when(F.col(name), 1)).alias(name) for name in checks],
-    )
-    names = ["rows", "repeated_rows", "null_keys", *checks]
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("nb")) for n in names])
+        *[F.count(F.when(F.col(name), 1)).alias(name) for name in FLAG_NAMES],
     )
-    return totals.select(stacked.alias("c")).select(F.lit(log).alias("table_name"), "c.check", F.coalesce("c.nb", F.lit(0)).alias("nb"))
-
-
-def log_quality_report(logs: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [log_quality(logs[name], name) for name in QUALITY_LOGS])
+    applies = {name: list(_record_flags(name)) for name in QUALITY_LOGS}
+    checks = [
+        F.when(
+            F.lit(True) if check in ("rows", "repeated_rows", "null_keys")
+            else F.col("table_name").isin(*[t for t, names in applies.items() if check in names]),
+            F.struct(F.lit(check).alias("check"), F.col(check).cast("long").alias("nb")),
+        )
+        for check in ("rows", "repeated_rows", "null_keys", *FLAG_NAMES)
+    ]
+    stacked = totals.select("table_name", F.explode(F.array(*checks)).alias("c")).where(F.col("c").isNotNull())
+    return stacked.select("table_name", "c.check", "c.nb")
 
 
 def read_logs(spark: SparkSession, log_dir: str, names) -> dict[str, DataFrame]:

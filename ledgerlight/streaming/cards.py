@@ -137,16 +137,21 @@ def _row(kind: str, **values) -> Row:
 
 
 class CardLifecycleProcessor(StatefulProcessor):
-    """Issues cards, applies replies and emits retries for one customer key."""
+    """Issues cards, applies replies and emits retries for one customer key.
+
+    A key's cards and waiting accounts are read from state once per
+    micro-batch into dictionaries, updated in memory while the batch's rows
+    are applied in ``seq`` order, and only changed entries are written back.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", PROFILE_STATE)
         self.pending = handle.getMapState("pending", ACCOUNT_KEY, PENDING_STATE)
         self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
 
-    def _issue(self, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
+    def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
         cid = _card_id(key, account_id)
-        self.cards.updateValue((account_id,), (seq, cid, NEW_CARD_STATUS, first, last, seq))
+        cards[account_id] = (seq, cid, NEW_CARD_STATUS, first, last, seq)
         card = dict(
             seq=seq, rec_key=key, rec_ts=rec_ts, id=cid, holder_id=key, attached_account_id=account_id,
             card_type=NEW_CARD_TYPE, is_virtual=NEW_CARD_IS_VIRTUAL,
@@ -156,7 +161,7 @@ class CardLifecycleProcessor(StatefulProcessor):
         yield _row("order", **{**card, "request_id": f"{key}@{account_id}@{cid}"})
         yield _row("event", **card)
 
-    def _reply(self, key, r) -> Iterator[Row]:
+    def _reply(self, cards: dict, key, r) -> Iterator[Row]:
         audit = dict(seq=r.seq, rec_key=key, request_id=r.request_id, order_status=r.order_status)
         parts = _split_id(r.request_id) if r.request_id is not None else None
         if parts is None or len(parts) != 3:
@@ -166,7 +171,7 @@ class CardLifecycleProcessor(StatefulProcessor):
             yield _row("audit", **audit, outcome="key_mismatch")
             return
         account = parts[1]
-        card = self.cards.getValue((account,)) if self.cards.containsKey((account,)) else None
+        card = cards.get(account)
         if card is None or card[0] >= r.seq:
             yield _row("audit", **audit, outcome="unknown_card")
             return
@@ -182,7 +187,7 @@ class CardLifecycleProcessor(StatefulProcessor):
         new_status = _conform_status(r.order_status)
         if new_status == TECHNICAL_ERROR:
             return
-        self.cards.updateValue((account,), (seq, cid, new_status, first, last, r.seq))
+        cards[account] = (seq, cid, new_status, first, last, r.seq)
         yield _row("event", seq=r.seq, rec_key=key, order_status=new_status, **fields)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
@@ -191,27 +196,39 @@ class CardLifecycleProcessor(StatefulProcessor):
         if k is None:
             for r in ordered:
                 if r.kind == "r":
-                    yield from self._reply(None, r)
+                    yield from self._reply({}, None, r)
             return
-        p = self.profile.get() if self.profile.exists() else (None, None, None, 0)
-        tomb, first, last, n_acc = p
+        cards = {ck[0]: tuple(cv) for ck, cv in self.cards.iterator()} if self.cards.exists() else {}
+        before = dict(cards)
+        pending = {pk[0]: pv[0] for pk, pv in self.pending.iterator()} if self.pending.exists() else {}
+        pending_before = dict(pending)
+        tomb, first, last, n_acc = self.profile.get() if self.profile.exists() else (None, None, None, 0)
         for r in ordered:
             if r.kind == "c":
                 tomb, first, last = bool(r.is_tombstone), r.first_name, r.last_name
                 if not tomb and n_acc > 0:
-                    for (account_id,), _ in list(self.pending.iterator()):
-                        yield from self._issue(k, account_id, r.seq, r.rec_ts, first, last)
-                    self.pending.clear()
+                    for account_id in list(pending):
+                        yield from self._issue(cards, k, account_id, r.seq, r.rec_ts, first, last)
+                    pending.clear()
             elif r.kind == "a":
                 n_acc += 1
-                if r.is_current and r.account_id is not None and not self.cards.containsKey((r.account_id,)):
+                if r.is_current and r.account_id is not None and r.account_id not in cards:
                     if tomb is False:
-                        yield from self._issue(k, r.account_id, r.seq, r.rec_ts, first, last)
-                    elif not self.pending.containsKey((r.account_id,)):
-                        self.pending.updateValue((r.account_id,), (r.seq,))
+                        yield from self._issue(cards, k, r.account_id, r.seq, r.rec_ts, first, last)
+                    else:
+                        pending.setdefault(r.account_id, r.seq)
             else:
-                yield from self._reply(k, r)
+                yield from self._reply(cards, k, r)
         self.profile.update((tomb, first, last, n_acc))
+        for account_id, card in cards.items():
+            if before.get(account_id) != card:
+                self.cards.updateValue((account_id,), card)
+        for account_id in pending_before:
+            if account_id not in pending:
+                self.pending.removeKey((account_id,))
+        for account_id, seq in pending.items():
+            if account_id not in pending_before:
+                self.pending.updateValue((account_id,), (seq,))
 
     def close(self) -> None:
         pass

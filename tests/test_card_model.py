@@ -103,7 +103,7 @@ def frames(spark, events):
     )
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(logs)
 def test_card_flow_matches_the_model(spark, log):
     events = list(enumerate(log, start=1))

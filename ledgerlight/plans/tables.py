@@ -7,6 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Output files hold at most this many rows, so one busy partition does not
+# produce a single huge file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Replace the table at ``path`` with ``df``.
 
@@ -14,12 +19,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     files into place when the job commits, so a lost executor or a retried
     task never leaves a half-written table behind.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(path)
     return path
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    df.write.mode("append").format(fmt).save(path)
+    """Append ``df`` to the table at ``path``."""
+    df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(path)
     return path
 
 

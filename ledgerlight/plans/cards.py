@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.operators import cards as ops
 from ledgerlight.operators import customers as customer_ops
 from ledgerlight.plans.tables import table_path, write_table
-from ledgerlight.session import checkpoint_dir
+from ledgerlight.session import bucket_seconds, checkpoint_dir
 from ledgerlight.sources.logs import read_log
 
 
@@ -39,12 +39,14 @@ def card_state(spark: SparkSession, log_dir: str) -> CardState:
     customers = read_log(spark, log_dir, "customers")
     accounts = read_log(spark, log_dir, "accounts")
     replies = read_log(spark, log_dir, "card_replies")
-    cards = ops.issue_cards(customers, accounts, with_issue_ts=True).checkpoint()
+    cards = ops.issue_cards(customers, accounts, with_issue_ts=True, bucket_seconds=bucket_seconds(spark)).checkpoint()
     return CardState(customers, accounts, replies, cards, ops.audited_replies(replies, cards))
 
 
 def issue_cards(spark: SparkSession, log_dir: str) -> DataFrame:
-    return ops.issue_cards(read_log(spark, log_dir, "customers"), read_log(spark, log_dir, "accounts"))
+    return ops.issue_cards(
+        read_log(spark, log_dir, "customers"), read_log(spark, log_dir, "accounts"), bucket_seconds=bucket_seconds(spark)
+    )
 
 
 def first_card_orders(spark: SparkSession, log_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import customers as ops
 from ledgerlight.plans.tables import table_path, write_table
+from ledgerlight.session import bucket_seconds
 from ledgerlight.sources.logs import read_log
 
 # The moment the view is taken at when no other is given.
@@ -29,7 +30,7 @@ def customer_view(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def customer_view_changelog(spark: SparkSession, log_dir: str) -> DataFrame:
-    return ops.customer_view_changelog(*_logs(spark, log_dir))
+    return ops.customer_view_changelog(*_logs(spark, log_dir), bucket_seconds=bucket_seconds(spark))
 
 
 def customer_view_as_of(spark: SparkSession, log_dir: str, as_of: str = DEFAULT_VIEW_AS_OF) -> DataFrame:
@@ -58,10 +59,13 @@ def run_customer_view_job(spark: SparkSession, log_dir: str, out_dir: str) -> di
     c, a = _logs(spark, log_dir)
     return {
         "customer_view": write_table(ops.customer_view(c, a), table_path(out_dir, "customer_view")),
-        "customer_view_log": write_table(ops.customer_view_changelog(c, a), table_path(out_dir, "customer_view_log")),
+        "customer_view_log": write_table(
+            ops.customer_view_changelog(c, a, bucket_seconds=bucket_seconds(spark)),
+            table_path(out_dir, "customer_view_log"),
+        ),
     }
 
 
 def customer_view_entries(spark: SparkSession, log_dir: str) -> DataFrame:
     """The customer view with one row per account event instead of a nested list."""
-    return ops.customer_view_entries(*_logs(spark, log_dir))
+    return ops.customer_view_entries(*_logs(spark, log_dir), bucket_seconds=bucket_seconds(spark))

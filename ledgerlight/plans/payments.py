@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import payments, sketches
 from ledgerlight.plans.tables import read_table, table_path, write_table
+from ledgerlight.session import bucket_seconds
 from ledgerlight.sources.logs import read_log
 
 
@@ -18,7 +19,7 @@ def instant_payment_metrics(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def metrics_changelog(spark: SparkSession, log_dir: str) -> DataFrame:
-    return payments.metrics_changelog(_tx(spark, log_dir))
+    return payments.metrics_changelog(_tx(spark, log_dir), bucket_seconds(spark))
 
 
 def backdated_instant_payments(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -60,7 +61,9 @@ def run_metrics_job(spark: SparkSession, log_dir: str, out_dir: str) -> dict[str
         "instant_payment_metrics": write_table(
             payments.instant_payment_metrics(tx), table_path(out_dir, "instant_payment_metrics")
         ),
-        "metrics_log": write_table(payments.metrics_changelog(tx), table_path(out_dir, "metrics_log")),
+        "metrics_log": write_table(
+            payments.metrics_changelog(tx, bucket_seconds(spark)), table_path(out_dir, "metrics_log")
+        ),
     }
 
 

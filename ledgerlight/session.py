@@ -166,3 +166,8 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+def bucket_seconds(spark: SparkSession, default: int = 300) -> int:
+    """Arrival-bucket width for order-dependent jobs (``spark.ledgerlight.bucket.seconds``)."""
+    return int(spark.conf.get("spark.ledgerlight.bucket.seconds", None) or default)

@@ -115,3 +115,17 @@ def test_normalised_view_nests_back_to_the_view(spark, odd):
     assert spark_rows(nested) == spark_rows(customers.customer_view(c, a))
     positions = entries.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"), F.max("position").alias("m"))
     assert positions.where("n != m").count() == 0
+
+
+def test_bucket_width_setting_does_not_change_results(spark, odd):
+    from ledgerlight.plans import customers as customer_jobs
+    from ledgerlight.plans import payments as payment_jobs
+
+    default_log = spark_rows(customer_jobs.customer_view_changelog(spark, odd))
+    default_metrics = spark_rows(payment_jobs.metrics_changelog(spark, odd))
+    spark.conf.set("spark.ledgerlight.bucket.seconds", "20")
+    try:
+        assert spark_rows(customer_jobs.customer_view_changelog(spark, odd)) == default_log
+        assert spark_rows(payment_jobs.metrics_changelog(spark, odd)) == default_metrics
+    finally:
+        spark.conf.unset("spark.ledgerlight.bucket.seconds")

@@ -70,3 +70,22 @@ def test_command_line_runs_a_job(spark, odd):
     out = work_dir(spark, "cli")
     main(["job", "reply_audit", "--log-dir", odd, "--out", out])
     assert read_table(spark, out).count() == cards.reply_audit(spark, odd).count()
+
+
+def test_run_config_reads_session_settings(spark, odd):
+    keys = {
+        "spark.ledgerlight.retry.interval.seconds": "60",
+        "spark.ledgerlight.card.type": "PREMIUM",
+        "spark.ledgerlight.card.virtual": "false",
+    }
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        config = run_all.RunConfig.from_conf(spark, odd)
+        assert config.retry_interval_seconds == 60
+        assert config.card_defaults.card_type == "PREMIUM" and config.card_defaults.is_virtual is False
+        assert config.card_defaults.order_status == "IN_PROGRESS"
+        assert config.out_dir.endswith(run_all._run_tag(odd))
+    finally:
+        for k in keys:
+            spark.conf.unset(k)

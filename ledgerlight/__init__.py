@@ -14,6 +14,9 @@ batch form and a Structured Streaming form:
 
 Every log row carries an envelope: ``seq`` (arrival position, the only order
 that counts), ``rec_key`` (the record key) and ``rec_ts`` (arrival time).
+
+Jobs are plain functions ``(spark, log_dir) -> DataFrame`` in ``plans``;
+``python -m ledgerlight`` runs them from the command line.
 """
 
 __all__ = ["schemas", "session"]

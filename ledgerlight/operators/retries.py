@@ -55,10 +55,14 @@ def _held(commands: DataFrame, group_cols) -> DataFrame:
         F.col("to_retry.holder_first_name").alias("holder_first_name"),
         F.col("to_retry.holder_last_name").alias("holder_last_name"),
     )
-    return commands.groupBy(*group_cols).agg(F.min_by(held, "seq").alias("h"), F.count(F.lit(1)).alias("nb_commands"))
+    return commands.groupBy(*group_cols).agg(
+        F.min_by(held, "seq").alias("h"), F.count(F.lit(1)).alias("nb_commands")
+    )
 
 
-def release_retries(commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS, with_counts: bool = False) -> DataFrame:
+def release_retries(
+    commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS, with_counts: bool = False
+) -> DataFrame:
     """Orders released per (request id, tick): the first command of each."""
     cmds = retryable(commands)
     if with_counts:
@@ -131,7 +135,17 @@ def retry_releases_per_tick(commands: DataFrame, interval_seconds: int = DEFAULT
 
 def all_card_orders(first_orders: DataFrame, released: DataFrame) -> DataFrame:
     """First orders and re-sent orders, as one card-orders log."""
-    cols = ["seq", "rec_key", "request_id", "card_type", "is_virtual", "attached_account_id", "holder_first_name", "holder_last_name"]
-    first = first_orders.select(F.lit("first").alias("origin"), *cols, F.lit(None).cast("timestamp").alias("released_at"))
+    cols = [
+        "seq",
+        "rec_key",
+        "request_id",
+        "card_type",
+        "is_virtual",
+        "attached_account_id",
+        "holder_first_name",
+        "holder_last_name",
+    ]
+    no_release = F.lit(None).cast("timestamp").alias("released_at")
+    first = first_orders.select(F.lit("first").alias("origin"), *cols, no_release)
     retry = released.select(F.lit("retry").alias("origin"), *cols, "released_at")
     return first.unionByName(retry)

@@ -79,15 +79,18 @@ def exact_copies(docs: DataFrame, lengths: tuple[int, ...] = IDENTIFIER_LENGTHS)
     )
     length = identifier_length(rows.select(F.explode("digests").alias("digest")), lengths)
     recipe = F.array_join(F.transform("digests", lambda d: F.substring(d, 1, length)), "")
+    # Joining on more than the grouping key gives the join shuffles of its own,
+    # which adaptive execution can split where one text has very many copies.
     rows = rows.select("doc_id", "text_sha256", "row", recipe.alias("recipe"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     groups = (
         rows.groupBy("recipe")
         .agg(first.alias("first"), F.count("*").alias("group_size"))
         .where("group_size > 1")
+        .withColumn("hash", F.xxhash64("recipe"))
     )
     alone = F.col("group_size").isNull()
-    return rows.join(groups, "recipe", "left").select(
+    return rows.withColumn("hash", F.xxhash64("recipe")).join(groups, ["hash", "recipe"], "left").select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

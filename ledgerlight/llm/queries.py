@@ -6,9 +6,17 @@ The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlight.llm import contamination, copies, near_copies, packing
 
-from ledgerlight.llm import copies, near_copies
+
+def vocabulary(name: str) -> str:
+    """A public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +31,22 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
     return near_copies.near_copies(table(spark, folder, "documents"), shingle_words=3)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token piece of every document with its place in a 2048-token sequence."""
+    return packing.pack(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words and benchmark items that 13-word windows find in it."""
+    found = contamination.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    ids = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

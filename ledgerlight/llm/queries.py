@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import contamination, copies, near_copies, packing
+from ledgerlight.llm import archives, contamination, copies, language, near_copies, packing, suffix_tree
+from ledgerlight.llm.language import held_out
 
 
 def vocabulary(name: str) -> str:
@@ -50,3 +51,23 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; one document in four is kept out of learning."""
+    docs = table(spark, folder, "documents")
+    labelled = docs.where(~held_out(docs["doc_id"], 4)).select("doc_id", "text", "lang")
+    found = language.predict(docs, language.fit(labelled, vocabulary("piece_bpe_32k.model")))
+    return found.select("doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back through their index."""
+    return archives.archive_round_trip(table(spark, folder, "pages"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language-model score; one document in seven is kept out of learning."""
+    docs = table(spark, folder, "documents")
+    found = suffix_tree.score(docs, docs.where(~held_out(docs["doc_id"], 7)))
+    return found.withColumn("held_out", held_out(F.col("doc_id"), 7))

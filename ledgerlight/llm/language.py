@@ -143,7 +143,9 @@ def fit(labelled: DataFrame, vocabulary: str, sample: int = 400) -> PieceModel:
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "lang"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample)
-    texts = known.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"], "left_semi").select("lang", "text")
+    # At most `sample` ids for each language, so the texts need no shuffle.
+    ids = F.broadcast(chosen.select("doc_id", "lang"))
+    texts = known.join(ids, ["doc_id", "lang"], "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import archives, contamination, copies, language, near_copies, packing, suffix_tree
+from ledgerlight.llm import (
+    archives,
+    contamination,
+    copies,
+    language,
+    main_text,
+    near_copies,
+    packing,
+    perspectives,
+    ratings,
+    suffix_tree,
+)
 from ledgerlight.llm.language import held_out
 
 
@@ -71,3 +82,24 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     found = suffix_tree.score(docs, docs.where(~held_out(docs["doc_id"], 7)))
     return found.withColumn("held_out", held_out(F.col("doc_id"), 7))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    pages = table(spark, folder, "pages")
+    found = main_text.main_text(pages, main_text.fit(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training dialogue from each participant's point of view."""
+    return perspectives.perspectives(table(spark, folder, "conversations"))
+
+
+def document_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade: 0 for toxic, 1 for poor, 2 for good text; toxic ones are not kept."""
+    docs = table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality") + 1)
+    labels = table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
+    rated = docs.select("doc_id", "text").join(labels, "doc_id")
+    return ratings.rate(docs, ratings.fit(rated), least_grade=1)

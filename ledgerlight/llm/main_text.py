@@ -135,7 +135,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
         words = text.lower().split()
         _hash_into(row[:PATH_SIZE], path[-12:])
         _hash_into(row[PATH_SIZE : PATH_SIZE + WORD_SIZE], words)
-        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= len(words) ** 0.5
+        # Words weigh less than the path: they are too many to learn from few pages.
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= 4 * len(words) ** 0.5
         row[-4:] = linked, np.log1p(len(words)) / 4, text[-1] in ".!?…", 1.0
     return out
 
@@ -213,7 +214,9 @@ class Labeller:
                 ]
                 for k, d in enumerate(found):
                     mean[k], square[k] = 0.9 * mean[k] + 0.1 * d, 0.99 * square[k] + 0.01 * d**2
-                    self.p[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                    pace = 0.01 * (1 - step / (rounds * len(batches) + 1))
+                    self.p[k] *= 1 - 0.02 * pace
+                    self.p[k] -= pace * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
 
 
 def layouts(pages: list[list[Block]], copies: int = 6, seed: int = 1) -> Iterator[tuple[list[Block], list[bool]]]:
@@ -243,14 +246,18 @@ def _rearranged(rng: random.Random, article: list[Block], other: list[Block], ou
         return [((path, text, linked), False) for _, text, linked in blocks]
 
     def some(kinds: list[str], base: tuple[str, ...], most: int) -> list[tuple[Block, bool]]:
-        chosen = [k for k in kinds if rng.random() < 0.6]
-        return [b for k in chosen for b in part(k, base, rng.sample(outside, min(len(outside), rng.randint(1, most))))]
+        out = []
+        for kind in (k for k in kinds if rng.random() < 0.6):
+            # With a name, a part may hold whole sentences too.
+            texts = other if named and rng.random() < 0.3 else outside
+            out += part(kind, base, rng.sample(texts, min(len(texts), rng.randint(1, most))))
+        return out
 
     own = [(((*body, path[-1]), text, linked), True) for path, text, linked in article]
     half = rng.randint(0, len(own))
     own[half:half] = some(["advert"], body, 1)
     # Without names nothing tells comments from the article.
-    comments = part("comments", rng.choice([body, frame]), other[:8]) if named and rng.random() < 0.6 else []
+    comments = part("comments", rng.choice([body, body, frame]), other[: rng.randint(1, 8)]) if named and rng.random() < 0.9 else []
     before, after = ["header", "menu", "notice", "advert"], ["form", "side", "notice", "footer"]
     return some(before, frame, 6) + own + comments + some(after, frame, 6)
 

@@ -257,7 +257,7 @@ def _rearranged(rng: random.Random, article: list[Block], other: list[Block], ou
     half = rng.randint(0, len(own))
     own[half:half] = some(["advert"], body, 1)
     # Without names nothing tells comments from the article.
-    comments = part("comments", rng.choice([body, body, frame]), other[: rng.randint(1, 8)]) if named and rng.random() < 0.9 else []
+    comments = part("comments", rng.choice([body, frame]), other[:8]) if named and rng.random() < 0.6 else []
     before, after = ["header", "menu", "notice", "advert"], ["form", "side", "notice", "footer"]
     return some(before, frame, 6) + own + comments + some(after, frame, 6)
 
@@ -293,7 +293,9 @@ def main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
                 for same in by_length.values():
                     chances = shared.value.chances(np.stack([vectors(found[k]) for k in same]))
                     for k, own in zip(same, chances, strict=True):
-                        texts[k] = "\n".join(b[1] for b, p in zip(found[k], own, strict=True) if p >= 0.5)
+                        # What a page itself marks as a menu, comment or the like is never main text.
+                        chosen = [b for b, p in zip(found[k], own, strict=True) if p >= 0.5 and marked(b[0]) is not False]
+                        texts[k] = "\n".join(text for _, text, _ in chosen)
                 yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], schema.names)
 
     schema = StructType([pages.schema["page_id"], pages.schema["url"], StructField("text", StringType())])

@@ -99,15 +99,14 @@ def fill(
     """
     keys = list(keys)
     b = with_bucket(df, ts_col, bucket_seconds)
-    base = Window.partitionBy(*keys, BUCKET).orderBy(order)
+    # "Next" is "last" seen from the end: a frame that grows costs one step a row,
+    # one that shrinks is read anew for every row.
+    base = Window.partitionBy(*keys, BUCKET)
+    orders = {"last": F.asc, "next": F.desc}
     cols: list[Column] = []
     for f in fills:
-        if f.direction == "last":
-            frame = base.rowsBetween(Window.unboundedPreceding, 0 if f.inclusive else -1)
-            cols.append(F.last(f.value, ignorenulls=True).over(frame).alias(f"_in_{f.out}"))
-        else:
-            frame = base.rowsBetween(0 if f.inclusive else 1, Window.unboundedFollowing)
-            cols.append(F.first(f.value, ignorenulls=True).over(frame).alias(f"_in_{f.out}"))
+        frame = base.orderBy(orders[f.direction](order)).rowsBetween(Window.unboundedPreceding, 0 if f.inclusive else -1)
+        cols.append(F.last(f.value, ignorenulls=True).over(frame).alias(f"_in_{f.out}"))
     windowed = b.select("*", *cols)
 
     summaries = []
@@ -117,15 +116,11 @@ def fill(
         summaries.append(agg.alias(f"_b_{f.out}"))
     per_bucket = b.groupBy(*keys, BUCKET).agg(*summaries)
 
-    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    by_key = Window.partitionBy(*keys)
     carries = []
     for f in fills:
-        if f.direction == "last":
-            frame = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-            carries.append(F.last(f"_b_{f.out}", ignorenulls=True).over(frame).alias(f"_c_{f.out}"))
-        else:
-            frame = by_bucket.rowsBetween(1, Window.unboundedFollowing)
-            carries.append(F.first(f"_b_{f.out}", ignorenulls=True).over(frame).alias(f"_c_{f.out}"))
+        frame = by_key.orderBy(orders[f.direction](BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
+        carries.append(F.last(f"_b_{f.out}", ignorenulls=True).over(frame).alias(f"_c_{f.out}"))
     carry = per_bucket.select(*keys, BUCKET, *carries)
 
     joined = windowed.join(carry, [*keys, BUCKET])

@@ -28,7 +28,7 @@ class CardState:
         return ops.apply_replies(self.audited)
 
 
-def card_state(spark: SparkSession, log_dir: str) -> CardState:
+def card_state(spark: SparkSession, log_dir: str, defaults: ops.CardDefaults = ops.CardDefaults()) -> CardState:
     """The logs, the issued cards and the audited replies.
 
     The card table feeds both the reply match and every card output, so it
@@ -39,7 +39,9 @@ def card_state(spark: SparkSession, log_dir: str) -> CardState:
     customers = read_log(spark, log_dir, "customers")
     accounts = read_log(spark, log_dir, "accounts")
     replies = read_log(spark, log_dir, "card_replies")
-    cards = ops.issue_cards(customers, accounts, with_issue_ts=True, bucket_seconds=bucket_seconds(spark)).checkpoint()
+    cards = ops.issue_cards(
+        customers, accounts, defaults=defaults, with_issue_ts=True, bucket_seconds=bucket_seconds(spark)
+    ).checkpoint()
     return CardState(customers, accounts, replies, cards, ops.audited_replies(replies, cards))
 
 
@@ -108,9 +110,11 @@ def error_reply_bursts(spark: SparkSession, log_dir: str) -> DataFrame:
     return ops.error_reply_bursts(read_log(spark, log_dir, "card_replies"))
 
 
-def run_card_job(spark: SparkSession, log_dir: str, out_dir: str) -> dict[str, str]:
+def run_card_job(
+    spark: SparkSession, log_dir: str, out_dir: str, defaults: ops.CardDefaults = ops.CardDefaults()
+) -> dict[str, str]:
     """Write the card orders, the cards log, the card table and the audit table."""
-    s = card_state(spark, log_dir)
+    s = card_state(spark, log_dir, defaults)
     # The audited replies feed three outputs; they are written once.
     audited = s.audited.checkpoint()
     applied = ops.apply_replies(audited)

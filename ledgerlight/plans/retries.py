@@ -70,10 +70,17 @@ def stuck_card_orders(spark: SparkSession, log_dir: str, interval_seconds: int =
     )
 
 
-def run_retry_job(spark: SparkSession, log_dir: str, out_dir: str, interval_seconds: int = ops.DEFAULT_INTERVAL_SECONDS) -> dict[str, str]:
+def run_retry_job(
+    spark: SparkSession,
+    log_dir: str,
+    out_dir: str,
+    interval_seconds: int = ops.DEFAULT_INTERVAL_SECONDS,
+    defaults: card_ops.CardDefaults = card_ops.CardDefaults(),
+) -> dict[str, str]:
     """Write the retry commands and the released orders."""
-    s = card_state(spark, log_dir)
-    commands = card_ops.retry_commands_from_replies(s.audited)
+    s = card_state(spark, log_dir, defaults)
+    # The commands feed three outputs; replies are matched once.
+    commands = card_ops.retry_commands_from_replies(s.audited).checkpoint()
     released = ops.release_retries(commands, interval_seconds)
     return {
         "retry_commands": write_table(commands, table_path(out_dir, "retry_commands")),

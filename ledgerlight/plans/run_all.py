@@ -21,7 +21,7 @@ from ledgerlight.operators import customers as customer_ops
 from ledgerlight.operators import payments as payment_ops
 from ledgerlight.operators import retries as retry_ops
 from ledgerlight.plans.tables import read_table, table_path, write_table
-from ledgerlight.session import checkpoint_dir
+from ledgerlight.session import bucket_seconds, checkpoint_dir
 from ledgerlight.sources.logs import read_log
 
 OUTPUT_CONF = "spark.ledgerlight.output.dir"
@@ -81,19 +81,20 @@ def run_all(spark: SparkSession, config: RunConfig) -> DataFrame:
     accounts = read_log(spark, config.log_dir, "accounts")
     replies = read_log(spark, config.log_dir, "card_replies")
 
+    bucket = bucket_seconds(spark)
     written: dict[str, str] = {}
     out = config.out_dir
     written["instant_payment_metrics"] = write_table(
         payment_ops.instant_payment_metrics(tx), table_path(out, "instant_payment_metrics")
     )
-    written["metrics_log"] = write_table(payment_ops.metrics_changelog(tx), table_path(out, "metrics_log"))
+    written["metrics_log"] = write_table(payment_ops.metrics_changelog(tx, bucket), table_path(out, "metrics_log"))
     written["customer_view"] = write_table(customer_ops.customer_view(customers, accounts), table_path(out, "customer_view"))
     written["customer_view_log"] = write_table(
-        customer_ops.customer_view_changelog(customers, accounts), table_path(out, "customer_view_log")
+        customer_ops.customer_view_changelog(customers, accounts, bucket), table_path(out, "customer_view_log")
     )
     # The card state is written once and read back by the card and retry jobs.
     cards_path = write_table(
-        card_ops.issue_cards(customers, accounts, defaults=config.card_defaults), table_path(out, "card_state")
+        card_ops.issue_cards(customers, accounts, defaults=config.card_defaults, bucket_seconds=bucket), table_path(out, "card_state")
     )
     cards = read_table(spark, cards_path)
     audited_path = write_table(card_ops.audited_replies(replies, cards), table_path(out, "_audited_replies"))
@@ -131,14 +132,16 @@ def card_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
     """View changes and replies to card orders, the cards log and the card table."""
     from ledgerlight.plans.cards import run_card_job
 
-    return run_card_job(spark, config.log_dir, config.out_dir)
+    return run_card_job(spark, config.log_dir, config.out_dir, config.card_defaults)
 
 
 def retry_pipeline(spark: SparkSession, config: RunConfig) -> dict[str, str]:
     """Technical errors to retry commands and re-sent card orders."""
     from ledgerlight.plans.retries import run_retry_job
 
-    return run_retry_job(spark, config.log_dir, config.out_dir, config.retry_interval_seconds)
+    return run_retry_job(
+        spark, config.log_dir, config.out_dir, config.retry_interval_seconds, config.card_defaults
+    )
 
 
 def batch_run_all(spark: SparkSession, log_dir: str) -> DataFrame:

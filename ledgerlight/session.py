@@ -73,6 +73,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not base:
         base = sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="ledgerlight-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)

@@ -72,6 +72,9 @@ TOMBSTONE_TOPICS = ("customers",)
 
 # The marker holds a control character, which a JSON value can only spell
 # escaped; it is written escaped and compared decoded.
+# The largest number of milliseconds whose microseconds fit 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
+
 _MARKER = "\x01end-of-value"
 _MARKER_JSON = "\\u0001end-of-value"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -175,6 +178,12 @@ def _card_order(prefix: str) -> list[Column]:
     ]
 
 
+def _timestamp(path: str) -> Column:
+    """Epoch milliseconds as a timestamp; null where microseconds would overflow."""
+    millis = F.try_variant_get(F.col("parsed"), path, "bigint")
+    return F.when(millis.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(millis))
+
+
 def typed_columns(topic: str) -> list[Column]:
     """Snake-case typed columns of a decoded topic's record."""
     if topic == "transactions":
@@ -183,7 +192,7 @@ def typed_columns(topic: str) -> list[Column]:
             _s("$.type").alias("type"),
             _s("$.label").alias("label"),
             _amount("$.amount").alias("amount"),
-            F.timestamp_millis(F.try_variant_get(F.col("parsed"), "$.timestamp", "bigint")).alias("payment_ts"),
+            _timestamp("$.timestamp").alias("payment_ts"),
         ]
     if topic == "accounts":
         return [

@@ -91,7 +91,7 @@ CARD_STATE = T.StructType(
 
 
 def tag_card_inputs(
-    customers: DataFrame, accounts: DataFrame, replies: DataFrame, replay_horizon: str | None = None
+    customers: DataFrame, accounts: DataFrame, replies: DataFrame
 ) -> DataFrame:
     """The three logs as one stream of tagged records, one row per ``seq``."""
     s, b = F.lit(None).cast("string"), F.lit(None).cast("boolean")
@@ -111,7 +111,7 @@ def tag_card_inputs(
         "seq", "rec_key", "rec_ts", F.lit("r").alias("kind"), b.alias("is_tombstone"), s.alias("first_name"),
         s.alias("last_name"), s.alias("account_id"), b.alias("is_current"), "request_id", "order_status",
     )
-    return drop_replays(c.unionByName(a).unionByName(r), replay_horizon)
+    return drop_replays(c.unionByName(a).unionByName(r))
 
 
 def _card_id(holder: str, account: str) -> str:
@@ -235,12 +235,12 @@ class CardLifecycleProcessor(StatefulProcessor):
 
 
 def card_lifecycle(
-    customers: DataFrame, accounts: DataFrame, replies: DataFrame, replay_horizon: str | None = None
+    customers: DataFrame, accounts: DataFrame, replies: DataFrame
 ) -> DataFrame:
     ship_package(customers.sparkSession)
     pickle_by_value(sys.modules[__name__])
     return (
-        tag_card_inputs(customers, accounts, replies, replay_horizon)
+        tag_card_inputs(customers, accounts, replies)
         .groupBy("rec_key")
         .transformWithState(CardLifecycleProcessor(), OUTPUT, "Append", "None")
     )
@@ -265,18 +265,16 @@ def start_card_stream(
     replies_dir: str,
     out_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    replay_horizon: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run the card flow over landed folders until the inputs are consumed."""
     use_rocksdb_state(spark)
-    c = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
-    a = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
-    r = stream_log(spark, replies_dir, "card_replies", max_files_per_trigger=max_files_per_trigger)
+    c = stream_log(spark, customers_dir, "customers")
+    a = stream_log(spark, accounts_dir, "accounts")
+    r = stream_log(spark, replies_dir, "card_replies")
     with shuffle_partitions(spark, state_partitions):
         return (
-            card_lifecycle(c, a, r, replay_horizon)
+            card_lifecycle(c, a, r)
             .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

@@ -63,7 +63,7 @@ CHANGE_SCHEMA = T.StructType(
 TAGGED_COLUMNS = ["seq", "rec_key", "rec_ts", "kind", "is_tombstone", "id", "first_name", "last_name", "entry"]
 
 
-def tag_view_inputs(customers: DataFrame, accounts: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customers and accounts as one keyed stream of tagged records."""
     null_entry = F.lit(None).cast(schemas.ACCOUNT_ENTRY)
     c = customers.where(F.col("rec_key").isNotNull()).select(
@@ -84,7 +84,7 @@ def tag_view_inputs(customers: DataFrame, accounts: DataFrame, replay_horizon: s
         F.lit(None).cast("string").alias("last_name"),
         account_entry().alias("entry"),
     )
-    return drop_replays(c.unionByName(a), replay_horizon)
+    return drop_replays(c.unionByName(a))
 
 
 def _entry_state(e) -> tuple:
@@ -160,12 +160,12 @@ class CustomerViewProcessor(StatefulProcessor):
         pass
 
 
-def view_changes(customers: DataFrame, accounts: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def view_changes(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The view-change stream: the last change per key per micro-batch."""
     ship_package(customers.sparkSession)
     pickle_by_value(sys.modules[__name__])
     return (
-        tag_view_inputs(customers, accounts, replay_horizon)
+        tag_view_inputs(customers, accounts)
         .groupBy("rec_key")
         .transformWithState(CustomerViewProcessor(), CHANGE_SCHEMA, "Append", "None")
     )
@@ -177,17 +177,15 @@ def start_customer_view_stream(
     accounts_dir: str,
     log_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
-    replay_horizon: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append view changes to a view log folder until the inputs are consumed."""
     use_rocksdb_state(spark)
-    customers = stream_log(spark, customers_dir, "customers", max_files_per_trigger=max_files_per_trigger)
-    accounts = stream_log(spark, accounts_dir, "accounts", max_files_per_trigger=max_files_per_trigger)
+    customers = stream_log(spark, customers_dir, "customers")
+    accounts = stream_log(spark, accounts_dir, "accounts")
     with shuffle_partitions(spark, state_partitions):
         return (
-            view_changes(customers, accounts, replay_horizon)
+            view_changes(customers, accounts)
             .writeStream.format("parquet")
             .option("path", log_dir)
             .option("checkpointLocation", checkpoint)

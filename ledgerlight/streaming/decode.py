@@ -21,8 +21,8 @@ from ledgerlight.sources.wire import TOPIC_FIELDS, decode_status, decoded_topic,
 from ledgerlight.streaming.sinks import drop_replays, read_batches, write_batch
 
 
-def classify_stream(raw_stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
-    rows = drop_replays(raw_stream, replay_horizon)
+def classify_stream(raw_stream: DataFrame) -> DataFrame:
+    rows = drop_replays(raw_stream)
     return rows.withColumn("parsed", parse_value(F.col("value"))).withColumn(
         "status", decode_status(F.col("topic"), F.col("value"), F.col("parsed"))
     )
@@ -48,14 +48,13 @@ def start_decode_stream(
     out_dir: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    replay_horizon: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     raw = stream_log(spark, raw_dir, "raw_records", max_files_per_trigger=max_files_per_trigger)
     with shuffle_partitions(spark, state_partitions):
         return (
-            classify_stream(raw, replay_horizon)
+            classify_stream(raw)
             .writeStream.foreachBatch(_route(out_dir))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

@@ -23,11 +23,11 @@ from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import compact_upserts, drop_replays, read_upserts, upsert_writer
 
 
-def metrics_updates(tx_stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def metrics_updates(tx_stream: DataFrame) -> DataFrame:
     ips = tx_stream.where((F.col("type") == schemas.INSTANT_PAYMENT) & F.col("rec_key").isNotNull())
     last = F.max_by(F.struct("seq", "customer_id", "payment_ts"), "seq")
     return (
-        drop_replays(ips, replay_horizon)
+        drop_replays(ips)
         .groupBy(F.col("rec_key").alias("account_id"))
         .agg(F.count(F.lit(1)).alias("nb_of_instant_payment"), last.alias("last"))
         .select(
@@ -47,7 +47,6 @@ def start_metrics_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    replay_horizon: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the metrics job over a folder of landed transaction files.
@@ -57,7 +56,7 @@ def start_metrics_stream(
     use_rocksdb_state(spark)
     stream = stream_log(spark, source_dir, "transactions", max_files_per_trigger=max_files_per_trigger)
     writer = (
-        metrics_updates(stream, replay_horizon)
+        metrics_updates(stream)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_writer(table_dir))
         .option("checkpointLocation", checkpoint)

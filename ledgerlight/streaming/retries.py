@@ -97,7 +97,7 @@ class RetrySchedulerProcessor(StatefulProcessor):
 
 
 def scheduled_releases(
-    commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS, replay_horizon: str | None = None
+    commands: DataFrame, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
 ) -> DataFrame:
     ship_package(commands.sparkSession)
     pickle_by_value(sys.modules[__name__])
@@ -105,7 +105,6 @@ def scheduled_releases(
         commands.where(
             F.col("rec_key").isNotNull() & F.col("to_retry").isNotNull() & F.col("to_retry.request_id").isNotNull()
         ),
-        replay_horizon,
     ).withColumn("request_id", F.col("to_retry.request_id"))
     return retryable.groupBy("request_id").transformWithState(
         RetrySchedulerProcessor(interval_seconds), RELEASED, "Append", "ProcessingTime"

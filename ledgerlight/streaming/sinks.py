@@ -12,19 +12,13 @@ from pyspark.sql import types as T
 BATCH = "batch_id"
 
 
-def drop_replays(stream: DataFrame, replay_horizon: str | None = None) -> DataFrame:
+def drop_replays(stream: DataFrame) -> DataFrame:
     """Drop records already seen (same ``seq``) from a stream.
 
-    By default every seen ``seq`` stays in state, so a batch replayed at any
-    later time is still recognised; the state grows with the log. With
-    ``replay_horizon`` (for example ``"2 days"``) state is kept only that long
-    behind the latest arrival time: use it only when records arrive in
-    ``rec_ts`` order and copies come within the horizon, since older rows are
-    then dropped as late.
+    Every seen ``seq`` stays in state, so a batch replayed at any later time is
+    still recognised and no late record is dropped; the state grows with the log.
     """
-    if replay_horizon is None:
-        return stream.dropDuplicates(["seq"])
-    return stream.withWatermark("rec_ts", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
+    return stream.dropDuplicates(["seq"])
 
 
 def batch_folder(path: str, batch_id: int) -> str:

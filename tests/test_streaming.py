@@ -85,16 +85,6 @@ def test_card_stream_equals_batch(spark, logs):
     assert spark_rows(card_stream.retry_commands_log(spark, out)) == spark_rows(cards.retry_commands_from_replies(audited))
 
 
-def test_bounded_replay_state_gives_the_same_metrics_for_ordered_arrivals(spark, logs):
-    base = work_dir(spark, "test-metrics-horizon")
-    for _ in land({"transactions": logs["transactions"]}, os.path.join(base, "in")):
-        run(metrics_stream.start_metrics_stream(
-            spark, os.path.join(base, "in", "transactions", "*"), os.path.join(base, "t"), os.path.join(base, "ck"),
-            replay_horizon="3650 days"))
-    got = metrics_stream.read_metrics_table(spark, os.path.join(base, "t"))
-    assert spark_rows(got) == spark_rows(payments.instant_payment_metrics(logs["transactions"]))
-
-
 def test_compacted_metrics_table_reads_the_same(spark, logs):
     base = work_dir(spark, "test-metrics-compact")
     table = os.path.join(base, "t")

@@ -108,7 +108,7 @@ def fit_model(texts: list[np.ndarray], grades: np.ndarray, steps: int = 200, dec
 def fit(rated: DataFrame, sample: int = 8000) -> Model:
     """Fit on at most ``sample`` rows of ``rated`` (``doc_id``, ``text``, ``grade`` from 0), in the order of a hash of the id.
 
-    Rows without a grade are left out.
+    Rows without a grade or an id are left out.
     """
     ship_package(rated.sparkSession)
 
@@ -120,11 +120,13 @@ def fit(rated: DataFrame, sample: int = 8000) -> Model:
 
     own = [StructField("grade", IntegerType()), StructField("buckets", ArrayType(LongType()))]
     schema = StructType([rated.schema["doc_id"], *own])
-    rows = rated.where("grade IS NOT NULL").select(
+    known = rated.where("grade IS NOT NULL AND doc_id IS NOT NULL")
+    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    # At most `sample` ids, so the texts stay where they are.
+    texts = known.join(F.broadcast(ids), "doc_id", "left_semi").select(
         "doc_id", F.col("grade").cast("int").alias("grade"), F.col("text").cast("binary").alias("text")
     )
-    hashed = rows.mapInArrow(run, schema)
-    chosen = hashed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("grade", "buckets").toArrow()
+    chosen = texts.mapInArrow(run, schema).select("grade", "buckets").toArrow()
     return fit_model([np.array(b, np.int64) for b in chosen["buckets"].to_pylist()], np.array(chosen["grade"].to_pylist(), np.int64))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -50,6 +50,8 @@ AROUND = {
 OUTSIDE = {name for names in AROUND.values() for name in names}
 
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 160, 32, 16
+# Hashed words kept by a process before it starts over.
+KEPT_WORDS = 300_000
 INPUT_SIZE = PATH_SIZE + WORD_SIZE + 4
 
 Block = tuple[tuple[str, ...], str, float]
@@ -122,10 +124,25 @@ def marked(path: tuple[str, ...]) -> bool | None:
     return inside
 
 
-def _hash_into(vector: np.ndarray, names: Iterator[str]) -> None:
-    for name in names:
+class _Places(dict):
+    """Names to their places in a hashed vector; the upper half of the places counts as positive."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size = size
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
         h = zlib.crc32(name.encode("utf-8", "replace"))
-        vector[h % len(vector)] += 1.0 if h >> 31 else -1.0
+        return self.setdefault(name, h % self.size + (h >> 31) * self.size)
+
+    def vector(self, names: Iterable[str]) -> np.ndarray:
+        counts = np.bincount(np.fromiter(map(self.__getitem__, names), np.int64), minlength=2 * self.size)
+        return counts[self.size :] - counts[: self.size]
+
+
+_PATHS, _WORDS = _Places(PATH_SIZE), _Places(WORD_SIZE)
 
 
 def vectors(blocks: list[Block]) -> np.ndarray:
@@ -133,10 +150,9 @@ def vectors(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUT_SIZE), np.float32)
     for row, (path, text, linked) in zip(out, blocks, strict=True):
         words = text.lower().split()
-        _hash_into(row[:PATH_SIZE], path[-12:])
-        _hash_into(row[PATH_SIZE : PATH_SIZE + WORD_SIZE], words)
+        row[:PATH_SIZE] = _PATHS.vector(path[-12:])
         # Words weigh less than the path: they are too many to learn from few pages.
-        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] /= 4 * len(words) ** 0.5
+        row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = _WORDS.vector(words) / (4 * len(words) ** 0.5)
         row[-4:] = linked, np.log1p(len(words)) / 4, text[-1] in ".!?…", 1.0
     return out
 
@@ -283,7 +299,7 @@ def main_text(pages: DataFrame, labeller: Labeller) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(k, 64) for k in range(0, len(batch), 64)):
+            for part in (batch.slice(k, 512) for k in range(0, len(batch), 512)):
                 found = [blocks_of(html.as_py()) for html in part.column("html")]
                 texts = [""] * len(found)
                 by_length: dict[int, list[int]] = {}

@@ -235,7 +235,9 @@ def new_card(
     ]
 
 
-def issue_cards_from_view_log(view_log: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def issue_cards_from_view_log(
+    view_log: DataFrame, existing: DataFrame | None = None, defaults: CardDefaults = CardDefaults()
+) -> DataFrame:
     """Cards issued from a customer-view change log, as the card job reads it.
 
     Keeps live rows, their current-account entries, one row per entry, and
@@ -244,14 +246,14 @@ def issue_cards_from_view_log(view_log: DataFrame, existing: DataFrame | None =
     this reads O(n^2) entries for a key with n events; ``issue_cards``
     gives the same cards from the logs without lists.
     """
-    live = drop_empty_accounts(keep_current_accounts(view_log.where(~F.col("is_tombstone"))))
+    live = drop_empty_accounts(keep_current_accounts(view_log.where(~F.col("is_tombstone") & F.col("customer_key").isNotNull())))
     entries = explode_accounts(live).where(F.col("account.account_id").isNotNull())
     first = entries.groupBy("customer_key", F.col("account.account_id").alias("account_id")).agg(
         F.min_by(F.struct("seq", "first_name", "last_name"), "seq").alias("at")
     )
     cards = first.select(
         F.col("at.seq").alias("seq"),
-        *new_card(F.col("customer_key"), F.col("account_id"), F.col("at.first_name"), F.col("at.last_name")),
+        *new_card(F.col("customer_key"), F.col("account_id"), F.col("at.first_name"), F.col("at.last_name"), defaults),
     )
     return cards if existing is None else new_cards_only(cards, existing)
 
@@ -315,15 +317,14 @@ def apply_replies(audited: DataFrame, strict: bool = False) -> DataFrame:
     applies unless ``strict``.
     """
     ok = ["ok"] if strict else ["ok", "card_id_mismatch"]
-    status = conformed_order_status()
-    return audited.where(F.col("outcome").isin(*ok) & (status != F.lit(schemas.TECHNICAL_ERROR))).select(
+    return status_replies(audited.where(F.col("outcome").isin(*ok))).select(
         "seq",
         "card.id",
         "card.holder_id",
         "card.attached_account_id",
         "card.card_type",
         "card.is_virtual",
-        status.alias("order_status"),
+        conformed_order_status().alias("order_status"),
         "card.holder_first_name",
         "card.holder_last_name",
     )
@@ -355,9 +356,8 @@ def to_card(card_states: DataFrame) -> DataFrame:
 
 def card_events(cards: DataFrame, applied: DataFrame) -> DataFrame:
     """The public cards log: new cards and status updates, without names."""
-    cols = ["seq", "id", "holder_id", "attached_account_id", "card_type", "is_virtual", "order_status"]
-    merged = cards.select(*cols).unionByName(applied.select(*cols))
-    return merged.select("seq", F.col("holder_id").alias("rec_key"), *cols[1:])
+    merged = to_card(cards.select(*CARD_COLUMNS).unionByName(applied.select(*CARD_COLUMNS)))
+    return merged.select("seq", F.col("holder_id").alias("rec_key"), *merged.columns[1:])
 
 
 def retry_commands_from_replies(audited: DataFrame) -> DataFrame:
@@ -366,9 +366,7 @@ def retry_commands_from_replies(audited: DataFrame) -> DataFrame:
     The order is rebuilt from the card as issued and keeps the reply's own
     request id, even when its card part is wrong.
     """
-    return audited.where(
-        (F.col("order_status") == F.lit(schemas.TECHNICAL_ERROR)) & F.col("outcome").isin("ok", "card_id_mismatch")
-    ).select(
+    return error_replies(audited.where(F.col("outcome").isin("ok", "card_id_mismatch"))).select(
         "seq",
         "rec_key",
         "rec_ts",

@@ -241,7 +241,7 @@ def latest_account_state(accounts: DataFrame) -> DataFrame:
 def orphan_account_lists(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customer keys with account events but no live profile, and why."""
     acc = (
-        distinct_records(accounts.where(F.col("rec_key").isNotNull()).select("seq", "rec_key"))
+        distinct_records(_with_content(accounts).select("seq", "rec_key"))
         .groupBy(F.col("rec_key").alias("customer_key"))
         .agg(F.count(F.lit(1)).alias("nb_account_records"), F.max("seq").alias("last_account_seq"))
     )

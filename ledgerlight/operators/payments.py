@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlight import schemas
 from ledgerlight.functions.decimals import AMOUNT_TYPE, amount_decimal, is_plain_decimal
 from ledgerlight.functions.time import seconds_between, utc_date
-from ledgerlight.operators.ordered import DEFAULT_BUCKET_SECONDS, running_count
+from ledgerlight.operators.ordered import DEFAULT_BUCKET_SECONDS, Fill, fill, running_count
 from ledgerlight.sources.logs import distinct_records
 
 METRICS_COLUMNS = ["account_id", "customer_id", "nb_of_instant_payment", "last_payment_timestamp"]
@@ -152,3 +152,38 @@ def instant_payment_amounts(tx: DataFrame) -> DataFrame:
         F.count(F.when(~readable, F.lit(1))).alias("nb_unreadable"),
     )
 
+
+
+def payments_with_holder(
+    tx: DataFrame, customers: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Every payment with the profile its customer had when the payment arrived.
+
+    The profile is the last record of the customer before the payment; it is
+    null where there is none, where that record deletes the customer, and where
+    the payment names no customer. The lookup works on arrival buckets, so the
+    payments of a busy customer are spread over many tasks.
+    """
+    payment = F.struct(F.col("rec_key").alias("account_id"), "type", "amount", "payment_ts")
+    payments = distinct_records(tx.select("seq", "rec_ts", "customer_id", payment.alias("payment")))
+    profile = F.struct(F.col("seq").alias("profile_seq"), "is_tombstone", "first_name", "last_name")
+    profiles = customers.where(F.col("rec_key").isNotNull()).select(
+        "seq", "rec_ts", F.col("rec_key").alias("customer_id"), profile.alias("profile")
+    )
+    named = fill(
+        payments.where(F.col("customer_id").isNotNull()).unionByName(profiles, allowMissingColumns=True),
+        ["customer_id"],
+        [Fill("holder", "profile")],
+        bucket_seconds=bucket_seconds,
+    ).where(F.col("payment").isNotNull())
+    unnamed = payments.where(F.col("customer_id").isNull())
+    holder = F.when(~F.col("holder.is_tombstone"), F.col("holder"))
+    return (
+        named.drop("profile")
+        .unionByName(unnamed, allowMissingColumns=True)
+        .withColumn("holder", holder)
+        .select(
+            "seq", "payment.account_id", "customer_id", "payment.type", "payment.amount", "payment.payment_ts",
+            "holder.profile_seq", "holder.first_name", "holder.last_name",
+        )
+    )

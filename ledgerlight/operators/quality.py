@@ -126,6 +126,9 @@ def log_quality_report(logs: dict[str, DataFrame]) -> DataFrame:
         F.count(F.when(F.col("null_keys"), 1)).alias("null_keys"),
         *[F.count(F.when(F.col(name), 1)).alias(name) for name in FLAG_NAMES],
     )
+    # A log without rows reports 0 for each of its checks.
+    names = flags.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, QUALITY_LOGS))).alias("table_name"))
+    totals = names.join(totals, "table_name", "left").na.fill(0)
     applies = {name: list(_record_flags(name)) for name in QUALITY_LOGS}
     checks = [
         F.when(

@@ -149,3 +149,13 @@ def all_card_orders(first_orders: DataFrame, released: DataFrame) -> DataFrame:
     first = first_orders.select(F.lit("first").alias("origin"), *cols, no_release)
     retry = released.select(F.lit("retry").alias("origin"), *cols, "released_at")
     return first.unionByName(retry)
+
+
+def first_releases(released: DataFrame) -> DataFrame:
+    """Per request id, the first order re-sent for it and how many were."""
+    order = ["rec_key", "seq", "card_type", "is_virtual", "attached_account_id", "holder_first_name", "holder_last_name"]
+    return (
+        released.groupBy("request_id")
+        .agg(F.min_by(F.struct(*order), "seq").alias("first"), F.count(F.lit(1)).alias("nb_releases"))
+        .select("request_id", "first.*", "nb_releases")
+    )

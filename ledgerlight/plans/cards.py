@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.operators import cards as ops
 from ledgerlight.operators import customers as customer_ops
-from ledgerlight.plans.tables import table_path, write_table
+from ledgerlight.plans.tables import committed_runs, read_runs, table_path, write_run, write_table
 from ledgerlight.session import bucket_seconds, checkpoint_dir
 from ledgerlight.sources.logs import read_log
 
@@ -51,6 +51,40 @@ def issue_cards(spark: SparkSession, log_dir: str) -> DataFrame:
     )
 
 
+def card_issue_from_view_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Cards issued from the landed change log of the customer view."""
+    log = read_log(spark, log_dir, "customers_with_accounts").withColumnRenamed("rec_key", "customer_key")
+    return ops.issue_cards_from_view_log(log)
+
+
+def issue_new_cards(spark: SparkSession, cards: DataFrame, out_dir: str) -> DataFrame:
+    """Issue the cards whose pair has none from an earlier run; returns the new ones.
+
+    ``cards`` are those that the logs read so far call for. New ones are added
+    to ``issued_cards``, their orders to ``issued_card_orders`` and their events
+    to ``issued_cards_log``, one folder for each run. A run that was broken off
+    after issuing is completed by the next one from the cards it issued.
+    """
+    state = table_path(out_dir, "issued_cards")
+    runs = committed_runs(spark, state)
+    if runs:
+        _log_issued(spark, out_dir, runs[-1])
+        cards = ops.new_cards_only(cards, read_runs(spark, state, *runs))
+    run = runs[-1] + 1 if runs else 0
+    write_run(cards.select(*ops.CARD_COLUMNS), state, run)
+    _log_issued(spark, out_dir, run)
+    return read_runs(spark, state, run)
+
+
+def _log_issued(spark: SparkSession, out_dir: str, run: int) -> None:
+    issued = read_runs(spark, table_path(out_dir, "issued_cards"), run)
+    logs = {"issued_card_orders": ops.card_orders(issued), "issued_cards_log": ops.to_card(issued).withColumn("rec_key", issued["holder_id"])}
+    for name, rows in logs.items():
+        path = table_path(out_dir, name)
+        if run not in committed_runs(spark, path):
+            write_run(rows, path, run)
+
+
 def first_card_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     return ops.card_orders(issue_cards(spark, log_dir))
 

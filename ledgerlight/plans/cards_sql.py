@@ -174,3 +174,18 @@ FROM cards k JOIN arrivals i ON i.seq = k.seq
 LEFT JOIN errs e ON e.rec_key = k.holder_id AND e.attached_account_id = k.attached_account_id
 LEFT JOIN rel r ON r.rec_key = k.holder_id AND r.attached_account_id = k.attached_account_id
 WHERE NOT EXISTS (SELECT 1 FROM applied p WHERE p.holder_id = k.holder_id AND p.attached_account_id = k.attached_account_id)"""
+
+CARD_ISSUE_FROM_VIEW_LOG = """
+WITH entries AS (
+  SELECT seq, rec_key, first_name, last_name, unnest(accounts) AS entry
+  FROM customers_with_accounts WHERE rec_key IS NOT NULL AND NOT is_tombstone
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rec_key, entry.account_id ORDER BY seq) AS rn
+  FROM entries WHERE entry.type = 'CURRENT_ACCOUNT' AND entry.account_id IS NOT NULL
+)
+SELECT seq, md5(rec_key || '@' || entry.account_id) AS id, rec_key AS holder_id, entry.account_id AS attached_account_id,
+       'BASIC' AS card_type, true AS is_virtual, 'IN_PROGRESS' AS order_status,
+       first_name AS holder_first_name, last_name AS holder_last_name
+FROM ranked WHERE rn = 1
+"""

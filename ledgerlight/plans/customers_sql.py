@@ -93,9 +93,8 @@ FROM st
 """
 
 ORPHAN_ACCOUNT_LISTS = f"""
-WITH {LATEST_PROFILES},
-a AS (SELECT rec_key, count(*) AS n, max(seq) AS last_seq
-      FROM (SELECT DISTINCT ON (seq) * FROM accounts WHERE rec_key IS NOT NULL) GROUP BY rec_key)
+WITH {LATEST_PROFILES}, {ACCOUNT_EVENTS},
+a AS (SELECT rec_key, count(*) AS n, max(seq) AS last_seq FROM acc GROUP BY rec_key)
 SELECT a.rec_key AS customer_key, CASE WHEN p.rec_key IS NULL THEN 'never_seen' ELSE 'deleted' END AS reason,
        a.n AS nb_account_records, a.last_seq AS last_account_seq
 FROM a LEFT JOIN prof p USING (rec_key)

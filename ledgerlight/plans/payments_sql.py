@@ -82,3 +82,13 @@ SELECT rec_key AS account_id, amount.currency AS currency,
        count(*) FILTER (WHERE NOT readable) AS nb_unreadable
 FROM r GROUP BY 1, 2
 """
+
+PAYMENTS_WITH_HOLDER = """
+WITH tx AS (SELECT DISTINCT ON (seq) * FROM transactions),
+c AS (SELECT DISTINCT ON (seq) * FROM customers WHERE rec_key IS NOT NULL)
+SELECT tx.seq, tx.rec_key AS account_id, tx.customer_id, tx.type, tx.amount, tx.payment_ts,
+       CASE WHEN NOT c.is_tombstone THEN c.seq END AS profile_seq,
+       CASE WHEN NOT c.is_tombstone THEN c.first_name END AS first_name,
+       CASE WHEN NOT c.is_tombstone THEN c.last_name END AS last_name
+FROM tx ASOF LEFT JOIN c ON tx.customer_id = c.rec_key AND tx.seq > c.seq
+"""

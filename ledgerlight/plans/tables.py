@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,5 +34,35 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def committed_runs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the runs whose rows are complete under ``path``, in order."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/_SUCCESS")
+    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in store.globStatus(pattern) or [])
+
+
+def write_run(df: DataFrame, path: str, run: int) -> None:
+    """Write one run's rows to their own folder; repeating the run replaces them."""
+    write_table(df, f"{path}/run={run}")
+
+
+def read_runs(spark: SparkSession, path: str, *runs: int) -> DataFrame:
+    return spark.read.parquet(*[f"{path}/run={run}" for run in runs])
+
+
+def update_table(spark: SparkSession, path: str, make: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Replace the table at ``path`` by ``make(current table)`` and return it.
+
+    ``make`` gets None when there is no table yet. Each update is a new version
+    in a folder of its own, so a job that is broken off leaves the last version
+    as it was. The table's owner removes versions that nobody reads any more.
+    """
+    versions = committed_runs(spark, path)
+    current = read_runs(spark, path, versions[-1]) if versions else None
+    version = versions[-1] + 1 if versions else 0
+    write_run(make(current), path, version)
+    return read_runs(spark, path, version)
+
+
 def table_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)

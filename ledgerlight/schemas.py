@@ -90,6 +90,16 @@ ACCOUNT_ENTRY = T.StructType(
         T.StructField("status", T.StringType()),
     ]
 )
+CUSTOMERS_WITH_ACCOUNTS = T.StructType(
+    ENVELOPE
+    + [
+        T.StructField("is_tombstone", T.BooleanType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("accounts", T.ArrayType(ACCOUNT_ENTRY)),
+    ]
+)
 
 LOG_SCHEMAS = {
     "transactions": TRANSACTIONS,
@@ -98,6 +108,7 @@ LOG_SCHEMAS = {
     "card_replies": CARD_REPLIES,
     "retry_commands": RETRY_COMMANDS,
     "raw_records": RAW_RECORDS,
+    "customers_with_accounts": CUSTOMERS_WITH_ACCOUNTS,
 }
 
 # Enum symbols, in the order the schemas declare them, and each enum's default.

@@ -305,14 +305,15 @@ def _wire_value(c: Column, dtype: T.DataType) -> Column:
 def encode_topic(df: DataFrame, topic: str, tombstone: Column | None = None) -> DataFrame:
     """Keyed wire records: ``seq``, ``rec_key`` and one JSON ``value`` per record.
 
-    ``value`` is null for a tombstone (when given) and for a record whose
-    fields are all null; otherwise every field is written, null where null.
+    ``value`` is null for a tombstone, or, on topics without tombstones, for a
+    record whose fields are all null; otherwise every field is written, null
+    where null, so a record without content never turns into a tombstone.
     """
     fields = ENCODED_FIELDS[topic]
     schema = {f.name: f.dataType for f in df.schema.fields}
     record = F.struct(*[_wire_value(F.col(c), schema[c]).alias(WIRE_NAMES.get(c, _camel(c))) for c in fields])
     all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in fields])
-    empty = all_null if tombstone is None else (tombstone | all_null)
+    empty = all_null if tombstone is None else tombstone
     value = F.when(~empty, F.to_json(record, {"ignoreNullFields": "false"}))
     return df.select("seq", "rec_key", value.alias("value"))
 

@@ -9,7 +9,8 @@ import os
 import duckdb
 from pyspark.sql import Row
 
-LOGS = ("transactions", "customers", "accounts", "card_replies", "retry_commands", "raw_records")
+LOGS = ("transactions", "customers", "accounts", "card_replies", "retry_commands", "raw_records",
+        "customers_with_accounts")
 
 
 def duck(log_dir: str) -> duckdb.DuckDBPyConnection:

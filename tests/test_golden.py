@@ -167,7 +167,7 @@ def test_publish_records_lands_a_readable_log(spark):
 
     from ledgerlight.session import work_dir
     from ledgerlight.sources.logs import read_log
-    from ledgerlight.sources.publish import publish_records
+    from ledgerlight.sources.publish import land_records
 
     # Made-up payments keyed by account for the test.
     payload = spark.createDataFrame(
@@ -176,7 +176,7 @@ def test_publish_records_lands_a_readable_log(spark):
         "amount struct<value:string,currency:string>, payment_ts timestamp",
     )
     base = work_dir(spark, "publish")
-    publish_records(payload.drop("account", "n").withColumn("k", F.lit("A1")).withColumn("s", F.lit(1)),
-                    "transactions", os.path.join(base, "transactions.parquet"), key="k", seq="s", ts=F.lit(ts(2)))
+    land_records(payload.drop("account", "n").withColumn("k", F.lit("A1")).withColumn("s", F.lit(1)),
+                 "transactions", os.path.join(base, "transactions.parquet"), key="k", seq="s", ts=F.lit(ts(2)))
     landed = read_log(spark, base, "transactions").collect()
     assert [(r.seq, r.rec_key, r.customer_id, r.amount.value) for r in landed] == [(1, "A1", "C1", "2.50")]

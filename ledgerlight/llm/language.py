@@ -141,8 +141,11 @@ def fit(labelled: DataFrame, vocabulary: str, sample: int = 400) -> PieceModel:
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "lang"), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample)
+    chosen = known.select("doc_id", "lang", F.pmod(F.xxhash64("doc_id"), F.lit(64)).alias("part"))
+    # First within parts of a language, so that no task ranks the ids of a whole language.
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id", "lang"), "doc_id")
+        chosen = chosen.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample)
     # At most `sample` ids for each language, so the texts need no shuffle.
     ids = F.broadcast(chosen.select("doc_id", "lang"))
     texts = known.join(ids, ["doc_id", "lang"], "left_semi").select("lang", "text")

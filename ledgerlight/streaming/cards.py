@@ -16,8 +16,8 @@ outcome). ``foreachBatch`` routes each kind to its own table, one folder per
 batch id, so a replayed batch overwrites its own output.
 
 Card ids are deterministic, so the streaming and batch jobs mint the same
-ids. Replies without a record key are grouped under the null key and only
-audited; they can never match a card.
+ids. Replies without a record key can never match a card and are only audited;
+they need no state, so they are dealt out over many groups.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ from ledgerlight.session import pickle_by_value, ship_package, shuffle_partition
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming.sinks import drop_replays, read_batches, routed_writer
 
+# Groups that the replies without a key are dealt out to.
+KEYLESS_GROUPS = 1024
+
 KINDS = ("card", "order", "event", "retry", "audit")
 
 OUTPUT = T.StructType(
@@ -241,7 +244,8 @@ def card_lifecycle(
     pickle_by_value(sys.modules[__name__])
     return (
         tag_card_inputs(customers, accounts, replies)
-        .groupBy("rec_key")
+        .withColumn("part", F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS))))
+        .groupBy("rec_key", "part")
         .transformWithState(CardLifecycleProcessor(), OUTPUT, "Append", "None")
     )
 

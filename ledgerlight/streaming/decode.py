@@ -49,7 +49,10 @@ def start_decode_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     state_partitions: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
+    """Decode what has landed, or, unless ``available_now``, go on as records land."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
     use_rocksdb_state(spark)
     raw = stream_log(spark, raw_dir, "raw_records", max_files_per_trigger=max_files_per_trigger)
     with shuffle_partitions(spark, state_partitions):
@@ -57,7 +60,7 @@ def start_decode_stream(
             classify_stream(raw)
             .writeStream.foreachBatch(_route(out_dir))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .start()
         )
 

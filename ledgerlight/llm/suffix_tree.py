@@ -1,49 +1,58 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree predicts the next word from the words before it. A context of several
-words is kept only if it is frequent and if the words after it are distributed
-differently enough from those after the context one word shorter; elsewhere
-the shorter one decides. Each context smooths its distribution with that of the
-next shorter one, down to the words' own shares of the corpus, where all words
-that training never saw count as one.
-
-Every count covers the whole training text. Frequent words, contexts and
-followers, of which there can only be so many whatever the corpus's size, are
-broadcast; a text's rarer words are joined with the table of word counts.
+The tree predicts the next word from the words before it. A context is kept
+only if the words after it are distributed differently enough from those after
+the context one word shorter; elsewhere the shorter one decides. Each context
+smooths its distribution with that of the next shorter one, down to the words'
+own shares of the corpus, where all words that training never saw count as one.
+
+Contexts and followers are Spark tables that grow with the corpus. The log
+probability of a text is a sum of one weight for each run of words in it:
+
+- a word weighs its root probability;
+- a kept context weighs the share it leaves to the shorter one;
+- a follower of a kept context weighs what its own count adds to that.
+
+So a text's runs are joined with the table of weights and summed. The most
+frequent runs are also broadcast, which spares most look-ups and keeps any one
+key of the join small.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ledgerlight.session import checkpoint_dir, ship_package
 
 # Words of context at most.
 DEPTH = 2
-# Shares of all training tokens from which words (and followers) and contexts
-# count as frequent: at most a million and ten thousand.
-WORD_SHARE, WORD_BITS = 1e-6, 20
-CONTEXT_SHARE, CONTEXT_BITS = 1e-4, 14
+# Occurrences from which a run of words may be a context. Followers seen once
+# count towards the share of the shorter context.
+LEAST_COUNT = 10
 # Bits that a context must save, in all, over the one a word shorter.
 LEAST_GAIN = 50.0
 # Weight of the shorter context's distribution, in observations.
 SMOOTHING = 5.0
-# Distinct entries a task holds before it passes them on.
-KEPT = 500_000
+# Weights that are broadcast, at most.
+SHARED = 2_000_000
+# Words and runs a task holds before it starts over or passes them on.
+KEPT_WORDS, KEPT_RUNS = 500_000, 2_000_000
+# 64-bit cells of the filter that spares look-ups; it never hides an entry.
+CELLS = 1 << 21
 
 # The end of a text is a token of its own; no word contains a line break.
 END = b"\n"
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -51,165 +60,150 @@ def tokens_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, how often it occurs in all of ``docs``."""
+class _Codes(dict):
+    """Words to odd 64-bit hash codes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                seen.update(tokens_of(text.as_py()))
-                if len(seen) > KEPT:
-                    yield _counts(seen)
-                    seen.clear()
-        yield _counts(seen)
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return self.setdefault(word, int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) | 1)
 
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+_CODES = _Codes()
 
-def _counts(seen: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
 
+def codes_of(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(_CODES.__getitem__, tokens), np.int64, len(tokens))
 
-@dataclass
-class Level:
-    """Contexts of one length, as sorted codes, and the frequent words after them.
 
-    A follower's code is its context's with the word's id behind it.
-    ``rest`` is the share of a context that goes by the shorter one.
-    """
+def runs_of(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the runs of ``length`` words from each position on, and which of them lie within one text."""
+    run, within, end = codes, np.ones(len(codes), bool), _CODES[END]
+    for k in range(1, length):
+        run = ((run[:-1].view(np.uint64) * FACTOR + codes[k:].view(np.uint64)) | np.uint64(1)).view(np.int64)
+        within = within[:-1] & (codes[k - 1 : -1] != end)
+    return run, within
 
-    contexts: np.ndarray
-    totals: np.ndarray
-    rest: np.ndarray
-    followers: np.ndarray
-    n: np.ndarray
 
+def _filter(runs: DataFrame) -> np.ndarray:
+    """A bit for each code in ``run``; different codes may share one."""
+    cell = F.shiftright("run", 7).bitwiseAND(F.lit(CELLS - 1)).alias("cell")
+    bit = F.expr("shiftleft(1L, cast(shiftright(run, 1) & 63 as int))")
+    found = runs.groupBy(cell).agg(F.bit_or(bit).alias("bits")).toArrow()
+    cells = np.zeros(CELLS, np.int64)
+    cells[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return cells
 
-def _find(codes: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Positions in a sorted array; -1 where absent."""
-    if not len(among):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(among, codes), len(among) - 1)
-    return np.where(among[at] == codes, at, -1)
 
+def _passes(cells: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return (cells[(codes >> 7) & (CELLS - 1)] >> ((codes >> 1) & 63) & 1).astype(bool)
 
-class Tree:
-    """Frequent words by falling count, their root probabilities, and the kept contexts."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, once: int):
-        self.ids = {w: k for k, w in enumerate(words, 1)}
-        self.counts = np.concatenate([[0], counts])
-        self.size = total + once + 1  # what occurs once tells how much is still unseen
-        self.unseen = (once + 1) / self.size
-        # The first words may stand in contexts; id 0 is any word that is not frequent.
-        self.in_context = int((self.counts >= CONTEXT_SHARE * total).sum()) if total else 0
-        self.levels: list[Level] = []
-
-    def encode(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int64, len(words))
-
-    def contexts(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """The code of the ``length`` words before each position; -1 if there is none."""
-        codes = np.zeros(len(ids), np.int64)
-        codes[:length] = -1
-        for back in range(length, 0, -1):
-            before = ids[: len(ids) - back]
-            usable = (before > 0) & (before <= self.in_context) & (codes[back:] >= 0)
-            codes[back:] = np.where(usable, codes[back:] << CONTEXT_BITS | before, -1)
-        return codes
-
-    def probabilities(self, ids: np.ndarray, codes: dict[int, np.ndarray]) -> np.ndarray:
-        """Of each frequent word after its contexts; for id 0, the factor on its root probability."""
-        p = np.where(ids > 0, self.counts[ids] / self.size, 1.0)
-        for length, level in enumerate(self.levels, 1):
-            context = _find(codes[length], level.contexts)
-            at = np.flatnonzero(context >= 0)
-            context, word = context[at], ids[at]
-            follower = _find(codes[length][at] << WORD_BITS | word, level.followers)
-            n = np.where((follower >= 0) & (word > 0), level.n[follower] if len(level.n) else 0, 0)
-            p[at] = n / level.totals[context] + level.rest[context] * p[at]
-        return p
-
-    def add(self, codes: np.ndarray, n: np.ndarray, length: int, total: dict[int, int]) -> None:
-        """Keep those contexts of ``length`` words that save enough over the shorter ones.
-
-        ``codes`` and ``n`` are their frequent followers; ``total`` has how often each context occurs.
-        """
-        order = np.argsort(codes)
-        codes, n = codes[order], n[order]
-        contexts, first = np.unique(codes >> WORD_BITS, return_index=True)
-        totals = np.array([total[c] for c in contexts.tolist()], float)
-        of = np.repeat(np.arange(len(contexts)), np.diff([*first, len(codes)]))
-        rest = totals - np.bincount(of, n, len(contexts))
-        own = codes & ((1 << WORD_BITS) - 1)
-        before = {k: (codes >> WORD_BITS) & ((1 << CONTEXT_BITS * k) - 1) for k in range(1, length)}
-        shorter = self.probabilities(own, before)
-        size = totals + SMOOTHING
-        share = (rest + SMOOTHING) / size
-        gain = np.bincount(of, n * np.log2(n / size[of] / shorter + share[of]), len(contexts)) + rest * np.log2(share)
-        keep = gain >= LEAST_GAIN
-        self.levels.append(Level(contexts[keep], size[keep], share[keep], codes[keep[of]], n[keep[of]]))
-
-
-def _followers(texts: DataFrame, tree, length: int, frequent: np.ndarray) -> DataFrame:
-    """Counts of frequent words after each of the ``frequent`` contexts of ``length`` words."""
-    known = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        codes, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        return codes, np.bincount(at, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)
+
+def run_counts(docs: DataFrame, length: int, contexts: DataFrame | None = None) -> DataFrame:
+    """How often each run of ``length`` words occurs in all of ``docs``.
+
+    Returns ``run`` and ``n``; for two words or more also ``context``, the run
+    without its last word, and ``shorter``, the run without its first. Runs
+    whose context is not in ``contexts`` may be left out.
+    """
+    names = ["run", "context", "shorter"][: 3 if length > 1 else 1]
+    known = docs.sparkSession.sparkContext.broadcast(_filter(contexts)) if contexts is not None else None
+
+    def merged(held: list[list[np.ndarray]]) -> list[np.ndarray]:
+        *codes, n = (np.concatenate(c) for c in zip(*held, strict=True))
+        order = np.argsort(codes[0])
+        run = codes[0][order]
+        first = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]])) if len(run) else order
+        return [*(c[order[first]] for c in codes), np.add.reduceat(n[order], first) if len(run) else n]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for text in batch.column("text"):
-                ids = tree.value.encode(tokens_of(text.as_py()))
-                codes = tree.value.contexts(ids, length)
-                at = np.flatnonzero((codes >= 0) & (ids > 0))
-                at = at[_find(codes[at], known.value) >= 0]
-                held.append((codes[at] << WORD_BITS | ids[at], np.ones(len(at), np.int64)))
-                size += len(at)
-                if size > 8 * KEPT:
+            for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
+                codes = codes_of([w for text in part.column("text") for w in tokens_of(text.as_py())])
+                found, within = runs_of(codes, length)
+                columns = [found]
+                if length > 1:
+                    shorter = runs_of(codes, length - 1)[0]
+                    columns += [shorter[:-1], shorter[1:]]
+                if known:
+                    within &= _passes(known.value, columns[1])
+                held.append([*(c[within] for c in columns), np.ones(np.count_nonzero(within), np.int64)])
+                size += len(held[-1][0])
+                if size > KEPT_RUNS:
                     held = [merged(held)]
                     size = len(held[0][0])
-                    if size > 4 * KEPT:
-                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held[0])), ["code", "n"])
+                    if size > KEPT_RUNS // 2:
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, held[0])), [*names, "n"])
                         held, size = [], 0
         if held:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, merged(held))), ["code", "n"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, merged(held))), [*names, "n"])
 
-    return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    counts = texts.mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
+    return counts.groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Tree:
+    """Weights of runs of words, and the sizes of the training text.
 
+    ``weights`` has ``run``, ``n`` (its count in training), ``known`` (1 for
+    words), ``base`` and ``score``. A run may have several rows, which add up.
+    """
 
-def grow(training: DataFrame, words: DataFrame) -> tuple[Tree, int, int]:
-    """The suffix tree of a corpus, given its token counts; also the numbers of tokens and of distinct ones."""
-    spark = training.sparkSession
+    weights: DataFrame
+    total: int
+    distinct: int
+    unseen: float
+
+
+def grow(training: DataFrame) -> Tree:
+    """The suffix tree of a corpus."""
+    words = run_counts(training, 1).checkpoint()
     total, distinct, once = words.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    total = total or 0
-    table = words.where(F.col("n") >= max(WORD_SHARE * total, 1)).toArrow()
-    order = np.lexsort((np.array(table["word"].to_pylist(), object), -table["n"].to_numpy()))
-    names = table["word"].to_pylist()
-    tree = Tree([names[k] for k in order], table["n"].to_numpy()[order], total, once)
-    texts = training.select(F.col("text").cast("binary").alias("text"))
-    end = tree.ids.get(END)  # has nothing after it
-    frequent = {k: int(n) for k, n in enumerate(tree.counts.tolist()) if 0 < k <= tree.in_context and k != end}
+    size = (total or 0) + once + 1  # what occurs once tells how much is still unseen
+    unseen = (once + 1) / size
+    none = F.lit(0).alias("known"), F.lit(0.0).alias("base")
+    n = F.col("n")
+    weights = words.select("run", "n", F.lit(1).alias("known"), F.log10(n + 1).alias("base"), F.log10(n / size / unseen).alias("score"))
+    # Each run's last word has probability p after the words before it.
+    level = words.select("run", "n", (n / size).alias("p"))
     for length in range(1, DEPTH + 1):
-        if not frequent:
-            break
-        found = _followers(texts, spark.sparkContext.broadcast(tree), length, np.array(sorted(frequent)))
-        table = found.where(F.col("n") >= max(WORD_SHARE * total, 2)).toArrow()
-        codes, n = table["code"].to_numpy(), table["n"].to_numpy()
-        if not len(codes):
+        contexts = level.where(n >= LEAST_COUNT).select("run", "n")
+        followers = run_counts(training, length + 1, contexts).where(n >= 2).checkpoint()
+        totals = contexts.select(F.col("run").alias("context"), F.col("n").alias("total"))
+        seen = followers.groupBy("context").agg(F.sum("n").alias("seen")).join(totals, "context")
+        share = (F.col("total") - F.col("seen") + SMOOTHING) / (F.col("total") + SMOOTHING)
+        seen = seen.select("context", "total", (F.col("total") - F.col("seen")).alias("rest"), share.alias("share"))
+        shorter = level.select(F.col("run").alias("shorter"), F.col("p").alias("before"))
+        # How much likelier than after the shorter context.
+        ratio = n / (F.col("total") + SMOOTHING) / F.col("before") + F.col("share")
+        found = followers.join(seen, "context").join(shorter, "shorter").withColumn("ratio", ratio)
+        found = found.select("run", "context", "n", "total", "rest", "share", "before", "ratio").checkpoint()
+        gain = F.sum(n * F.log2("ratio")) + F.first("rest") * F.log2(F.first("share"))
+        kept = found.groupBy("context").agg(F.first("total").alias("n"), F.first("share").alias("share"), gain.alias("gain"))
+        kept = kept.where(F.col("gain") >= LEAST_GAIN).select("context", "n", "share").checkpoint()
+        found = found.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        own = F.when(F.col("kept"), F.log10(F.col("ratio") / F.col("share"))).otherwise(0.0)
+        weights = weights.union(found.select("run", "n", *none, own.alias("score")))
+        weights = weights.union(kept.select("context", "n", *none, F.log10("share").alias("score")))
+        level = found.select("run", "n", (F.col("before") * F.when(F.col("kept"), F.col("ratio")).otherwise(1.0)).alias("p"))
+    return Tree(weights.checkpoint(), total or 0, distinct, unseen)
+
+
+def _most_frequent(weights: DataFrame) -> tuple[int, list[np.ndarray]]:
+    """The least count from which all weights are shared, and those, added up by run and sorted."""
+    step = F.floor(8 * F.log2("n")).alias("step")
+    least, rows = 1 << 62, 0
+    for r in sorted(weights.groupBy(step).agg(F.min("n").alias("n"), F.count("*").alias("rows")).collect(), reverse=True):
+        rows += r["rows"]
+        if rows > SHARED:
             break
-        tree.add(codes, n, length, frequent)
-        # A context that occurs often enough to go on is a follower of a shorter one.
-        last = codes & ((1 << WORD_BITS) - 1)
-        longer = (n >= CONTEXT_SHARE * total) & (last <= tree.in_context) & (last != (end or 0))
-        codes = (codes >> WORD_BITS) << CONTEXT_BITS | last
-        frequent = dict(zip(codes[longer].tolist(), n[longer].tolist(), strict=True))
-    return tree, total, distinct
+        least = r["n"]
+    table = weights.where(F.col("n") >= least).drop("n").toArrow()
+    runs, at = np.unique(table["run"].to_numpy(), return_inverse=True)
+    return least, [runs, *(np.bincount(at, table[c].to_numpy(), len(runs)) for c in ("known", "base", "score"))]
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -223,58 +217,68 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    words = token_counts(training).checkpoint()
-    tree, total, distinct = grow(training, words)
-    shared = spark.sparkContext.broadcast(tree)
-    fields = [("row", LongType()), ("word", BinaryType()), ("n", LongType()), ("n_tokens", LongType())]
-    fields += [("n_known", LongType()), ("base", DoubleType()), ("score", DoubleType())]
+    tree = grow(training)
+    least, frequent = _most_frequent(tree.weights)
+    longer = tree.weights.where((F.col("known") == 0) & (F.col("score") != 0))
+    shared = spark.sparkContext.broadcast((frequent, _filter(longer)))
+    unseen = math.log10(tree.unseen)
+    fields = [("row", LongType()), ("run", LongType()), ("n_tokens", LongType())]
+    fields += [("known", DoubleType()), ("base", DoubleType()), ("score", DoubleType())]
     schema = StructType([docs.schema["doc_id"], *(StructField(n, t) for n, t in fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row with a document's sums, and one for each of its rarer words."""
-        own, row = shared.value, TaskContext.get().partitionId() << 40
-        logs = np.log10(own.counts + 1)
+        """A row with each document's sums, and one for each of its rarer runs."""
+        (runs, *weights), cells = shared.value
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in (batch.slice(k, 500) for k in range(0, len(batch), 500)):
-                of, out = [], []
-                for k, text in enumerate(part.column("text")):
-                    tokens = tokens_of(text.as_py())
-                    ids = own.encode(tokens)
-                    p = own.probabilities(ids, {n: own.contexts(ids, n) for n in range(1, len(own.levels) + 1)})
-                    rare = Counter(tokens[i] for i in np.flatnonzero(ids == 0).tolist())
-                    # No word holds a space, so this one matches nothing; it differs
-                    # by row, which spreads these rows over all join partitions.
-                    sums = len(ids), int(np.count_nonzero(ids)), float(logs[ids].sum()), float(np.log10(p).sum())
-                    out.append((row, b" %d" % row, None, *sums))
-                    out += [(row, w, n, None, None, None, None) for w, n in rare.items()]
-                    of += [k] * (1 + len(rare))
-                    row += 1
-                kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-                arrays = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-                ids = part.column("doc_id").take(pa.array(of, pa.int64()))
-                yield pa.RecordBatch.from_arrays([ids, *arrays], schema.names)
+                texts = [tokens_of(text.as_py()) for text in part.column("text")]
+                n_tokens = np.array([len(t) for t in texts])
+                codes, of = codes_of([w for t in texts for w in t]), np.repeat(np.arange(len(texts)), n_tokens)
+                sums = [np.zeros(len(texts)), np.zeros(len(texts)), n_tokens * unseen]
+                # Codes of runs are odd, so the even ones of these rows match none.
+                rows, keys = [np.arange(len(texts))], [2 * (row + np.arange(len(texts)))]
+                for length in range(1, DEPTH + 2):
+                    own, within = runs_of(codes, length)
+                    at = np.flatnonzero(within & _passes(cells, own) if length > 1 else within)
+                    own, text = own[at], of[at]
+                    place = np.minimum(np.searchsorted(runs, own), max(len(runs) - 1, 0))
+                    found = runs[place] == own if len(runs) else np.zeros(len(own), bool)
+                    for total, w in zip(sums, weights, strict=True):
+                        total += np.bincount(text[found], w[place[found]], len(texts))
+                    rows.append(text[~found])
+                    keys.append(own[~found])
+                rows, keys = np.concatenate(rows), np.concatenate(keys)
+                first = pa.array([*range(len(texts))], pa.int64())
+                ids = pa.concat_arrays([part.column("doc_id").take(first), pa.nulls(len(rows) - len(texts), part.column("doc_id").type)])
+                rest = np.arange(len(rows)) >= len(texts)
+                sums = [pa.array(np.resize(s, len(rows)), mask=rest) for s in (n_tokens, *sums)]
+                yield pa.RecordBatch.from_arrays([ids, pa.array(row + rows), pa.array(keys), *sums], schema.names)
+                row += len(texts)
 
     parts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
-    # What the count table knows of the rarer words is added to each document's sums.
-    rarer = words.where(F.col("n") < max(WORD_SHARE * total, 1)).withColumnRenamed("n", "count")
-    count = F.coalesce("count", F.lit(0))
-    root = F.log10(F.when(count > 0, count / tree.size).otherwise(tree.unseen))
+    rarer = tree.weights.where((F.col("n") < least) & ((F.col("known") == 1) | (F.col("score") != 0)))
+    rarer = rarer.groupBy("run").agg(*(F.sum(c).alias(f"{c}_more") for c in ("known", "base", "score")))
+
+    def both(name: str):
+        return F.sum(F.coalesce(name, f"{name}_more"))
+
     return (
-        parts.join(rarer, "word", "left")
+        parts.join(rarer, "run", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("n_known", F.when(count > 0, F.col("n")))).alias("n_known"),
-            F.sum(F.coalesce("base", F.col("n") * F.log10(count + 1))).alias("base"),
-            F.sum(F.coalesce("score", F.col("n") * root)).alias("score"),
+            both("known").cast("long").alias("n_known"),
+            both("base").alias("base"),
+            both("score").alias("score"),
         )
         .select(
             "doc_id",
             "n_tokens",
             "n_known",
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"),
+            F.lit(tree.total).cast("long").alias("train_tokens"),
+            (F.col("base") - F.col("n_tokens") * math.log10(tree.total + tree.distinct + 1)).alias("base_score"),
             "score",
         )
     )

@@ -17,6 +17,8 @@ TURNS = [
     (3, 0, "system", "alone"),
     (None, 5, "user", ""),
     *[(4, k, "user" if k % 2 else "assistant", f"turn {k}") for k in range(150)],
+    # Long ones with a participant who speaks once, and system turns early and late.
+    *[(c, k, {0: "system", 3: "cid", 70: "system"}.get(k, "ann" if k % 2 else "bob"), f"turn {k}") for c in (5, None) for k in range(200)],
 ]
 
 
@@ -26,8 +28,10 @@ def slow(turns) -> set:
         said = (turn is not None, turn or 0, role or "unknown", (text or "").replace("<|", "< |"))
         parts.setdefault((conv, (turn or 0) // 64), []).append(said)
     out = set()
-    for (conv, part), said in parts.items():
-        for speaker in {s[2] for s in said} - {"system"}:
+    for (conv, part), own in parts.items():
+        others = [(p, s) for (c, p), said in parts.items() if c == conv for s in said]
+        said = own + [s for p, s in others if p < part and s[2] == "system"]
+        for speaker in {s[2] for _, s in others} - {"system"}:
             text, mask = "", []
             for _, _, who, words in sorted(said):
                 name = "assistant" if who == speaker else who if who == "system" else f"user name={who}"
@@ -45,5 +49,13 @@ def test_every_participant_gets_a_rendering(spark):
     assert {(r.conv_id, r.part, r.speaker, r.text, tuple(map(tuple, r["mask"]))) for r in got} == slow(TURNS)
 
 
+def test_parts_together_hold_the_whole_dialogue_for_everyone(spark):
+    got = perspectives(spark.createDataFrame([(*t, "mine") for t in TURNS], SCHEMA)).where("conv_id = 5").collect()
+    for speaker in ("ann", "bob", "cid"):
+        parts = [r.text for r in sorted(got, key=lambda r: r.part) if r.speaker == speaker]
+        assert all(p.startswith("<|im_start|>system\nturn 0<|im_end|>") for p in parts)
+        assert all(f"\nturn {k}<|im_end|>" in parts[k // 64] for k in range(200))
+
+
 def test_empty_table(spark):
     assert perspectives(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -48,6 +48,7 @@ AROUND = {
     "footer": "footer site-footer copyright colophon legal".split(),
 }
 OUTSIDE = {name for names in AROUND.values() for name in names}
+COMMENTS = set(AROUND["comments"])
 
 PATH_SIZE, WORD_SIZE, HIDDEN_SIZE = 160, 32, 16
 # Hashed words kept by a process before it starts over.
@@ -57,21 +58,32 @@ INPUT_SIZE = PATH_SIZE + WORD_SIZE + 4
 Block = tuple[tuple[str, ...], str, float]
 
 
+class _Element:
+    """An open element with its tag, class and id names."""
+
+    __slots__ = ("tag", "names", "outside", "article")
+
+    def __init__(self, tag: str, names: list[str]):
+        self.tag, self.names = tag, names
+        self.outside = not OUTSIDE.isdisjoint(names)
+        self.article = not self.outside and any(name in ARTICLE for name in names)
+
+
 class _Blocks(HTMLParser):
     """Collects (tag path, text, share of linked characters) of a page's leaf blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []
+        self.open: list[_Element] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[Block] = []
+        self.found: list[tuple[list[_Element], str, float]] = []
+        self.wrapped = False  # whether an article lies in an element with another part's name
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
-        if text and not any(tag in HIDDEN or tag == "head" for tag, _ in self.open):
-            path = tuple(name for _, names in self.open for name in names.split())
-            self.blocks.append((path, text, min(1.0, self.linked / len(text))))
+        if text and not any(e.tag in HIDDEN or e.tag == "head" for e in self.open):
+            self.found.append((self.open[:], text, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -83,14 +95,16 @@ class _Blocks(HTMLParser):
             self._close(IMPLIED[tag], within=("ul", "ol", "dl", "table", "select", "div", "article", "section", "body"))
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role", "itemprop") and v)
-            self.open.append((tag, f"{tag} {named}".lower() if tag not in INLINE else ""))
+            element = _Element(tag, f"{tag} {named}".lower().split() if tag not in INLINE else [])
+            self.wrapped |= element.article and any(e.outside for e in self.open)
+            self.open.append(element)
 
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in tags:
+            if self.open[k].tag in tags:
                 del self.open[k:]
                 return
-            if self.open[k][0] in within:
+            if self.open[k].tag in within:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -100,17 +114,51 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.open[-3:]):
+        if any(e.tag == "a" for e in self.open[-3:]):
             self.linked += len(data)
 
 
+    def unname(self) -> None:
+        """Take names like form or sidebar from elements around the whole text or around the page's article.
+
+        The article is the innermost element of such a name with the most text;
+        one among reader comments is a comment.
+        """
+        if not self.found:
+            return
+        around = [e for e, last in zip(self.found[0][0], self.found[-1][0], strict=False) if e is last]
+        self._clear(around)
+        if not self.wrapped:
+            return
+        sizes: dict[_Element, int] = {}
+        above: dict[_Element, list[_Element]] = {}
+        for path, text, _ in self.found:
+            at = next((k for k in range(len(path) - 1, -1, -1) if path[k].article or path[k].outside), None)
+            if at is not None and path[at].article and not any(COMMENTS.intersection(e.names) for e in path[:at]):
+                sizes[path[at]] = sizes.get(path[at], 0) + len(text)
+                above[path[at]] = path[:at]
+        if sizes:
+            self._clear(above[max(sizes, key=sizes.get)])
+
+    @staticmethod
+    def _clear(elements: list[_Element]) -> None:
+        for e in elements:
+            if e.outside:
+                e.names, e.outside = [name for name in e.names if name not in OUTSIDE], False
+
+
 def blocks_of(html: str | None) -> list[Block]:
-    """Leaf blocks of a page in order, white space made single; hidden parts and the head are left out."""
+    """Leaf blocks of a page in order, white space made single; hidden parts and the head are left out.
+
+    A block's path has the names of the elements around it. Names of menus,
+    forms and the like do not count on an element that holds the page's article.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.blocks
+    parser.unname()
+    return [(tuple(name for e in path for name in e.names), text, linked) for path, text, linked in parser.found]
 
 
 def marked(path: tuple[str, ...]) -> bool | None:

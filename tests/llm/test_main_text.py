@@ -67,3 +67,18 @@ def test_other_layouts_and_odd_pages(spark, labeller):
     texts = {r.page_id: r.text for r in got}
     assert [texts[k] for k in range(3)] == ["\n".join(text)] * 3
     assert texts[7] == texts[8] == texts[None] == ""
+
+
+def test_names_around_the_whole_article_do_not_hide_it(spark, labeller):
+    text = [prose(k, 60) + "." for k in range(6)]
+    article = "".join(f"<p>{t}</p>" for t in text)
+    menu = "".join(f"<li><a href='/'>{w}</a></li>" for w in prose(9, 6).split())
+    parts = f"<nav><ul>{menu}</ul></nav><article>{article}</article><div class='comments'><article><p>{prose(6, 40)}</p></article></div>"
+    pages = [
+        f"<body><form id='page'>{parts}</form></body>",
+        f"<body class='search sidebar'>{parts}</body>",
+        f"<body><header><p>{prose(7, 4)}</p></header><div id='main'><form>{parts}</form></div><footer><p>{prose(8, 5)}</p></footer></body>",
+        f"<body>{parts}<aside><article><p>{prose(5, 20)}</p></article></aside></body>",
+    ]
+    got = main_text(spark.createDataFrame([(k, "u", p, "mine") for k, p in enumerate(pages)], SCHEMA), labeller).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "\n".join(text))

@@ -17,6 +17,7 @@ from ledgerlight.llm import (
     copies,
     language,
     main_text,
+    manifest,
     near_copies,
     packing,
     perspectives,
@@ -103,3 +104,9 @@ def document_ratings(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
     rated = docs.select("doc_id", "text").join(labels, "doc_id")
     return ratings.rate(docs, ratings.fit(rated), least_grade=1)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the table's Merkle root; one document in five is presented tampered with."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return manifest.manifest(table(spark, folder, "documents"), tampered)

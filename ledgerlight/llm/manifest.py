@@ -23,8 +23,8 @@ from ledgerlight.session import checkpoint_dir, work_dir
 # Nodes hashed together.
 RUN = 16
 
-# Hex digits of a hash.
-HASH = 64
+# Bytes of a hash. Stored hashes are binary; what is hashed is their hexadecimal text.
+HASH = 32
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -33,35 +33,47 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Bits of a row number from ``monotonically_increasing_id`` below the partition's.
 ROW_BITS = 33
 
+# A node's id is its place, counted on from its tree's first leaf, with the level above these bits.
+LEVEL_BITS = 58
+
+# Levels of the tree that joins the sources are counted from here.
+TOP = 16
+
+# Each step puts the hash so far in its place among the members of the run that it has reached.
 CLIMB = f"""
-WITH RECURSIVE climb (doc_id, leaf, own_tree, own_run, own_member, tree, level, run, member, folded, others) AS (
-    SELECT doc_id, leaf, own_tree, own_run, member, tree, level, run, member, presented,
-           CASE WHEN collects THEN '' END
-    FROM {{leaves}}
+WITH RECURSIVE climb (leaf, run, member, folded, others) AS (
+    SELECT leaf, run, member, presented, CASE WHEN collects THEN x'' END FROM {{leaves}}
     UNION ALL
-    SELECT c.doc_id, c.leaf, c.own_tree, c.own_run, c.own_member, r.up_tree, r.up_level, r.up_run, r.up_member,
-           sha2(concat(left(r.members, c.member * {HASH}), c.folded, substring(r.members, (c.member + 1) * {HASH} + 1)), 256),
+    SELECT c.leaf, r.up_run, r.up_member,
+           unhex(sha2(lower(hex(concat(
+               left(r.members, c.member * {HASH}), c.folded, substring(r.members, (c.member + 1) * {HASH} + 1)))), 256)),
            concat(c.others, CASE
-               WHEN c.others = '' THEN r.members
+               WHEN c.others = x'' THEN r.members
                ELSE concat(left(r.members, c.member * {HASH}), substring(r.members, (c.member + 1) * {HASH} + 1))
            END)
-    FROM climb c JOIN {{runs}} r ON c.tree = r.tree AND c.level = r.level AND c.run = r.run
+    FROM climb c JOIN {{runs}} r ON c.run = r.run
 )
-SELECT doc_id, leaf, own_tree, own_run, own_member, folded, others FROM climb WHERE tree IS NULL
+SELECT leaf, folded, others FROM climb WHERE run IS NULL
 """
 
 
+def as_text(hashes: Column) -> Column:
+    return F.lower(F.hex(hashes))
+
+
 def leaf_hash(*values: Column) -> Column:
     """SHA-256 over a row's values, each as its byte count, a colon and the value; ``-`` for null."""
     texts = [v.cast("string") for v in values]
-    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
+    fields = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
 
 
 def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """Adds ``place``, a row's place in its group from 0, and ``size``, the group's rows.
+    """Adds ``place``, a row's place in its group from 0, ``size``, the group's rows, and ``start``.
 
     Rows are sorted over all tasks by ranges, so a group of any size is spread
-    out; only one count for each task and group is added up.
+    out; only one count for each task and group is added up. ``start`` leaves
+    room for all places of a group before the next one's start.
     """
     by = [group, *order]
     rows = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
@@ -69,41 +81,57 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     counts = rows.groupBy(group, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
     counts = counts.selectExpr(
         f"{group} AS _group", "_task", "_first", f"sum(_rows) OVER (PARTITION BY {group}) AS size",
+        f"min(_first) OVER (PARTITION BY {group}) AS start",
         f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _task) - _rows AS _before",
     )
     same = rows[group].eqNullSafe(counts["_group"]) & (rows["_task"] == counts["_task"])
-    place = F.col("_at") - F.col("_first") + F.col("_before")
-    return rows.join(counts, same).select(*[rows[c] for c in rows.columns if c[0] != "_"], place.alias("place"), "size")
+    place = (F.col("_at") - F.col("_first") + F.col("_before")).alias("place")
+    return rows.join(counts, same).select(*[rows[c] for c in rows.columns if c[0] != "_"], place, "size", "start")
 
 
 def runs_of(nodes: DataFrame) -> DataFrame:
-    """The runs over one level's nodes (``tree``, ``place``, ``size``, ``hash``), as nodes of the next."""
-    members = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda m: m["hash"])
-    runs = nodes.where("size > 1").groupBy("tree", F.expr(f"place div {RUN}").alias("run"), F.ceil(F.col("size") / RUN).alias("size"))
-    return runs.agg(F.array_join(members, "").alias("members")).select(
-        "tree", F.col("run").alias("place"), "size", F.sha2("members", 256).alias("hash"), "members"
-    )
+    """The runs over one level's nodes (``start``, ``place``, ``size``, ``hash``), as nodes of the next."""
+    members = F.transform(F.array_sort(F.collect_list(F.struct("place", "hash"))), lambda m: F.hex(m["hash"]))
+    run, size = F.floor(F.col("place") / RUN).alias("run"), F.ceil(F.col("size") / RUN).alias("size")
+    runs = nodes.where("size > 1").groupBy("start", run, size).agg(F.unhex(F.array_join(members, "")).alias("members"))
+    own = F.unhex(F.sha2(as_text(F.col("members")), 256)).alias("hash")
+    return runs.select("start", F.col("run").alias("place"), "size", own, "members")
 
 
-def store_levels(nodes: DataFrame, folder: str) -> DataFrame:
+def store_levels(nodes: DataFrame, folder: str, level: int = 0) -> DataFrame:
     """Write the runs over ``nodes``, level by level, until each tree has one hash; returns all."""
     spark = nodes.sparkSession
+    nodes = nodes.select("start", "place", "size", "hash")
+    stored = nodes.where("false").select("*", F.lit(b"").alias("members"), F.lit(level).alias("level"))
     largest = nodes.agg(F.max("size")).first()[0] or 0
-    level = 0
-    none = nodes.where("false").select("tree", "place", "size", "hash", F.lit("").alias("members"), F.lit(0).alias("level"))
-    levels = [none]
     while largest > 1:
         level += 1
         runs_of(nodes).write.parquet(f"{folder}/{level}")
         nodes = spark.read.parquet(f"{folder}/{level}")
-        levels.append(nodes.withColumn("level", F.lit(level)))
+        stored = stored.unionByName(nodes.withColumn("level", F.lit(level)))
         largest = -(-largest // RUN)
-    stored = levels[0]
-    for rows in levels[1:]:
-        stored = stored.unionByName(rows)
     return stored
 
 
+def node_id(level: Column, start: Column, place: Column) -> Column:
+    return F.shiftleft(level.cast("long"), LEVEL_BITS) + start + place
+
+
+def link(prefix: str = "") -> list[Column]:
+    """The run that a node is a member of, and its place there; null above the root.
+
+    A node that is alone on its level is a member of the tree that joins the sources.
+    """
+    inside = F.col("size") > 1
+    joined = (F.col("level") < TOP) & (F.col("sources") > 1)
+    run = F.when(inside, node_id(F.col("level") + 1, F.col("start"), F.floor(F.col("place") / RUN)))
+    member = F.when(inside, F.col("place")).when(joined, F.col("source_place")) % RUN
+    return [
+        run.when(joined, node_id(F.lit(TOP + 1), F.lit(0), F.floor(F.col("source_place") / RUN))).alias(f"{prefix}run"),
+        member.cast("int").alias(f"{prefix}member"),
+    ]
+
+
 def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     """Every document's leaf, its proof and the root that the proof leads to.
 
@@ -127,62 +155,45 @@ def manifest(docs: DataFrame, tampered: Column) -> DataFrame:
     leaves = docs.select("doc_id", "source", leaf_hash(*map(F.col, FIELDS)).alias("hash"), other.alias("presented"))
     leaves = numbered(leaves.checkpoint(), "source", "doc_id", "hash")
 
-    # Sources are numbered from 1 in their own order; tree 0 joins them.
-    sources = numbered(leaves.where("place = 0").select(F.lit(0).alias("top"), "source"), "top", "source")
-    trees = sources.select(F.col("source").alias("_source"), (F.col("place") + 1).alias("tree"), F.col("size").alias("sources"))
-    leaves = leaves.join(trees, F.col("source").eqNullSafe(F.col("_source"))).drop("source", "_source")
-    leaves.write.parquet(f"{folder}/leaves")
-    leaves = spark.read.parquet(f"{folder}/leaves")
-
-    runs = store_levels(leaves.select("tree", "place", "size", "hash"), f"{folder}/sources")
-    lone = leaves.where("size = 1").select("tree", "hash")
-    subroots = lone.unionByName(runs.where("size = 1").select("tree", "hash"))
-    subroots = subroots.join(trees, "tree").select("tree", "hash", "sources").checkpoint()
-    top = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("place"), F.col("sources").alias("size"), "hash")
-    above = store_levels(top, f"{folder}/root")
-    root = above.where("size = 1").unionByName(top.where("size = 1"), allowMissingColumns=True).select("hash").first()
-
-    links = runs.join(trees.select("tree", "sources"), "tree").unionByName(above.withColumn("sources", F.lit(1).cast("long")))
-    links = links.select("tree", "level", F.col("place").alias("run"), "members", *link("up_", F.col("level") + 1))
-    links.write.parquet(f"{folder}/runs")
-    starts = leaves.select(
-        "doc_id", F.col("hash").alias("leaf"), F.coalesce("presented", "hash").alias("presented"),
-        F.col("tree").alias("own_tree"), F.expr(f"place div {RUN}").alias("own_run"),
-        (F.col("place") % RUN == 0).alias("collects"), *link("", F.lit(1)),
+    firsts = leaves.where("place = 0").select(F.lit(0).alias("top"), "source", F.col("start").alias("tree"))
+    sources = numbered(firsts, "top", "source").select(
+        F.col("tree").alias("start"), F.col("place").alias("source_place"), F.col("size").alias("sources")
+    )
+    runs = store_levels(leaves, f"{folder}/sources")
+    subroots = leaves.where("size = 1").select("start", "hash").unionByName(runs.where("size = 1").select("start", "hash"))
+    subroots = subroots.join(sources, "start").checkpoint()
+    top = subroots.select(
+        F.lit(0).cast("long").alias("start"), F.col("source_place").alias("place"), F.col("sources").alias("size"), "hash"
+    )
+    joining = store_levels(top, f"{folder}/root", TOP)
+    root = top.where("size = 1").select("hash").unionByName(joining.where("size = 1").select("hash")).first()
+
+    linked = runs.join(sources, "start").unionByName(joining, allowMissingColumns=True)
+    linked.select(node_id(F.col("level"), F.col("start"), F.col("place")).alias("run"), "members", *link("up_")).write.parquet(
+        f"{folder}/runs"
     )
+    leaves = leaves.withColumn("level", F.lit(0)).join(sources, "start").withColumn("leaf", F.col("start") + F.col("place"))
+    starts = leaves.select("leaf", F.coalesce("presented", "hash").alias("presented"), (F.col("place") % RUN == 0).alias("collects"), *link())
     starts.write.parquet(f"{folder}/starts")
     with unlimited_recursion(spark):
         spark.sql(CLIMB.format(leaves=f"parquet.`{folder}/starts`", runs=f"parquet.`{folder}/runs`")).write.parquet(f"{folder}/climbed")
 
     climbed = spark.read.parquet(f"{folder}/climbed")
-    shared = climbed.where("others IS NOT NULL").select("own_tree", "own_run", "others")
-    of_source = subroots.select(F.col("tree").alias("own_tree"), F.col("hash").alias("subroot"))
-    member = F.col("own_member") * HASH
-    siblings = F.when(F.col("others") == "", "").otherwise(
-        F.concat(F.expr(f"left(others, own_member * {HASH})"), F.col("others").substr(member + HASH + 1, F.length("others")))
+    shared = climbed.where("others IS NOT NULL").select(F.col("leaf").alias("collector"), "others")
+    leaves = leaves.select(
+        "leaf", "doc_id", "hash", "start", (F.col("leaf") - F.col("place") % RUN).alias("collector"), *link()
     )
-    known_root = F.lit(root[0] if root else None)
-    return climbed.drop("others").join(shared, ["own_tree", "own_run"]).join(of_source, "own_tree").select(
-        "doc_id", "leaf", "subroot", known_root.alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
-        F.col("folded").alias("folded_root"), (F.col("folded") == known_root).alias("verified"),
+    # All hashes of the leaf's own run come first; its own is left out.
+    siblings = F.expr(f"concat(left(others, member * {HASH}), substring(others, (member + 1) * {HASH} + 1))")
+    known = F.lit(bytes(root[0]) if root else None)
+    found = leaves.join(climbed.select("leaf", "folded"), "leaf").join(shared, "collector")
+    return found.join(subroots.select("start", F.col("hash").alias("subroot")), "start").select(
+        "doc_id", as_text(F.col("hash")).alias("leaf"), as_text(F.col("subroot")).alias("subroot"), as_text(known).alias("root"),
+        F.sha2(as_text(F.coalesce(siblings, F.lit(b""))), 256).alias("proof_sha256"), as_text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == known).alias("verified"),
     )
 
 
-def link(prefix: str, level: Column) -> list[Column]:
-    """The run that a node is a member of, and its place there; null above the root.
-
-    A node that is alone in its tree is a member of the tree that joins the sources.
-    """
-    inside, joined = F.col("size") > 1, (F.col("tree") > 0) & (F.col("sources") > 1)
-    at = F.when(inside, F.col("place")).when(joined, F.col("tree") - 1)
-    return [
-        F.when(inside, F.col("tree")).when(joined, F.lit(0)).cast("long").alias(f"{prefix}tree"),
-        F.when(inside, level).otherwise(1).cast("int").alias(f"{prefix}level"),
-        F.floor(at / RUN).cast("long").alias(f"{prefix}run"),
-        (at % RUN).cast("int").alias(f"{prefix}member"),
-    ]
-
-
 @contextmanager
 def unlimited_recursion(spark: SparkSession):
     """Let recursive queries return any number of rows inside the block."""

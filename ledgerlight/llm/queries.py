@@ -22,9 +22,11 @@ from ledgerlight.llm import (
     packing,
     perspectives,
     ratings,
+    secrets,
     suffix_tree,
 )
 from ledgerlight.llm.language import held_out
+from ledgerlight.session import work_dir
 
 
 def vocabulary(name: str) -> str:
@@ -110,3 +112,16 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's proof against the table's Merkle root; one document in five is presented tampered with."""
     tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     return manifest.manifest(table(spark, folder, "documents"), tampered)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets in its text, as ``kind:start:end``, and a digest of the basic ones."""
+    found = secrets.secrets(table(spark, folder, "documents"), work_dir(spark, "secrets"))
+    basic = [r.kind for r in secrets.BASE_RULES]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -24,6 +24,7 @@ from ledgerlight.llm import (
     ratings,
     secrets,
     suffix_tree,
+    whitening,
 )
 from ledgerlight.llm.language import held_out
 from ledgerlight.session import work_dir
@@ -125,3 +126,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's 16 whitened components."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))

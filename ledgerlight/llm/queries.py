@@ -119,10 +119,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the secrets in its text, as ``kind:start:end``, and a digest of the basic ones."""
     found = secrets.secrets(table(spark, folder, "documents"), work_dir(spark, "secrets"))
     basic = [r.kind for r in secrets.BASE_RULES]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic],
+        *[count(k).alias(f"n_{k}") for k in basic],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -42,12 +42,14 @@ def account_entry() -> Column:
     )
 
 
+def has_content() -> Column:
+    """Whether an account record carries anything."""
+    return F.coalesce("type", "account_id", "status").isNotNull() | F.col("balance").isNotNull()
+
+
 def _with_content(accounts: DataFrame) -> DataFrame:
     """Keyed account records that carry anything (copies not removed)."""
-    all_null = (
-        F.col("type").isNull() & F.col("account_id").isNull() & F.col("balance").isNull() & F.col("status").isNull()
-    )
-    return accounts.where(F.col("rec_key").isNotNull() & ~all_null)
+    return accounts.where(F.col("rec_key").isNotNull() & has_content())
 
 
 def account_events(accounts: DataFrame) -> DataFrame:

@@ -14,14 +14,17 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the table at ``path`` with ``df``.
+    """Replace the table at ``path`` with ``df``; returns the new version's folder.
 
-    Spark's file commit protocol writes to a staging folder and moves the
-    files into place when the job commits, so a lost executor or a retried
-    task never leaves a half-written table behind.
+    Each version has a folder of its own and counts once it is complete. A job
+    that fails, or is broken off while its files are moved into place, leaves
+    the earlier version readable. The table's owner removes versions that
+    nobody reads any more.
     """
-    df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(path)
-    return path
+    version = 1 + max(_numbers(df.sparkSession, f"{path}/run=*"), default=-1)
+    target = f"{path}/run={version}"
+    df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(target)
+    return target
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -31,19 +34,26 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+    """The last complete version of a table, or the rows of a plain folder."""
+    versions = committed_runs(spark, path)
+    return spark.read.format(fmt).load(f"{path}/run={versions[-1]}" if versions else path)
+
+
+def _numbers(spark: SparkSession, pattern: str, depth: int = 0) -> list[int]:
+    """The numbers in folder names like ``run=3``, which stand ``depth`` above what ``pattern`` finds."""
+    glob = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = [f.getPath() for f in glob.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(glob) or []]
+    return sorted(int((p.getParent() if depth else p).getName().split("=")[1]) for p in found)
 
 
-def committed_runs(spark: SparkSession, path: str) -> list[int]:
+def committed_runs(spark: SparkSession, path: str, name: str = "run") -> list[int]:
     """Numbers of the runs whose rows are complete under ``path``, in order."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/run=*/_SUCCESS")
-    store = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in store.globStatus(pattern) or [])
+    return _numbers(spark, f"{path}/{name}=*/_SUCCESS", 1)
 
 
 def write_run(df: DataFrame, path: str, run: int) -> None:
     """Write one run's rows to their own folder; repeating the run replaces them."""
-    write_table(df, f"{path}/run={run}")
+    df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{path}/run={run}")
 
 
 def read_runs(spark: SparkSession, path: str, *runs: int) -> DataFrame:
@@ -53,15 +63,12 @@ def read_runs(spark: SparkSession, path: str, *runs: int) -> DataFrame:
 def update_table(spark: SparkSession, path: str, make: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """Replace the table at ``path`` by ``make(current table)`` and return it.
 
-    ``make`` gets None when there is no table yet. Each update is a new version
-    in a folder of its own, so a job that is broken off leaves the last version
-    as it was. The table's owner removes versions that nobody reads any more.
+    ``make`` gets None when there is no table yet. A job that is broken off
+    leaves the last version as it was.
     """
     versions = committed_runs(spark, path)
     current = read_runs(spark, path, versions[-1]) if versions else None
-    version = versions[-1] + 1 if versions else 0
-    write_run(make(current), path, version)
-    return read_runs(spark, path, version)
+    return spark.read.parquet(write_table(make(current), path))
 
 
 def table_path(out_dir: str, name: str) -> str:

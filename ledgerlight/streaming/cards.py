@@ -33,15 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlight import schemas
-from ledgerlight.schemas import (
-    NEW_CARD_IS_VIRTUAL,
-    NEW_CARD_STATUS,
-    NEW_CARD_TYPE,
-    ORDER_STATUSES,
-    ORDER_STATUS_DEFAULT,
-    TECHNICAL_ERROR,
-)
-from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS
+from ledgerlight.schemas import ORDER_STATUSES, ORDER_STATUS_DEFAULT, TECHNICAL_ERROR
+from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, CardDefaults
 from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
@@ -147,6 +140,10 @@ class CardLifecycleProcessor(StatefulProcessor):
     are applied in ``seq`` order, and only changed entries are written back.
     """
 
+    def __init__(self, defaults: CardDefaults = CardDefaults()) -> None:
+        self.new_card = {"card_type": defaults.card_type, "is_virtual": defaults.is_virtual}
+        self.new_status = defaults.order_status
+
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", PROFILE_STATE)
         self.pending = handle.getMapState("pending", ACCOUNT_KEY, PENDING_STATE)
@@ -154,11 +151,10 @@ class CardLifecycleProcessor(StatefulProcessor):
 
     def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
         cid = _card_id(key, account_id)
-        cards[account_id] = (seq, cid, NEW_CARD_STATUS, first, last, seq)
+        cards[account_id] = (seq, cid, self.new_status, first, last, seq)
         card = dict(
             seq=seq, rec_key=key, rec_ts=rec_ts, id=cid, holder_id=key, attached_account_id=account_id,
-            card_type=NEW_CARD_TYPE, is_virtual=NEW_CARD_IS_VIRTUAL,
-            order_status=NEW_CARD_STATUS, holder_first_name=first, holder_last_name=last,
+            order_status=self.new_status, holder_first_name=first, holder_last_name=last, **self.new_card,
         )
         yield _row("card", **card)
         yield _row("order", **{**card, "request_id": f"{key}@{account_id}@{cid}"})
@@ -181,8 +177,8 @@ class CardLifecycleProcessor(StatefulProcessor):
         seq, cid, status, first, last, _ = card
         yield _row("audit", **audit, outcome="ok" if parts[2] == cid else "card_id_mismatch")
         fields = dict(
-            id=cid, holder_id=key, attached_account_id=account, card_type=NEW_CARD_TYPE,
-            is_virtual=NEW_CARD_IS_VIRTUAL, holder_first_name=first, holder_last_name=last,
+            id=cid, holder_id=key, attached_account_id=account, holder_first_name=first, holder_last_name=last,
+            **self.new_card,
         )
         if r.order_status == TECHNICAL_ERROR:
             yield _row("retry", seq=r.seq, rec_key=key, rec_ts=r.rec_ts, request_id=r.request_id, **fields)
@@ -237,16 +233,99 @@ class CardLifecycleProcessor(StatefulProcessor):
         pass
 
 
+class StoredCards(dict):
+    """The cards of one customer, each read from state when it is first asked for."""
+
+    def __init__(self, state) -> None:
+        self.state, self.changed = state, set()
+
+    def get(self, account_id):
+        if account_id not in self:
+            found = self.state.getValue((account_id,)) if self.state.containsKey((account_id,)) else None
+            super().__setitem__(account_id, found and tuple(found))
+        return self[account_id]
+
+    def __setitem__(self, account_id, card) -> None:
+        super().__setitem__(account_id, card)
+        self.changed.add(account_id)
+
+    def save(self) -> None:
+        for account_id in self.changed:
+            self.state.updateValue((account_id,), self[account_id])
+
+
+class CardsFromViewLogProcessor(CardLifecycleProcessor):
+    """Issues cards for the accounts that a view log shows, and applies the replies it carries.
+
+    The log's rows arrive in ``seq`` order from batch to batch, so a row at or
+    below the last ``seq`` applied is a copy. Only the cards that a batch names
+    are read from state.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last_seq = handle.getValueState("last_seq", "seq long")
+        self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        last_seq = self.last_seq.get()[0] if self.last_seq.exists() else -1
+        cards = StoredCards(self.cards)
+        for r in sorted(rows, key=lambda r: r.seq):
+            if r.seq <= last_seq:
+                continue
+            last_seq = r.seq
+            if r.is_reply:
+                yield from self._reply(cards, key[0], r)
+                continue
+            for entry in r.accounts:
+                account_id = entry["account_id"]
+                if entry["type"] == schemas.CURRENT_ACCOUNT and account_id is not None and cards.get(account_id) is None:
+                    yield from self._issue(cards, key[0], account_id, r.seq, r.rec_ts, r.first_name, r.last_name)
+        self.last_seq.update((last_seq,))
+        cards.save()
+
+
+def keyed_groups(rows: DataFrame):
+    """Rows by customer; those without a key need no common state and are dealt out over many groups."""
+    part = F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS)))
+    return rows.withColumn("part", part).groupBy("rec_key", "part")
+
+
+def start_cards_from_view_log(
+    spark: SparkSession,
+    view_log: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    trigger_seconds: int | None = None,
+    state_partitions: int | None = None,
+    defaults: CardDefaults = CardDefaults(),
+) -> StreamingQuery:
+    """Run the card flow on a stream of view changes and replies (``streaming.view_log``).
+
+    Without a trigger it stops when the log is consumed.
+    """
+    use_rocksdb_state(spark)
+    ship_package(spark)
+    pickle_by_value(sys.modules[__name__])
+    trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+    with shuffle_partitions(spark, state_partitions):
+        return (
+            keyed_groups(view_log)
+            .transformWithState(CardsFromViewLogProcessor(defaults), OUTPUT, "Append", "None")
+            .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
+
+
 def card_lifecycle(
-    customers: DataFrame, accounts: DataFrame, replies: DataFrame
+    customers: DataFrame, accounts: DataFrame, replies: DataFrame, defaults: CardDefaults = CardDefaults()
 ) -> DataFrame:
     ship_package(customers.sparkSession)
     pickle_by_value(sys.modules[__name__])
     return (
-        tag_card_inputs(customers, accounts, replies)
-        .withColumn("part", F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS))))
-        .groupBy("rec_key", "part")
-        .transformWithState(CardLifecycleProcessor(), OUTPUT, "Append", "None")
+        keyed_groups(tag_card_inputs(customers, accounts, replies))
+        .transformWithState(CardLifecycleProcessor(defaults), OUTPUT, "Append", "None")
     )
 
 
@@ -270,6 +349,7 @@ def start_card_stream(
     out_dir: str,
     checkpoint: str,
     state_partitions: int | None = None,
+    defaults: CardDefaults = CardDefaults(),
 ) -> StreamingQuery:
     """Run the card flow over landed folders until the inputs are consumed."""
     use_rocksdb_state(spark)
@@ -278,7 +358,7 @@ def start_card_stream(
     r = stream_log(spark, replies_dir, "card_replies")
     with shuffle_partitions(spark, state_partitions):
         return (
-            card_lifecycle(c, a, r)
+            card_lifecycle(c, a, r, defaults)
             .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)

@@ -48,6 +48,7 @@ def start_metrics_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     state_partitions: int | None = None,
+    trigger_seconds: int = 10,
 ) -> StreamingQuery:
     """Start the metrics job over a folder of landed transaction files.
 
@@ -61,7 +62,7 @@ def start_metrics_stream(
         .foreachBatch(upsert_writer(table_dir))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     with shuffle_partitions(spark, state_partitions):
         return writer.start()
 

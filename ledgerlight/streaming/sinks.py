@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlight.plans.tables import committed_runs, write_table
+
 BATCH = "batch_id"
 
 
@@ -76,7 +78,7 @@ def latest_rows(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(last.alias("_r")).select("_r.*")
 
 
-
+# Names the last batch that a snapshot covers, in each of its rows.
 SNAPSHOT = "through_batch"
 
 
@@ -84,49 +86,49 @@ def _snapshot_root(table_dir: str) -> str:
     return table_dir.rstrip("/") + "_snapshots"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _newest_snapshot(spark: SparkSession, table_dir: str, schema: T.StructType) -> tuple[DataFrame | None, int]:
+    """The last complete snapshot and the batch it goes up to; None and -1 without one."""
+    root = _snapshot_root(table_dir)
+    snapshots = committed_runs(spark, root)
+    if not snapshots:
+        return None, -1
+    with_mark = T.StructType([*schema.fields, T.StructField(SNAPSHOT, T.LongType())])
+    rows = spark.read.schema(with_mark).parquet(f"{root}/run={snapshots[-1]}")
+    return rows.drop(SNAPSHOT), rows.agg(F.coalesce(F.max(SNAPSHOT), F.lit(-1))).first()[0]
 
 
 def read_upserts(spark: SparkSession, table_dir: str, keys: list[str], order: list[str], schema) -> DataFrame:
     """The upsert table: latest row per key from the newest snapshot and later batches.
 
     ``schema`` is the schema of the rows the writer appends (without the
-    batch id). Batches are folders ``batch_id=<n>``; a snapshot written by
-    ``compact_upserts`` covers every batch up to its ``through_batch``.
+    batch id). Batches are folders ``batch_id=<n>``. Batches and snapshots that
+    are not complete do not count.
     """
-    with_batch = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    batches = read_batches(spark, table_dir, with_batch) if _exists(spark, table_dir) else None
-    root = _snapshot_root(table_dir)
-    if _exists(spark, root):
-        snapshots = spark.read.schema(
-            T.StructType(list(with_batch.fields) + [T.StructField(SNAPSHOT, T.LongType())])
-        ).parquet(root)
-        through = snapshots.agg(F.max(SNAPSHOT)).scalar()
-        base = snapshots.where(F.col(SNAPSHOT) == through).drop(SNAPSHOT)
-        rows = base if batches is None else base.unionByName(batches.where(F.col(BATCH) > through))
-    else:
-        rows = batches
-    return latest_rows(rows, keys, [BATCH, *order])
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    rows, through = _newest_snapshot(spark, table_dir, with_batch)
+    later = [batch_folder(table_dir, b) for b in committed_runs(spark, table_dir, BATCH) if b > through]
+    batches = (
+        spark.read.schema(with_batch).option("basePath", table_dir).parquet(*later)
+        if later
+        else spark.createDataFrame([], with_batch)
+    )
+    return latest_rows(batches if rows is None else rows.unionByName(batches), keys, [BATCH, *order])
 
 
 def compact_upserts(spark: SparkSession, table_dir: str, keys: list[str], order: list[str], schema) -> str | None:
-    """Fold every batch so far into a new snapshot; returns its folder.
+    """Fold every complete batch so far into a new snapshot; returns the folder of snapshots.
 
-    The snapshot goes to a new folder named after the last batch it covers,
-    so readers of the previous snapshot are never disturbed, and running it
-    again without new batches writes nothing. Old batch and snapshot folders
-    can be removed by the table's owner once no reader uses them.
+    A snapshot is a new version of a table of its own, so readers of the
+    previous one are never disturbed, one that is broken off does not count, and
+    running it again without new batches writes nothing. Old batch and snapshot
+    folders can be removed by the table's owner once no reader uses them.
     """
-    if not _exists(spark, table_dir):
+    batches = committed_runs(spark, table_dir, BATCH)
+    if not batches:
         return None
-    last = read_batches(spark, table_dir).agg(F.max(BATCH)).first()[0]
-    target = f"{_snapshot_root(table_dir)}/{SNAPSHOT}={last}"
-    if _exists(spark, target):
-        return target
-    current = read_upserts(spark, table_dir, keys, order, schema)
-    current.write.mode("overwrite").parquet(target)
-    return target
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    _, through = _newest_snapshot(spark, table_dir, with_batch)
+    if batches[-1] > through:
+        current = read_upserts(spark, table_dir, keys, order, schema)
+        write_table(current.where(F.col(BATCH) <= batches[-1]).withColumn(SNAPSHOT, F.lit(batches[-1]).cast("long")), _snapshot_root(table_dir))
+    return _snapshot_root(table_dir)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.payments import payments_with_holder
 from ledgerlight.operators.quality import QUALITY_LOGS, log_quality_report
 from ledgerlight.plans import cards, payments
-from ledgerlight.plans.tables import read_runs, update_table
+from ledgerlight.plans.tables import read_runs, read_table, update_table, write_table
 from ledgerlight.session import work_dir
 from ledgerlight.sources import publish
 from ledgerlight.sources.logs import read_log
+from ledgerlight.streaming import sinks
 from tests.helpers import spark_rows
 
 
@@ -55,6 +58,45 @@ def test_broken_off_update_leaves_the_last_version(spark):
     assert [r.id for r in update_table(spark, path, lambda t: t.selectExpr("id + 1 AS id")).orderBy("id").collect()] == [1, 2, 3]
 
 
+def test_failed_rerun_leaves_the_earlier_table(spark):
+    path = work_dir(spark, "table")
+    write_table(spark.range(5), path)
+    with pytest.raises(Exception, match="stopped"):
+        write_table(spark.range(9).select(F.raise_error(F.lit("stopped")).alias("id")), path)
+    assert read_table(spark, path).count() == 5
+    write_table(spark.range(7), path)
+    assert read_table(spark, path).count() == 7
+
+
+def break_off(spark, table, schema):
+    """What a writing job leaves that ends while it moves its files: some files, and no sign of success."""
+    rows = spark.createDataFrame([("A", 99, 0)], schema)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(table)
+    os.mkdir(f"{table}/_temporary")
+
+
+def test_compaction_broken_off_changes_nothing(spark):
+    path = work_dir(spark, "upserts")
+    schema = spark.range(0).selectExpr("'' AS account", "id AS n").schema
+    with_batch = "account string, n long, batch_id long"
+    read = lambda: sorted((r.account, r.n) for r in sinks.read_upserts(spark, path, ["account"], ["n"], schema).collect())
+    compact = lambda: sinks.compact_upserts(spark, path, ["account"], ["n"], schema)
+    sinks.write_batch(spark.createDataFrame([("A", 1), ("B", 1)], schema), path, 0)
+    break_off(spark, f"{path}_snapshots/run=0", with_batch)
+    assert read() == [("A", 1), ("B", 1)]
+    compact()
+    assert read() == [("A", 1), ("B", 1)]
+    sinks.write_batch(spark.createDataFrame([("A", 2)], schema), path, 1)
+    break_off(spark, f"{path}_snapshots/run=2", with_batch)
+    assert read() == [("A", 2), ("B", 1)]
+    # A batch that is still being written is neither read nor taken for compacted.
+    break_off(spark, f"{path}/batch_id=2", "account string, n long, other long")
+    compact()
+    assert read() == [("A", 2), ("B", 1)]
+    sinks.write_batch(spark.createDataFrame([("B", 3)], schema), path, 2)
+    assert read() == [("A", 2), ("B", 3)]
+
+
 def test_empty_logs_report_zeros(spark, odd):
     logs = {name: read_log(spark, odd, name) for name in QUALITY_LOGS}
     full = log_quality_report(logs).collect()

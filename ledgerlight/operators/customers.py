@@ -9,18 +9,15 @@ both sides: a live profile and at least one account event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlight import schemas
 from ledgerlight.functions.decimals import AMOUNT_TYPE, amount_decimal, is_plain_decimal
 from ledgerlight.functions.enums import conform
-from ledgerlight.operators.ordered import BUCKET, DEFAULT_BUCKET_SECONDS, running_count, with_bucket
+from ledgerlight.operators.ordered import DEFAULT_BUCKET_SECONDS, Fill, fill, running_count
 from ledgerlight.sources.logs import distinct_records
 
-ENTRY_LIST = T.ArrayType(schemas.ACCOUNT_ENTRY)
-
 VIEW_COLUMNS = ["customer_key", "id", "first_name", "last_name", "accounts"]
 
 
@@ -146,77 +143,61 @@ def customer_view_as_of(customers: DataFrame, accounts: DataFrame, as_of) -> Dat
     return customer_view(customers.where(F.col("rec_ts") <= cutoff), accounts.where(F.col("rec_ts") <= cutoff))
 
 
+def account_lists(accounts: DataFrame) -> DataFrame:
+    """Per customer key, every account event with its ``seq``, in arrival order."""
+    events = account_events(accounts).select("rec_key", F.struct("seq", account_entry().alias("entry")).alias("event"))
+    return events.groupBy("rec_key").agg(F.array_sort(F.collect_list("event")).alias("events"))
+
+
 def customer_view_changelog(
     customers: DataFrame, accounts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
-    """The view's change log: the joined row after each record that changes it.
+    """The view's change log: the joined row after each record that changes it."""
+    return view_changes(customers, accounts, account_lists(accounts), bucket_seconds=bucket_seconds)
+
+
+def view_changes(
+    customers: DataFrame,
+    accounts: DataFrame,
+    lists: DataFrame,
+    earlier: DataFrame | None = None,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """The view's changes through the given records.
 
     Customers and accounts are merged in ``seq`` order per key. After each
     record the key is live when its latest profile is not a tombstone and it
     has an account event. A live key gives a row with the profile and the
     account list so far; a key that was live just before gives a tombstone.
 
-    The running profile and list are computed per (key, arrival bucket) with
-    a carry from earlier buckets, so a busy customer is spread over many
-    tasks (see ``ordered``). Copies of a record are recognised inside the
-    same window pass (equal ``seq`` next to each other) and skipped, so the
-    logs need no separate de-duplication shuffle. Each row carries its whole
-    list, which the log's format requires: a key with n events emits O(n^2)
-    list entries.
+    ``lists`` holds each key's account events up to the last record
+    (``account_lists``), each list built once; a change takes its part of it.
+    ``earlier`` holds the last profile record that a key had before these
+    records. Profiles are looked up per arrival bucket, so the records of a busy
+    customer are spread over many tasks. Each row carries its whole list, as the
+    log's format requires: a key with n events emits O(n^2) list entries.
     """
-    profile = F.struct("is_tombstone", "id", "first_name", "last_name")
-    cust = customers.where(F.col("rec_key").isNotNull()).select(
-        "seq", "rec_key", "rec_ts", profile.alias("profile"), F.lit(None).cast(schemas.ACCOUNT_ENTRY).alias("entry")
-    )
-    acc = _with_content(accounts).select(
-        "seq", "rec_key", "rec_ts", F.lit(None).cast(cust.schema["profile"].dataType).alias("profile"),
-        account_entry().alias("entry"),
-    )
-    events = with_bucket(cust.unionByName(acc), bucket_seconds=bucket_seconds)
-
-    base = Window.partitionBy("rec_key", BUCKET).orderBy("seq")
-    upto = base.rowsBetween(Window.unboundedPreceding, 0)
-    before = base.rowsBetween(Window.unboundedPreceding, -1)
-    marked = events.withColumn("_copy", F.coalesce(F.lag("seq").over(base) == F.col("seq"), F.lit(False)))
-    windowed = marked.select(
-        "*",
-        F.last("profile", ignorenulls=True).over(upto).alias("_p_in"),
-        F.last("profile", ignorenulls=True).over(before).alias("_pp_in"),
-        F.collect_list(F.when(~F.col("_copy"), F.col("entry"))).over(upto).alias("_l_in"),
-    )
-    with_order = F.when(F.col("entry").isNotNull(), F.struct("seq", "entry"))
-    per_bucket = events.groupBy("rec_key", BUCKET).agg(
-        F.max_by("profile", F.when(F.col("profile").isNotNull(), F.col("seq"))).alias("_bp"),
-        F.transform(F.array_distinct(F.array_sort(F.collect_list(with_order))), lambda e: e["entry"]).alias("_bl"),
-    )
-    earlier = Window.partitionBy("rec_key").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select(
-        "rec_key",
-        BUCKET,
-        F.last("_bp", ignorenulls=True).over(earlier).alias("_cp"),
-        F.flatten(F.collect_list("_bl").over(earlier)).alias("_cl"),
-    )
-    j = windowed.where(~F.col("_copy")).join(carry, ["rec_key", BUCKET])
-    accounts_now = F.concat(F.coalesce(F.col("_cl"), F.array().cast(ENTRY_LIST)), F.col("_l_in"))
-    j = (
-        j.withColumn("_prof", F.coalesce("_p_in", "_cp"))
-        .withColumn("_prof_before", F.coalesce("_pp_in", "_cp"))
-        .withColumn("_accounts", accounts_now)
-    )
-    n_now = F.size("_accounts")
-    n_before = n_now - F.when(F.col("entry").isNotNull(), 1).otherwise(0)
-    live = F.col("_prof").isNotNull() & ~F.col("_prof.is_tombstone") & (n_now > 0)
-    live_before = F.col("_prof_before").isNotNull() & ~F.col("_prof_before.is_tombstone") & (n_before > 0)
-    j = j.withColumn("_live", live).withColumn("_live_before", live_before)
-    out = j.where(F.col("_live") | F.col("_live_before"))
-    return out.select(
+    profile = F.struct("is_tombstone", "id", "first_name", "last_name").alias("profile")
+    columns = ["seq", "rec_key", "rec_ts"]
+    records = distinct_records(customers.where(F.col("rec_key").isNotNull()).select(*columns, profile, F.lit(False).alias("is_account")))
+    events = distinct_records(_with_content(accounts).select(*columns)).withColumn("is_account", F.lit(True))
+    changes = records.unionByName(events, allowMissingColumns=True)
+    if earlier is not None:
+        changes = changes.unionByName(earlier.select(*columns, profile), allowMissingColumns=True)
+    filled = fill(
+        changes, ["rec_key"], [Fill("now", "profile"), Fill("before", "profile", inclusive=False)], bucket_seconds=bucket_seconds
+    ).where(F.col("is_account").isNotNull())
+    so_far = F.filter(F.coalesce("events", F.array().cast(lists.schema["events"].dataType)), lambda e: e["seq"] <= F.col("seq"))
+    rows = filled.join(lists, "rec_key", "left").withColumn("events", so_far)
+    live = F.coalesce(~F.col("now.is_tombstone"), F.lit(False)) & (F.size("events") > 0)
+    was_live = F.coalesce(~F.col("before.is_tombstone"), F.lit(False)) & (F.size("events") > F.col("is_account").cast("int"))
+    rows = rows.withColumn("live", live).where(F.col("live") | was_live)
+    return rows.select(
         "seq",
         F.col("rec_key").alias("customer_key"),
-        (~F.col("_live")).alias("is_tombstone"),
-        F.when(F.col("_live"), F.col("_prof.id")).alias("id"),
-        F.when(F.col("_live"), F.col("_prof.first_name")).alias("first_name"),
-        F.when(F.col("_live"), F.col("_prof.last_name")).alias("last_name"),
-        F.when(F.col("_live"), F.col("_accounts")).alias("accounts"),
+        (~F.col("live")).alias("is_tombstone"),
+        *[F.when(F.col("live"), F.col(f"now.{c}")).alias(c) for c in ("id", "first_name", "last_name")],
+        F.when(F.col("live"), F.transform("events", lambda e: e["entry"])).alias("accounts"),
     )
 
 

@@ -1,8 +1,8 @@
 """Streaming card lifecycle: one processor, one card state per customer.
 
-Customer, account and reply records are tagged, unioned, de-duplicated by
-``seq`` and grouped by the customer key into one ``transformWithState``
-processor, which applies each key's rows in ``seq`` order and keeps:
+Customer, account and reply records are tagged, unioned and grouped by the
+customer key into one ``transformWithState`` processor, which applies each key's
+rows in ``seq`` order, skips copies, and keeps:
 
 * the latest profile and the number of account events (liveness of the
   customer's view row);
@@ -38,7 +38,9 @@ from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, Card
 from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import drop_replays, read_batches, routed_writer
+from ledgerlight.streaming import replays
+from ledgerlight.streaming.replays import new_rows
+from ledgerlight.streaming.sinks import read_batches, routed_writer
 
 # Groups that the replies without a key are dealt out to.
 KEYLESS_GROUPS = 1024
@@ -89,7 +91,7 @@ CARD_STATE = T.StructType(
 def tag_card_inputs(
     customers: DataFrame, accounts: DataFrame, replies: DataFrame
 ) -> DataFrame:
-    """The three logs as one stream of tagged records, one row per ``seq``."""
+    """The three logs as one stream of tagged records."""
     s, b = F.lit(None).cast("string"), F.lit(None).cast("boolean")
     c = customers.where(F.col("rec_key").isNotNull()).select(
         "seq", "rec_key", "rec_ts", F.lit("c").alias("kind"), "is_tombstone", "first_name", "last_name",
@@ -107,7 +109,7 @@ def tag_card_inputs(
         "seq", "rec_key", "rec_ts", F.lit("r").alias("kind"), b.alias("is_tombstone"), s.alias("first_name"),
         s.alias("last_name"), s.alias("account_id"), b.alias("is_current"), "request_id", "order_status",
     )
-    return drop_replays(c.unionByName(a).unionByName(r))
+    return c.unionByName(a).unionByName(r)
 
 
 def _card_id(holder: str, account: str) -> str:
@@ -148,6 +150,7 @@ class CardLifecycleProcessor(StatefulProcessor):
         self.profile = handle.getValueState("profile", PROFILE_STATE)
         self.pending = handle.getMapState("pending", ACCOUNT_KEY, PENDING_STATE)
         self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
+        self.last_seq = handle.getValueState("last_seq", "seq long")
 
     def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
         cid = _card_id(key, account_id)
@@ -191,7 +194,7 @@ class CardLifecycleProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         k = key[0]
-        ordered = sorted(rows, key=lambda r: r.seq)
+        ordered = new_rows(rows, self.last_seq)
         if k is None:
             for r in ordered:
                 if r.kind == "r":
@@ -257,9 +260,7 @@ class StoredCards(dict):
 class CardsFromViewLogProcessor(CardLifecycleProcessor):
     """Issues cards for the accounts that a view log shows, and applies the replies it carries.
 
-    The log's rows arrive in ``seq`` order from batch to batch, so a row at or
-    below the last ``seq`` applied is a copy. Only the cards that a batch names
-    are read from state.
+    Only the cards that a batch names are read from state.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -267,12 +268,8 @@ class CardsFromViewLogProcessor(CardLifecycleProcessor):
         self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        last_seq = self.last_seq.get()[0] if self.last_seq.exists() else -1
         cards = StoredCards(self.cards)
-        for r in sorted(rows, key=lambda r: r.seq):
-            if r.seq <= last_seq:
-                continue
-            last_seq = r.seq
+        for r in new_rows(rows, self.last_seq):
             if r.is_reply:
                 yield from self._reply(cards, key[0], r)
                 continue
@@ -280,7 +277,6 @@ class CardsFromViewLogProcessor(CardLifecycleProcessor):
                 account_id = entry["account_id"]
                 if entry["type"] == schemas.CURRENT_ACCOUNT and account_id is not None and cards.get(account_id) is None:
                     yield from self._issue(cards, key[0], account_id, r.seq, r.rec_ts, r.first_name, r.last_name)
-        self.last_seq.update((last_seq,))
         cards.save()
 
 
@@ -305,6 +301,7 @@ def start_cards_from_view_log(
     """
     use_rocksdb_state(spark)
     ship_package(spark)
+    pickle_by_value(replays)
     pickle_by_value(sys.modules[__name__])
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
     with shuffle_partitions(spark, state_partitions):
@@ -322,6 +319,7 @@ def card_lifecycle(
     customers: DataFrame, accounts: DataFrame, replies: DataFrame, defaults: CardDefaults = CardDefaults()
 ) -> DataFrame:
     ship_package(customers.sparkSession)
+    pickle_by_value(replays)
     pickle_by_value(sys.modules[__name__])
     return (
         keyed_groups(tag_card_inputs(customers, accounts, replies))

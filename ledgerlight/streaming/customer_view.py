@@ -1,8 +1,8 @@
 """Streaming customer view: profile and account-list state per customer.
 
 Customer and account records arrive on two streams. They are tagged,
-unioned, de-duplicated by ``seq`` and grouped by the customer key into one
-``transformWithState`` processor. Spark does not deliver a key's rows in
+unioned and grouped by the customer key into one ``transformWithState``
+processor, which skips copies. Spark does not deliver a key's rows in
 ``seq`` order, so the processor sorts each key's rows of a micro-batch
 before applying them; records take effect in ``seq`` order as long as the
 streams are cut at the same ``seq`` boundaries.
@@ -28,7 +28,8 @@ from ledgerlight import schemas
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming.sinks import drop_replays
+from ledgerlight.streaming import replays
+from ledgerlight.streaming.replays import new_rows
 
 PROFILE_STATE = T.StructType(
     [
@@ -84,7 +85,7 @@ def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("last_name"),
         account_entry().alias("entry"),
     )
-    return drop_replays(c.unionByName(a))
+    return c.unionByName(a)
 
 
 def _entry_state(e) -> tuple:
@@ -110,9 +111,10 @@ class CustomerViewProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.profile = handle.getValueState("profile", PROFILE_STATE)
         self.entries = handle.getListState("entries", ENTRY_STATE)
+        self.last_seq = handle.getValueState("last_seq", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        ordered = sorted(rows, key=lambda r: r.seq)
+        ordered = new_rows(rows, self.last_seq)
         profile = self.profile.get() if self.profile.exists() else None
         entries = list(self.entries.get()) if self.entries.exists() else []
         added = []
@@ -163,6 +165,7 @@ class CustomerViewProcessor(StatefulProcessor):
 def view_changes(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The view-change stream: the last change per key per micro-batch."""
     ship_package(customers.sparkSession)
+    pickle_by_value(replays)
     pickle_by_value(sys.modules[__name__])
     return (
         tag_view_inputs(customers, accounts)

@@ -1,0 +1,19 @@
+"""Recognising copies in streams that are cut at the same ``seq`` values."""
+
+from __future__ import annotations
+
+
+def new_rows(rows, last_seq) -> list:
+    """A key's new rows in ``seq`` order; ``last_seq`` is a value state of the key.
+
+    No later batch holds a new record at or below the last ``seq`` applied, so such
+    a row is a copy, and one number for each key stands for all records seen.
+    """
+    last = last_seq.get()[0] if last_seq.exists() else None
+    fresh = []
+    for r in sorted(rows, key=lambda r: r.seq):
+        if last is None or r.seq > last:
+            fresh.append(r)
+            last = r.seq
+    last_seq.update((last,))
+    return fresh

@@ -7,8 +7,6 @@ come with the profile. So every account event is written once, and what a batch
 costs does not depend on how long a customer's history is.
 
 State per customer: the profile, the last ``seq`` applied and the waiting events.
-The inputs are cut at the same ``seq`` values, so a record at or below a
-customer's last ``seq`` is a copy; no list of seen records is kept.
 
 Card replies pass through the same log. The log's batches are committed whole, so
 a job that reads it finds replies and view changes in step.
@@ -28,7 +26,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry, has_content
 from ledgerlight.schemas import AMOUNT
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
+from ledgerlight.streaming import replays
 from ledgerlight.streaming.landing import stream_cuts
+from ledgerlight.streaming.replays import new_rows
 
 ENTRY = T.StructType(
     [
@@ -63,7 +63,6 @@ LOG_SCHEMA = T.StructType(
 
 CUSTOMER_STATE = T.StructType(
     [
-        T.StructField("last_seq", T.LongType()),
         T.StructField("has_accounts", T.BooleanType()),
         T.StructField("is_tombstone", T.BooleanType()),
         T.StructField("id", T.StringType()),
@@ -94,10 +93,11 @@ class ViewLogProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.customer = handle.getValueState("customer", CUSTOMER_STATE)
         self.waiting = handle.getListState("waiting", WAITING_STATE)
+        self.last_seq = handle.getValueState("last_seq", "seq long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        state = tuple(self.customer.get()) if self.customer.exists() else (-1, False, True, None, None, None)
-        last_seq, has_accounts, deleted, *names = state
+        state = tuple(self.customer.get()) if self.customer.exists() else (False, True, None, None, None)
+        has_accounts, deleted, *names = state
         fresh = []
 
         def change(r, tombstone: bool, entries: list) -> Row:
@@ -107,10 +107,8 @@ class ViewLogProcessor(StatefulProcessor):
                 last_name=shown[2], accounts=[_entry(t) for t in entries],
             )
 
-        for r in sorted(rows, key=lambda r: r.seq):
-            if r.seq <= last_seq:
-                continue
-            last_seq, was_live = r.seq, has_accounts and not deleted
+        for r in new_rows(rows, self.last_seq):
+            was_live = has_accounts and not deleted
             if r.entry is None:
                 deleted, names = bool(r.is_tombstone), [r.id, r.first_name, r.last_name]
             else:
@@ -127,7 +125,7 @@ class ViewLogProcessor(StatefulProcessor):
                 yield change(r, True, [])
         if fresh:
             self.waiting.appendList(fresh)
-        self.customer.update((last_seq, has_accounts, deleted, *names))
+        self.customer.update((has_accounts, deleted, *names))
 
     def close(self) -> None:
         pass
@@ -136,6 +134,7 @@ class ViewLogProcessor(StatefulProcessor):
 def view_log(records: DataFrame) -> DataFrame:
     """The view changes, and the replies, of a stream of landed cuts."""
     ship_package(records.sparkSession)
+    pickle_by_value(replays)
     pickle_by_value(sys.modules[__name__])
     keyed = records.where(F.col("rec_key").isNotNull())
     is_account = F.col("log") == "accounts"

@@ -85,6 +85,11 @@ def _log_issued(spark: SparkSession, out_dir: str, run: int) -> None:
             write_run(rows, path, run)
 
 
+def run_view_log_card_job(spark: SparkSession, log_dir: str, out_dir: str) -> DataFrame:
+    """Issue cards for what the landed view log shows and no earlier run did; returns the new ones."""
+    return issue_new_cards(spark, card_issue_from_view_log(spark, log_dir), out_dir)
+
+
 def first_card_orders(spark: SparkSession, log_dir: str) -> DataFrame:
     return ops.card_orders(issue_cards(spark, log_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators import cards as card_ops
 from ledgerlight.operators import retries as ops
 from ledgerlight.plans.cards import card_state
-from ledgerlight.plans.tables import table_path, write_table
+from ledgerlight.plans.tables import committed_runs, read_runs, table_path, write_table
 from ledgerlight.sources.logs import read_log
 
 # The moment pending retries are listed at when no other is given.
@@ -70,6 +70,21 @@ def stuck_card_orders(spark: SparkSession, log_dir: str, interval_seconds: int =
     )
 
 
+def resend_landed_retries(
+    spark: SparkSession, log_dir: str, out_dir: str, interval_seconds: int = ops.DEFAULT_INTERVAL_SECONDS
+) -> DataFrame:
+    """Append the orders that landed commands release to the card-orders log; returns the new ones.
+
+    An order that an earlier run sent again at the same tick is not repeated.
+    """
+    path = table_path(out_dir, "resent_card_orders")
+    released = release_retries(spark, log_dir, interval_seconds)
+    runs = committed_runs(spark, path)
+    if runs:
+        released = released.join(read_runs(spark, path, *runs), ["request_id", "released_at"], "left_anti")
+    return spark.read.parquet(write_table(released.select(*ops.RELEASE_COLUMNS), path))
+
+
 def run_retry_job(
     spark: SparkSession,
     log_dir: str,

@@ -21,12 +21,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     the earlier version readable. The table's owner removes versions that
     nobody reads any more.
     """
-    version = 1 + max(_numbers(df.sparkSession, f"{path}/run=*"), default=-1)
-    target = f"{path}/run={version}"
+    target = new_run(df.sparkSession, path)
     df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(target)
     return target
 
 
+def new_run(spark: SparkSession, path: str) -> str:
+    """A folder for the next run under ``path``, after all complete and broken-off ones."""
+    return f"{path}/run={1 + max(_numbers(spark, f'{path}/run=*'), default=-1)}"
+
+
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     """Append ``df`` to the table at ``path``."""
     df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).format(fmt).save(path)

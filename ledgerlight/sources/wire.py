@@ -259,6 +259,18 @@ def metrics_from_raw_records(spark: SparkSession, log_dir: str) -> DataFrame:
     return instant_payment_metrics(typed)
 
 
+def run_raw_metrics_job(spark: SparkSession, log_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the metrics table of undecoded transactions, and those that cannot be decoded."""
+    raw = read_log(spark, log_dir, "raw_records").where(F.col("topic") == "transactions")
+    rejects = quarantine(classify_records(raw))
+    return {
+        "instant_payment_metrics": write_table(
+            metrics_from_raw_records(spark, log_dir), table_path(out_dir, "instant_payment_metrics")
+        ),
+        "transactions_quarantine": write_table(rejects, table_path(out_dir, "transactions_quarantine")),
+    }
+
+
 def encode_transactions(tx: DataFrame) -> DataFrame:
     """Keyed wire records of transactions: one JSON value, null for null values."""
     rows = distinct_records(tx.where(F.col("rec_key").isNotNull()))

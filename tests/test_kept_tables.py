@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerlight.operators.payments import payments_with_holder
 from ledgerlight.operators.quality import QUALITY_LOGS, log_quality_report
-from ledgerlight.plans import cards, payments
+from ledgerlight.plans import cards, payments, retries
 from ledgerlight.plans.tables import read_runs, read_table, update_table, write_table
 from ledgerlight.session import work_dir
-from ledgerlight.sources import publish
+from ledgerlight.sources import archive, publish, wire
 from ledgerlight.sources.logs import read_log
 from ledgerlight.streaming import sinks
 from tests.helpers import spark_rows
@@ -34,6 +34,45 @@ def test_later_runs_issue_only_new_cards(spark, odd):
     assert "holder_last_name" not in read_runs(spark, f"{out}/issued_cards_log", 0).columns
 
 
+def test_view_log_job_and_landed_retries_add_nothing_twice(spark, odd):
+    out = work_dir(spark, "append")
+    for job, want in (
+        (cards.run_view_log_card_job, cards.card_issue_from_view_log(spark, odd)),
+        (retries.resend_landed_retries, retries.release_retries(spark, odd)),
+    ):
+        assert spark_rows(job(spark, odd, out).select(*want.columns)) == spark_rows(want)
+        assert job(spark, odd, out).isEmpty()
+
+
+def test_raw_metrics_job_writes_table_and_quarantine(spark, odd):
+    written = wire.run_raw_metrics_job(spark, odd, work_dir(spark, "raw"))
+    metrics = read_table(spark, written["instant_payment_metrics"])
+    assert spark_rows(metrics) == spark_rows(wire.metrics_from_raw_records(spark, odd))
+    rejected = wire.decode_records_query(spark, odd).where("status = 'rejected' AND topic = 'transactions'")
+    assert read_table(spark, written["transactions_quarantine"]).count() == rejected.count() > 0
+
+
+def test_archive_takes_each_record_once(spark, odd, tmp_path):
+    log = read_log(spark, odd, "accounts")
+    path = str(tmp_path)
+    every = spark_rows(log.distinct())
+    early, late = log.where("pmod(seq, 3) = 0"), log.where("pmod(seq, 3) < 2")
+    assert archive.archive_log(spark, late, path, "accounts")
+    # A landing that was broken off: some of its files, and no sign of success.
+    early.withColumn("arrival_day", F.to_date("rec_ts")).write.partitionBy("arrival_day").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/accounts/run=1")
+    assert archive.archive_log(spark, log, path, "accounts")
+    assert archive.archive_log(spark, early, path, "accounts") is None
+    assert archive.archive_log(spark, log.where("false"), path, "accounts") is None
+    held = archive.read_archive(spark, path, "accounts")
+    assert spark_rows(held.drop("arrival_day")) == every
+    days = sorted({r.arrival_day for r in held.select("arrival_day").distinct().collect()})
+    some = archive.read_archive(spark, path, "accounts", days[1], days[2])
+    assert {f.split("arrival_day=")[1][:10] for (f,) in some.select(F.input_file_name()).distinct().collect()} == set(map(str, days[1:3]))
+    plan = some._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(arrival_day" in plan
+
+
 def test_payments_merge_into_the_table_of_the_batch_job(spark, odd):
     out = work_dir(spark, "metrics")
     want = spark_rows(payments.instant_payment_metrics(spark, odd))

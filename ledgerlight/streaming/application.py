@@ -90,6 +90,33 @@ class Application:
             "released_at", F.lit(None).cast("timestamp")
         ).unionByName(again)
 
+    def held_orders(self, spark: SparkSession) -> DataFrame:
+        """The orders that wait for the next tick, read from the state that the retry job last saved."""
+        columns = f"key struct<request_id:string>, value {retries.HELD_STATE.simpleString()}"
+        held = _saved_state(spark, f"{self.out}/checkpoints/retries", "held", columns)
+        return held.select("key.request_id", "value.*")
+
+    def live_cards(self, spark: SparkSession) -> DataFrame:
+        """Each card as the card job last saved it, with the requests that wait to be sent again.
+
+        Reads saved state only, so the jobs may be running or stopped. A card's
+        held requests are in the order of their commands.
+        """
+        columns = f"key struct<rec_key:string>, user_map_key struct<account_id:string>, user_map_value {cards.CARD_STATE.simpleString()}"
+        saved = _saved_state(spark, f"{self.out}/checkpoints/cards", "cards", columns).select(
+            F.col("key.rec_key").alias("holder_id"), F.col("user_map_key.account_id").alias("attached_account_id"), "user_map_value.*"
+        )
+        request = F.struct("seq", "request_id")
+        held = self.held_orders(spark).groupBy(F.col("rec_key").alias("holder_id"), "attached_account_id").agg(
+            F.transform(F.array_sort(F.collect_list(request)), lambda r: r["request_id"]).alias("held")
+        )
+        return saved.join(held, ["holder_id", "attached_account_id"], "left").select(
+            "holder_id", "attached_account_id", "id", F.lit(self.card_defaults.card_type).alias("card_type"),
+            F.lit(self.card_defaults.is_virtual).alias("is_virtual"), "order_status",
+            F.col("first_name").alias("holder_first_name"), F.col("last_name").alias("holder_last_name"),
+            F.coalesce("held", F.array().cast("array<string>")).alias("held_request_ids"),
+        )
+
     def consume(self, spark: SparkSession, jobs: dict[str, StreamingQuery]) -> None:
         """Wait until all that has landed so far went through metrics, view and cards."""
         for name in ("metrics", "view", "cards"):
@@ -99,3 +126,11 @@ class Application:
         """Whether every request with a retry command was sent again at least once."""
         wanted = cards.retry_commands_log(spark, f"{self.out}/cards").select("to_retry.request_id").distinct()
         return wanted.join(self.resent_orders(spark), "request_id", "left_anti").isEmpty()
+
+
+def _saved_state(spark: SparkSession, checkpoint: str, variable: str, columns: str) -> DataFrame:
+    """One variable of a stateful job, as of its last complete batch; empty before the first."""
+    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/[0-9]*")
+    if not commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(commits):
+        return spark.createDataFrame([], columns)
+    return spark.read.format("statestore").option("stateVarName", variable).load(checkpoint)

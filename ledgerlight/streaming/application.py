@@ -26,6 +26,19 @@ from ledgerlight.streaming.landing import cuts_of
 from ledgerlight.streaming.sinks import BATCH
 
 
+@dataclass(frozen=True)
+class BatchState:
+    """What a batch run over earlier records left, for the view and card jobs to go on from.
+
+    ``customers`` holds each customer's latest profile record, ``accounts`` all account
+    events, and ``cards`` the card table (``operators.cards.current_cards``).
+    """
+
+    customers: DataFrame
+    accounts: DataFrame
+    cards: DataFrame
+
+
 @dataclass(frozen=True)
 class Application:
     """Folders and parameters of one running application.
@@ -41,8 +54,15 @@ class Application:
     card_defaults: CardDefaults = CardDefaults()
     state_partitions: int | None = None
 
-    def start(self, spark: SparkSession) -> dict[str, StreamingQuery]:
-        """Start, or go on with, all four jobs."""
+    def start(self, spark: SparkSession, takeover: BatchState | None = None) -> dict[str, StreamingQuery]:
+        """Start, or go on with, all four jobs.
+
+        With ``takeover``, the view and card jobs go on from a batch run when they
+        first start, and only later records are to be landed. Give it again with
+        every later start.
+        """
+        customers = takeover and view_log.customers_so_far(takeover.customers, takeover.accounts)
+        issued = takeover and cards.cards_so_far(takeover.cards)
         out, partitions = self.out, self.state_partitions
         return {
             "metrics": metrics.start_metrics_stream(
@@ -50,11 +70,12 @@ class Application:
                 available_now=False, state_partitions=partitions, trigger_seconds=self.trigger_seconds,
             ),
             "view": view_log.start_view_log(
-                spark, self.landing, f"{out}/view_log", f"{out}/checkpoints/view", self.trigger_seconds, partitions
+                spark, self.landing, f"{out}/view_log", f"{out}/checkpoints/view", self.trigger_seconds, partitions,
+                customers,
             ),
             "cards": cards.start_cards_from_view_log(
                 spark, spark.readStream.schema(view_log.LOG_SCHEMA).parquet(f"{out}/view_log"), f"{out}/cards",
-                f"{out}/checkpoints/cards", self.trigger_seconds, partitions, self.card_defaults,
+                f"{out}/checkpoints/cards", self.trigger_seconds, partitions, self.card_defaults, issued,
             ),
             "retries": retries.start_retry_stream(
                 spark, f"{out}/cards/retry/*", f"{out}/resent_orders", f"{out}/checkpoints/retries",

@@ -267,6 +267,12 @@ class CardsFromViewLogProcessor(CardLifecycleProcessor):
         self.last_seq = handle.getValueState("last_seq", "seq long")
         self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Take over the cards of a customer (``cards_so_far``)."""
+        fields = ("last_seq", "id", "order_status", "holder_first_name", "holder_last_name", "last_seq")
+        for card in initialState.cards:
+            self.cards.updateValue((card["attached_account_id"],), tuple(card[f] for f in fields))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         cards = StoredCards(self.cards)
         for r in new_rows(rows, self.last_seq):
@@ -282,10 +288,18 @@ class CardsFromViewLogProcessor(CardLifecycleProcessor):
 
 def keyed_groups(rows: DataFrame):
     """Rows by customer; those without a key need no common state and are dealt out over many groups."""
-    part = F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS)))
+    part = F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS)).cast("string")).otherwise("")
     return rows.withColumn("part", part).groupBy("rec_key", "part")
 
 
+def cards_so_far(current: DataFrame) -> DataFrame:
+    """A batch run's card table as the state to start from, one row for each customer."""
+    card = F.struct("attached_account_id", "id", "order_status", "holder_first_name", "holder_last_name", "last_seq")
+    return current.groupBy(F.col("holder_id").alias("rec_key"), F.lit("").alias("part")).agg(
+        F.collect_list(card).alias("cards")
+    )
+
+
 def start_cards_from_view_log(
     spark: SparkSession,
     view_log: DataFrame,
@@ -294,6 +308,7 @@ def start_cards_from_view_log(
     trigger_seconds: int | None = None,
     state_partitions: int | None = None,
     defaults: CardDefaults = CardDefaults(),
+    so_far: DataFrame | None = None,
 ) -> StreamingQuery:
     """Run the card flow on a stream of view changes and replies (``streaming.view_log``).
 
@@ -307,7 +322,10 @@ def start_cards_from_view_log(
     with shuffle_partitions(spark, state_partitions):
         return (
             keyed_groups(view_log)
-            .transformWithState(CardsFromViewLogProcessor(defaults), OUTPUT, "Append", "None")
+            .transformWithState(
+                CardsFromViewLogProcessor(defaults), OUTPUT, "Append", "None",
+                initialState=so_far and so_far.groupBy("rec_key", "part"),
+            )
             .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)

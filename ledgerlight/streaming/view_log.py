@@ -17,13 +17,13 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry, has_content
+from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry, account_lists, has_content, latest_by_key
 from ledgerlight.schemas import AMOUNT
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.streaming import replays
@@ -95,6 +95,13 @@ class ViewLogProcessor(StatefulProcessor):
         self.waiting = handle.getListState("waiting", WAITING_STATE)
         self.last_seq = handle.getValueState("last_seq", "seq long")
 
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        """Take over a customer as ``customers_so_far`` describes them."""
+        c = initialState
+        self.customer.update((c.has_accounts, c.is_tombstone, c.id, c.first_name, c.last_name))
+        if c.waiting:
+            self.waiting.appendList([_stored(e) for e in c.waiting])
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         state = tuple(self.customer.get()) if self.customer.exists() else (False, True, None, None, None)
         has_accounts, deleted, *names = state
@@ -131,8 +138,30 @@ class ViewLogProcessor(StatefulProcessor):
         pass
 
 
-def view_log(records: DataFrame) -> DataFrame:
-    """The view changes, and the replies, of a stream of landed cuts."""
+def customers_so_far(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The state that earlier records would have left, one row for each customer.
+
+    Needs each customer's latest profile record and all account events. Accounts of
+    a customer without a live profile wait for one.
+    """
+    lists = account_lists(accounts).select("rec_key", F.transform("events", _flat).alias("waiting"))
+    profiles = latest_by_key(customers).select("rec_key", "is_tombstone", "id", "first_name", "last_name")
+    deleted = F.coalesce("is_tombstone", F.lit(True))
+    return profiles.join(lists, "rec_key", "full_outer").select(
+        "rec_key", F.col("waiting").isNotNull().alias("has_accounts"), deleted.alias("is_tombstone"), "id", "first_name",
+        "last_name", F.when(deleted, F.col("waiting")).alias("waiting"),
+    )
+
+
+def _flat(event: Column) -> Column:
+    return F.struct(event["seq"].alias("seq"), *[event["entry"][f].alias(f) for f in ENTRY.fieldNames()[1:]])
+
+
+def view_log(records: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
+    """The view changes, and the replies, of a stream of landed cuts.
+
+    ``so_far`` (``customers_so_far``) stands for the records before the first cut.
+    """
     ship_package(records.sparkSession)
     pickle_by_value(replays)
     pickle_by_value(sys.modules[__name__])
@@ -142,7 +171,9 @@ def view_log(records: DataFrame) -> DataFrame:
     tagged = keyed.where((F.col("log") == "customers") | (is_account & has_content())).select(
         "seq", "rec_key", "rec_ts", "is_tombstone", "id", "first_name", "last_name", F.when(is_account, entry).alias("entry")
     )
-    changes = tagged.groupBy("rec_key").transformWithState(ViewLogProcessor(), CHANGE, "Append", "None")
+    changes = tagged.groupBy("rec_key").transformWithState(
+        ViewLogProcessor(), CHANGE, "Append", "None", initialState=so_far and so_far.groupBy("rec_key")
+    )
     replies = records.where(F.col("log") == "card_replies").select("seq", "rec_key", "rec_ts", "request_id", "order_status")
     return (
         changes.withColumn("is_reply", F.lit(False))
@@ -158,13 +189,14 @@ def start_view_log(
     checkpoint: str,
     trigger_seconds: int | None = None,
     state_partitions: int | None = None,
+    so_far: DataFrame | None = None,
 ) -> StreamingQuery:
     """Extend the view log by every cut landed; without a trigger, stop when all are consumed."""
     use_rocksdb_state(spark)
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
     with shuffle_partitions(spark, state_partitions):
         return (
-            view_log(stream_cuts(spark, landing, "customers", "accounts", "card_replies"))
+            view_log(stream_cuts(spark, landing, "customers", "accounts", "card_replies"), so_far)
             .writeStream.format("parquet")
             .option("path", log_dir)
             .option("checkpointLocation", checkpoint)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from decimal import Decimal, localcontext
 from functools import reduce
-from math import comb
 
 import numpy as np
 import pyarrow as pa

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlight.operators.cards import CardDefaults
 from ledgerlight.operators.retries import DEFAULT_INTERVAL_SECONDS
 from ledgerlight.plans.tables import committed_runs
-from ledgerlight.streaming import cards, metrics, retries, view_log
+from ledgerlight.streaming import cards, groups, metrics, retries, view_log
 from ledgerlight.streaming.landing import cuts_of
 from ledgerlight.streaming.sinks import BATCH
 
@@ -123,10 +123,9 @@ class Application:
         Reads saved state only, so the jobs may be running or stopped. A card's
         held requests are in the order of their commands.
         """
-        columns = f"key struct<rec_key:string>, user_map_key struct<account_id:string>, user_map_value {cards.CARD_STATE.simpleString()}"
-        saved = _saved_state(spark, f"{self.out}/checkpoints/cards", "cards", columns).select(
-            F.col("key.rec_key").alias("holder_id"), F.col("user_map_key.account_id").alias("attached_account_id"), "user_map_value.*"
-        )
+        columns = f"key struct<state_group:long>, value struct<{groups.STATE}:string>"
+        saved = cards.saved_cards(_saved_state(spark, f"{self.out}/checkpoints/cards", groups.STATE, columns))
+        saved = saved.withColumnsRenamed({"rec_key": "holder_id", "account_id": "attached_account_id"})
         request = F.struct("seq", "request_id")
         held = self.held_orders(spark).groupBy(F.col("rec_key").alias("holder_id"), "attached_account_id").agg(
             F.transform(F.array_sort(F.collect_list(request)), lambda r: r["request_id"]).alias("held")

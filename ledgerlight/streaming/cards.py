@@ -1,8 +1,8 @@
 """Streaming card lifecycle: one processor, one card state per customer.
 
-Customer, account and reply records are tagged, unioned and grouped by the
-customer key into one ``transformWithState`` processor, which applies each key's
-rows in ``seq`` order, skips copies, and keeps:
+Customer, account and reply records are tagged, unioned and dealt out by customer
+to one ``transformWithState`` processor, which applies each customer's rows in
+``seq`` order, skips copies (``streaming.groups``), and keeps:
 
 * the latest profile and the number of account events (liveness of the
   customer's view row);
@@ -16,8 +16,7 @@ outcome). ``foreachBatch`` routes each kind to its own table, one folder per
 batch id, so a replayed batch overwrites its own output.
 
 Card ids are deterministic, so the streaming and batch jobs mint the same
-ids. Replies without a record key can never match a card and are only audited;
-they need no state, so they are dealt out over many groups.
+ids. Replies without a record key can never match a card and are only audited.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlight import schemas
 from ledgerlight.schemas import ORDER_STATUSES, ORDER_STATUS_DEFAULT, TECHNICAL_ERROR
@@ -38,13 +36,10 @@ from ledgerlight.operators.cards import CARD_COLUMNS, CURRENT_CARD_COLUMNS, Card
 from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming import replays
-from ledgerlight.streaming.replays import new_rows
+from ledgerlight.streaming import groups
+from ledgerlight.streaming.groups import CustomerGroupProcessor
 from ledgerlight.streaming.sinks import read_batches, routed_writer
 
-# Groups that the replies without a key are dealt out to.
-KEYLESS_GROUPS = 1024
-
 KINDS = ("card", "order", "event", "retry", "audit")
 
 OUTPUT = T.StructType(
@@ -66,26 +61,8 @@ OUTPUT = T.StructType(
     ]
 )
 
-PROFILE_STATE = T.StructType(
-    [
-        T.StructField("is_tombstone", T.BooleanType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-        T.StructField("nb_accounts", T.LongType()),
-    ]
-)
-ACCOUNT_KEY = T.StructType([T.StructField("account_id", T.StringType())])
-PENDING_STATE = T.StructType([T.StructField("seq", T.LongType())])
-CARD_STATE = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("order_status", T.StringType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-        T.StructField("last_seq", T.LongType()),
-    ]
-)
+# A card in the state of its customer.
+CARD_STATE = "account_id string, seq long, id string, order_status string, first_name string, last_name string"
 
 
 def tag_card_inputs(
@@ -134,27 +111,18 @@ def _row(kind: str, **values) -> Row:
     return Row(**full)
 
 
-class CardLifecycleProcessor(StatefulProcessor):
-    """Issues cards, applies replies and emits retries for one customer key.
-
-    A key's cards and waiting accounts are read from state once per
-    micro-batch into dictionaries, updated in memory while the batch's rows
-    are applied in ``seq`` order, and only changed entries are written back.
-    """
+class CardProcessor(CustomerGroupProcessor):
+    """Issues cards and applies replies to a customer's cards, which are held by account id."""
 
     def __init__(self, defaults: CardDefaults = CardDefaults()) -> None:
         self.new_card = {"card_type": defaults.card_type, "is_virtual": defaults.is_virtual}
         self.new_status = defaults.order_status
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.profile = handle.getValueState("profile", PROFILE_STATE)
-        self.pending = handle.getMapState("pending", ACCOUNT_KEY, PENDING_STATE)
-        self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
-        self.last_seq = handle.getValueState("last_seq", "seq long")
-
     def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
         cid = _card_id(key, account_id)
-        cards[account_id] = (seq, cid, self.new_status, first, last, seq)
+        cards[account_id] = dict(
+            account_id=account_id, seq=seq, id=cid, order_status=self.new_status, first_name=first, last_name=last
+        )
         card = dict(
             seq=seq, rec_key=key, rec_ts=rec_ts, id=cid, holder_id=key, attached_account_id=account_id,
             order_status=self.new_status, holder_first_name=first, holder_last_name=last, **self.new_card,
@@ -174,14 +142,13 @@ class CardLifecycleProcessor(StatefulProcessor):
             return
         account = parts[1]
         card = cards.get(account)
-        if card is None or card[0] >= r.seq:
+        if card is None or card["seq"] >= r.seq:
             yield _row("audit", **audit, outcome="unknown_card")
             return
-        seq, cid, status, first, last, _ = card
-        yield _row("audit", **audit, outcome="ok" if parts[2] == cid else "card_id_mismatch")
+        yield _row("audit", **audit, outcome="ok" if parts[2] == card["id"] else "card_id_mismatch")
         fields = dict(
-            id=cid, holder_id=key, attached_account_id=account, holder_first_name=first, holder_last_name=last,
-            **self.new_card,
+            id=card["id"], holder_id=key, attached_account_id=account, holder_first_name=card.get("first_name"),
+            holder_last_name=card.get("last_name"), **self.new_card,
         )
         if r.order_status == TECHNICAL_ERROR:
             yield _row("retry", seq=r.seq, rec_key=key, rec_ts=r.rec_ts, request_id=r.request_id, **fields)
@@ -189,115 +156,67 @@ class CardLifecycleProcessor(StatefulProcessor):
         new_status = _conform_status(r.order_status)
         if new_status == TECHNICAL_ERROR:
             return
-        cards[account] = (seq, cid, new_status, first, last, r.seq)
+        card["order_status"] = new_status
         yield _row("event", seq=r.seq, rec_key=key, order_status=new_status, **fields)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        k = key[0]
-        ordered = new_rows(rows, self.last_seq)
-        if k is None:
-            for r in ordered:
-                if r.kind == "r":
-                    yield from self._reply({}, None, r)
-            return
-        cards = {ck[0]: tuple(cv) for ck, cv in self.cards.iterator()} if self.cards.exists() else {}
-        before = dict(cards)
-        pending = {pk[0]: pv[0] for pk, pv in self.pending.iterator()} if self.pending.exists() else {}
-        pending_before = dict(pending)
-        tomb, first, last, n_acc = self.profile.get() if self.profile.exists() else (None, None, None, 0)
-        for r in ordered:
+
+class CardLifecycleProcessor(CardProcessor):
+    """Issues cards, applies replies and emits retries from a customer's own records."""
+
+    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+        cards = {c["account_id"]: c for c in state.get("cards", [])}
+        # Accounts that wait for the customer to become live, in order.
+        pending = dict.fromkeys(state.get("pending", []))
+        tomb, first, last, n_acc = state.get("profile", (None, None, None, 0))
+        for r in records:
             if r.kind == "c":
                 tomb, first, last = bool(r.is_tombstone), r.first_name, r.last_name
                 if not tomb and n_acc > 0:
-                    for account_id in list(pending):
-                        yield from self._issue(cards, k, account_id, r.seq, r.rec_ts, first, last)
+                    for account_id in pending:
+                        yield from self._issue(cards, key, account_id, r.seq, r.rec_ts, first, last)
                     pending.clear()
             elif r.kind == "a":
                 n_acc += 1
                 if r.is_current and r.account_id is not None and r.account_id not in cards:
                     if tomb is False:
-                        yield from self._issue(cards, k, r.account_id, r.seq, r.rec_ts, first, last)
+                        yield from self._issue(cards, key, r.account_id, r.seq, r.rec_ts, first, last)
                     else:
-                        pending.setdefault(r.account_id, r.seq)
+                        pending.setdefault(r.account_id)
             else:
-                yield from self._reply(cards, k, r)
-        self.profile.update((tomb, first, last, n_acc))
-        for account_id, card in cards.items():
-            if before.get(account_id) != card:
-                self.cards.updateValue((account_id,), card)
-        for account_id in pending_before:
-            if account_id not in pending:
-                self.pending.removeKey((account_id,))
-        for account_id, seq in pending.items():
-            if account_id not in pending_before:
-                self.pending.updateValue((account_id,), (seq,))
+                yield from self._reply(cards, key, r)
+        state.update(profile=(tomb, first, last, n_acc), pending=list(pending), cards=list(cards.values()))
 
-    def close(self) -> None:
-        pass
 
+class CardsFromViewLogProcessor(CardProcessor):
+    """Issues cards for the accounts that a view log shows, and applies the replies it carries."""
 
-class StoredCards(dict):
-    """The cards of one customer, each read from state when it is first asked for."""
-
-    def __init__(self, state) -> None:
-        self.state, self.changed = state, set()
-
-    def get(self, account_id):
-        if account_id not in self:
-            found = self.state.getValue((account_id,)) if self.state.containsKey((account_id,)) else None
-            super().__setitem__(account_id, found and tuple(found))
-        return self[account_id]
-
-    def __setitem__(self, account_id, card) -> None:
-        super().__setitem__(account_id, card)
-        self.changed.add(account_id)
-
-    def save(self) -> None:
-        for account_id in self.changed:
-            self.state.updateValue((account_id,), self[account_id])
-
-
-class CardsFromViewLogProcessor(CardLifecycleProcessor):
-    """Issues cards for the accounts that a view log shows, and applies the replies it carries.
-
-    Only the cards that a batch names are read from state.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last_seq = handle.getValueState("last_seq", "seq long")
-        self.cards = handle.getMapState("cards", ACCOUNT_KEY, CARD_STATE)
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        """Take over the cards of a customer (``cards_so_far``)."""
-        fields = ("last_seq", "id", "order_status", "holder_first_name", "holder_last_name", "last_seq")
-        for card in initialState.cards:
-            self.cards.updateValue((card["attached_account_id"],), tuple(card[f] for f in fields))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        cards = StoredCards(self.cards)
-        for r in new_rows(rows, self.last_seq):
+    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+        cards = {c["account_id"]: c for c in state.get("cards", [])}
+        for r in records:
             if r.is_reply:
-                yield from self._reply(cards, key[0], r)
+                yield from self._reply(cards, key, r)
                 continue
-            for entry in r.accounts:
-                account_id = entry["account_id"]
-                if entry["type"] == schemas.CURRENT_ACCOUNT and account_id is not None and cards.get(account_id) is None:
-                    yield from self._issue(cards, key[0], account_id, r.seq, r.rec_ts, r.first_name, r.last_name)
-        cards.save()
-
-
-def keyed_groups(rows: DataFrame):
-    """Rows by customer; those without a key need no common state and are dealt out over many groups."""
-    part = F.when(F.col("rec_key").isNull(), F.pmod(F.xxhash64("seq"), F.lit(KEYLESS_GROUPS)).cast("string")).otherwise("")
-    return rows.withColumn("part", part).groupBy("rec_key", "part")
+            for account_id in r.current_accounts:
+                if account_id not in cards:
+                    yield from self._issue(cards, key, account_id, r.seq, r.rec_ts, r.first_name, r.last_name)
+        state["cards"] = list(cards.values())
 
 
 def cards_so_far(current: DataFrame) -> DataFrame:
-    """A batch run's card table as the state to start from, one row for each customer."""
-    card = F.struct("attached_account_id", "id", "order_status", "holder_first_name", "holder_last_name", "last_seq")
-    return current.groupBy(F.col("holder_id").alias("rec_key"), F.lit("").alias("part")).agg(
-        F.collect_list(card).alias("cards")
+    """A batch run's card table as the state to start from."""
+    card = F.struct(
+        F.col("attached_account_id").alias("account_id"), F.col("last_seq").alias("seq"), "id", "order_status",
+        F.col("holder_first_name").alias("first_name"), F.col("holder_last_name").alias("last_name"),
     )
+    return groups.group_states(
+        current.groupBy(F.col("holder_id").alias("rec_key")).agg(F.collect_list(card).alias("cards"))
+    )
+
+
+def saved_cards(states: DataFrame) -> DataFrame:
+    """The cards in the saved states of a job, one row for each with its ``rec_key``."""
+    customers = F.from_json(F.col(f"value.{groups.STATE}"), f"array<struct<rec_key: string, cards: array<struct<{CARD_STATE}>>>>")
+    return states.select(F.inline(customers)).select("rec_key", F.inline("cards"))
 
 
 def start_cards_from_view_log(
@@ -316,15 +235,20 @@ def start_cards_from_view_log(
     """
     use_rocksdb_state(spark)
     ship_package(spark)
-    pickle_by_value(replays)
+    pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+    current = F.filter("accounts", lambda a: (a["type"] == schemas.CURRENT_ACCOUNT) & a["account_id"].isNotNull())
+    changes = view_log.select(
+        "seq", "rec_key", "rec_ts", "first_name", "last_name", "is_reply", "request_id", "order_status",
+        F.transform(current, lambda a: a["account_id"]).alias("current_accounts"),
+    )
     with shuffle_partitions(spark, state_partitions):
         return (
-            keyed_groups(view_log)
+            groups.grouped(changes)
             .transformWithState(
                 CardsFromViewLogProcessor(defaults), OUTPUT, "Append", "None",
-                initialState=so_far and so_far.groupBy("rec_key", "part"),
+                initialState=so_far and so_far.groupBy("state_group"),
             )
             .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
@@ -337,10 +261,10 @@ def card_lifecycle(
     customers: DataFrame, accounts: DataFrame, replies: DataFrame, defaults: CardDefaults = CardDefaults()
 ) -> DataFrame:
     ship_package(customers.sparkSession)
-    pickle_by_value(replays)
+    pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
     return (
-        keyed_groups(tag_card_inputs(customers, accounts, replies))
+        groups.grouped(tag_card_inputs(customers, accounts, replies))
         .transformWithState(CardLifecycleProcessor(defaults), OUTPUT, "Append", "None")
     )
 

@@ -1,11 +1,11 @@
 """Streaming customer view: profile and account-list state per customer.
 
 Customer and account records arrive on two streams. They are tagged,
-unioned and grouped by the customer key into one ``transformWithState``
-processor, which skips copies. Spark does not deliver a key's rows in
-``seq`` order, so the processor sorts each key's rows of a micro-batch
-before applying them; records take effect in ``seq`` order as long as the
-streams are cut at the same ``seq`` boundaries.
+unioned and dealt out by customer to one ``transformWithState`` processor,
+which skips copies (``streaming.groups``). Spark does not deliver a key's
+rows in ``seq`` order, so the processor sorts each key's rows of a
+micro-batch before applying them; records take effect in ``seq`` order as
+long as the streams are cut at the same ``seq`` boundaries.
 
 State per key: the latest profile (a tombstone included), and the account
 entries in arrival order. After each micro-batch the processor emits the
@@ -22,33 +22,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlight import schemas
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
-from ledgerlight.streaming import replays
-from ledgerlight.streaming.replays import new_rows
+from ledgerlight.streaming import groups
+from ledgerlight.streaming.groups import CustomerGroupProcessor
 
-PROFILE_STATE = T.StructType(
-    [
-        T.StructField("is_tombstone", T.BooleanType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-    ]
-)
-ENTRY_STATE = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("account_id", T.StringType()),
-        T.StructField("balance_value", T.StringType()),
-        T.StructField("balance_currency", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("has_balance", T.BooleanType()),
-    ]
-)
 CHANGE_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -61,15 +42,11 @@ CHANGE_SCHEMA = T.StructType(
     ]
 )
 
-TAGGED_COLUMNS = ["seq", "rec_key", "rec_ts", "kind", "is_tombstone", "id", "first_name", "last_name", "entry"]
-
-
 def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Customers and accounts as one keyed stream of tagged records."""
-    null_entry = F.lit(None).cast(schemas.ACCOUNT_ENTRY)
+    """Customers and accounts as one keyed stream of tagged records, account events as JSON."""
     c = customers.where(F.col("rec_key").isNotNull()).select(
         "seq", "rec_key", "rec_ts", F.lit("c").alias("kind"), "is_tombstone", "id", "first_name", "last_name",
-        null_entry.alias("entry"),
+        F.lit(None).cast("string").alias("entry"),
     )
     all_null = (
         F.col("type").isNull() & F.col("account_id").isNull() & F.col("balance").isNull() & F.col("status").isNull()
@@ -83,54 +60,31 @@ def tag_view_inputs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("string").alias("first_name"),
         F.lit(None).cast("string").alias("last_name"),
-        account_entry().alias("entry"),
+        F.to_json(account_entry()).alias("entry"),
     )
     return c.unionByName(a)
 
 
-def _entry_state(e) -> tuple:
-    bal = e["balance"]
-    return (
-        e["type"],
-        e["account_id"],
-        bal["value"] if bal is not None else None,
-        bal["currency"] if bal is not None else None,
-        e["status"],
-        bal is not None,
-    )
-
+class CustomerViewProcessor(CustomerGroupProcessor):
+    """Keeps each customer's profile and account list; emits view changes.
 
-def _entry_row(t) -> Row:
-    balance = Row(value=t[2], currency=t[3]) if t[5] else None
-    return Row(type=t[0], account_id=t[1], balance=balance, status=t[4])
+    Lists are kept and emitted as the JSON text of their events, with commas between.
+    """
 
-
-class CustomerViewProcessor(StatefulProcessor):
-    """Keeps one customer's profile and account list; emits view changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.profile = handle.getValueState("profile", PROFILE_STATE)
-        self.entries = handle.getListState("entries", ENTRY_STATE)
-        self.last_seq = handle.getValueState("last_seq", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        ordered = new_rows(rows, self.last_seq)
-        profile = self.profile.get() if self.profile.exists() else None
-        entries = list(self.entries.get()) if self.entries.exists() else []
-        added = []
+    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+        profile = state.get("profile")
+        entries = [state["entries"]] if "entries" in state else []
 
         def live() -> bool:
             return profile is not None and not profile[0] and len(entries) > 0
 
         was_live = live()
         change = None
-        for r in ordered:
+        for r in records:
             if r.kind == "c":
                 profile = (bool(r.is_tombstone), r.id, r.first_name, r.last_name)
             else:
-                t = _entry_state(r.entry)
-                entries.append(t)
-                added.append(t)
+                entries.append(r.entry)
             now_live = live()
             if now_live:
                 change = (r.seq, False)
@@ -138,40 +92,28 @@ class CustomerViewProcessor(StatefulProcessor):
                 change = (r.seq, True)
             was_live = now_live
 
-        if profile is not None:
-            self.profile.update(profile)
-        if added:
-            self.entries.appendList(added)
+        state["profile"] = profile
+        if entries:
+            state["entries"] = ",".join(entries)
         if change is None:
             return
         seq, tombstone = change
-        if tombstone:
-            yield Row(seq=seq, customer_key=key[0], is_tombstone=True, id=None, first_name=None, last_name=None, accounts=None)
-        else:
-            yield Row(
-                seq=seq,
-                customer_key=key[0],
-                is_tombstone=False,
-                id=profile[1],
-                first_name=profile[2],
-                last_name=profile[3],
-                accounts=[_entry_row(t) for t in entries],
-            )
-
-    def close(self) -> None:
-        pass
+        _, *names = (None,) * 4 if tombstone else profile
+        yield Row(
+            seq=seq, customer_key=key, is_tombstone=tombstone, id=names[0], first_name=names[1], last_name=names[2],
+            accounts=None if tombstone else f"[{state['entries']}]",
+        )
 
 
 def view_changes(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The view-change stream: the last change per key per micro-batch."""
     ship_package(customers.sparkSession)
-    pickle_by_value(replays)
+    pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
-    return (
-        tag_view_inputs(customers, accounts)
-        .groupBy("rec_key")
-        .transformWithState(CustomerViewProcessor(), CHANGE_SCHEMA, "Append", "None")
+    changes = groups.grouped(tag_view_inputs(customers, accounts)).transformWithState(
+        CustomerViewProcessor(), groups.lists_as_text(CHANGE_SCHEMA), "Append", "None"
     )
+    return changes.withColumn("accounts", F.from_json("accounts", CHANGE_SCHEMA["accounts"].dataType))
 
 
 def start_customer_view_stream(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
-from ledgerlight.streaming import cards
+from ledgerlight.streaming import cards, customer_view
 
 
 class CountedState:
@@ -45,3 +45,11 @@ def test_cards_of_a_group():
     waiting, issued, again = run(cards.CardLifecycleProcessor(), [accounts, profiles + accounts, profiles])
     assert waiting == again == []
     assert [(r.rec_key, r.seq) for r in issued if r.kind == "card"] == [(c, 100 + n) for n, c in enumerate(CUSTOMERS)]
+
+
+def test_view_of_a_group():
+    accounts = [record(n, c, kind="a", entry=f'{{"account_id":"{n}"}}') for n, c in enumerate(CUSTOMERS)]
+    profiles = [record(100 + n, c, kind="c", is_tombstone=False, id=c, first_name="F", last_name=None) for n, c in enumerate(CUSTOMERS)]
+    waiting, live, again = run(customer_view.CustomerViewProcessor(), [accounts, profiles + accounts, profiles])
+    assert waiting == again == []
+    assert [(r.customer_key, r.accounts) for r in live] == [(c, f'[{{"account_id":"{n}"}}]') for n, c in enumerate(CUSTOMERS)]

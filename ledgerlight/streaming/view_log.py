@@ -4,7 +4,7 @@ Each record that changes a customer's row of the view gives one log row: the
 profile as it is then, or a tombstone, and only the account events that the view
 had not shown before. Events of a customer who has no live profile wait in state and
 come with the profile. So every account event is written once, and what a batch
-costs does not depend on how long a customer's history is.
+costs does not depend on how long a live customer's history is.
 
 State per customer: the profile, the last ``seq`` applied and the waiting events.
 
@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry, account_lists, has_content, latest_by_key
 from ledgerlight.schemas import AMOUNT
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
-from ledgerlight.streaming import replays
+from ledgerlight.streaming import groups
+from ledgerlight.streaming.groups import CustomerGroupProcessor
 from ledgerlight.streaming.landing import stream_cuts
-from ledgerlight.streaming.replays import new_rows
 
 ENTRY = T.StructType(
     [
@@ -61,96 +60,52 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-CUSTOMER_STATE = T.StructType(
-    [
-        T.StructField("has_accounts", T.BooleanType()),
-        T.StructField("is_tombstone", T.BooleanType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-    ]
-)
-WAITING_STATE = T.StructType(
-    [T.StructField(n, T.LongType() if n == "seq" else T.StringType()) for n in ("seq", "type", "account_id", "value", "currency", "status")]
-    + [T.StructField("has_balance", T.BooleanType())]
-)
-
+NAMES = ("id", "first_name", "last_name")
 
-def _stored(e) -> tuple:
-    b = e["balance"]
-    value, currency = (None, None) if b is None else (b["value"], b["currency"])
-    return (e["seq"], e["type"], e["account_id"], value, currency, e["status"], b is not None)
 
+class ViewLogProcessor(CustomerGroupProcessor):
+    """Turns a customer's records into view changes with only new account events.
 
-def _entry(t) -> Row:
-    balance = Row(value=t[3], currency=t[4]) if t[6] else None
-    return Row(seq=t[0], type=t[1], account_id=t[2], balance=balance, status=t[5])
-
-
-class ViewLogProcessor(StatefulProcessor):
-    """Turns one customer's records into view changes with only new account events."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.customer = handle.getValueState("customer", CUSTOMER_STATE)
-        self.waiting = handle.getListState("waiting", WAITING_STATE)
-        self.last_seq = handle.getValueState("last_seq", "seq long")
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        """Take over a customer as ``customers_so_far`` describes them."""
-        c = initialState
-        self.customer.update((c.has_accounts, c.is_tombstone, c.id, c.first_name, c.last_name))
-        if c.waiting:
-            self.waiting.appendList([_stored(e) for e in c.waiting])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        state = tuple(self.customer.get()) if self.customer.exists() else (False, True, None, None, None)
-        has_accounts, deleted, *names = state
-        fresh = []
-
-        def change(r, tombstone: bool, entries: list) -> Row:
-            shown = [None] * 3 if tombstone else names
-            return Row(
-                seq=r.seq, rec_key=key[0], rec_ts=r.rec_ts, is_tombstone=tombstone, id=shown[0], first_name=shown[1],
-                last_name=shown[2], accounts=[_entry(t) for t in entries],
-            )
+    Events wait and are emitted as JSON text, with commas between.
+    """
 
-        for r in new_rows(rows, self.last_seq):
+    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+        has_accounts, deleted = state.get("has_accounts", False), state.get("is_tombstone", True)
+        names = {n: state.get(n) for n in NAMES}
+        waiting = [state.pop("waiting")] if state.get("waiting") else []
+        for r in records:
             was_live = has_accounts and not deleted
             if r.entry is None:
-                deleted, names = bool(r.is_tombstone), [r.id, r.first_name, r.last_name]
+                deleted, names = bool(r.is_tombstone), {n: r[n] for n in NAMES}
             else:
                 has_accounts = True
-                fresh.append(_stored(r.entry))
-            if has_accounts and not deleted:
-                held = []
-                if not was_live and self.waiting.exists():
-                    held = [tuple(t) for t in self.waiting.get()]
-                    self.waiting.clear()
-                yield change(r, False, held + fresh)
-                fresh = []
-            elif was_live:
-                yield change(r, True, [])
-        if fresh:
-            self.waiting.appendList(fresh)
-        self.customer.update((has_accounts, deleted, *names))
-
-    def close(self) -> None:
-        pass
+                waiting.append(r.entry)
+            is_live = has_accounts and not deleted
+            if is_live or was_live:
+                shown = names if is_live else dict.fromkeys(NAMES)
+                yield Row(
+                    seq=r.seq, rec_key=key, rec_ts=r.rec_ts, is_tombstone=not is_live, **shown, accounts=f"[{','.join(waiting)}]"
+                )
+                waiting = []
+        state.update(has_accounts=has_accounts, is_tombstone=deleted, **names)
+        if waiting:
+            state["waiting"] = ",".join(waiting)
 
 
 def customers_so_far(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The state that earlier records would have left, one row for each customer.
+    """The state that earlier records would have left.
 
     Needs each customer's latest profile record and all account events. Accounts of
     a customer without a live profile wait for one.
     """
-    lists = account_lists(accounts).select("rec_key", F.transform("events", _flat).alias("waiting"))
-    profiles = latest_by_key(customers).select("rec_key", "is_tombstone", "id", "first_name", "last_name")
+    texts = F.transform("events", lambda e: F.to_json(_flat(e)))
+    lists = account_lists(accounts).select("rec_key", F.array_join(texts, ",").alias("waiting"))
+    profiles = latest_by_key(customers).select("rec_key", "is_tombstone", *NAMES)
     deleted = F.coalesce("is_tombstone", F.lit(True))
-    return profiles.join(lists, "rec_key", "full_outer").select(
-        "rec_key", F.col("waiting").isNotNull().alias("has_accounts"), deleted.alias("is_tombstone"), "id", "first_name",
-        "last_name", F.when(deleted, F.col("waiting")).alias("waiting"),
-    )
+    return groups.group_states(profiles.join(lists, "rec_key", "full_outer").select(
+        "rec_key", F.col("waiting").isNotNull().alias("has_accounts"), deleted.alias("is_tombstone"), *NAMES,
+        F.when(deleted, F.col("waiting")).alias("waiting"),
+    ))
 
 
 def _flat(event: Column) -> Column:
@@ -163,17 +118,17 @@ def view_log(records: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     ``so_far`` (``customers_so_far``) stands for the records before the first cut.
     """
     ship_package(records.sparkSession)
-    pickle_by_value(replays)
+    pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
     keyed = records.where(F.col("rec_key").isNotNull())
     is_account = F.col("log") == "accounts"
     entry = F.struct("seq", account_entry()["type"].alias("type"), "account_id", "balance", account_entry()["status"].alias("status"))
     tagged = keyed.where((F.col("log") == "customers") | (is_account & has_content())).select(
-        "seq", "rec_key", "rec_ts", "is_tombstone", "id", "first_name", "last_name", F.when(is_account, entry).alias("entry")
-    )
-    changes = tagged.groupBy("rec_key").transformWithState(
-        ViewLogProcessor(), CHANGE, "Append", "None", initialState=so_far and so_far.groupBy("rec_key")
+        "seq", "rec_key", "rec_ts", "is_tombstone", "id", "first_name", "last_name", F.when(is_account, F.to_json(entry)).alias("entry")
     )
+    changes = groups.grouped(tagged).transformWithState(
+        ViewLogProcessor(), groups.lists_as_text(CHANGE), "Append", "None", initialState=so_far and so_far.groupBy("state_group")
+    ).withColumn("accounts", F.from_json("accounts", CHANGE["accounts"].dataType))
     replies = records.where(F.col("log") == "card_replies").select("seq", "rec_key", "rec_ts", "request_id", "order_status")
     return (
         changes.withColumn("is_reply", F.lit(False))

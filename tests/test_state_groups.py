@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
-from ledgerlight.streaming import cards, customer_view
+from pyspark.sql import Row
+
+from ledgerlight.streaming import cards, customer_view, view_log
 
 
 class CountedState:
@@ -35,8 +37,8 @@ def run(processor, batches: list) -> list:
 CUSTOMERS = [f"C{n}" for n in range(50)]
 
 
-def record(seq: int, key: str, **values) -> SimpleNamespace:
-    return SimpleNamespace(seq=seq, rec_key=key, rec_ts=None, **values)
+def record(seq: int, key: str, **values) -> Row:
+    return Row(seq=seq, rec_key=key, rec_ts=None, **values)
 
 
 def test_cards_of_a_group():
@@ -53,3 +55,13 @@ def test_view_of_a_group():
     waiting, live, again = run(customer_view.CustomerViewProcessor(), [accounts, profiles + accounts, profiles])
     assert waiting == again == []
     assert [(r.customer_key, r.accounts) for r in live] == [(c, f'[{{"account_id":"{n}"}}]') for n, c in enumerate(CUSTOMERS)]
+
+
+def test_view_log_of_a_group():
+    accounts = [record(n, c, entry=f'{{"seq":{n}}}') for n, c in enumerate(CUSTOMERS)]
+    profiles = [record(100 + n, c, entry=None, is_tombstone=False, id=c, first_name="F", last_name=None) for n, c in enumerate(CUSTOMERS)]
+    deleted = record(200, "C0", entry=None, is_tombstone=True, id=None, first_name=None, last_name=None)
+    waiting, live, again, last = run(view_log.ViewLogProcessor(), [accounts, profiles + accounts, profiles, [deleted]])
+    assert waiting == again == []
+    assert [(r.rec_key, r.accounts) for r in live] == [(c, f'[{{"seq":{n}}}]') for n, c in enumerate(CUSTOMERS)]
+    assert [(r.rec_key, r.is_tombstone, r.accounts) for r in last] == [("C0", True, "[]")]

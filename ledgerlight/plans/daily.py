@@ -9,6 +9,9 @@ Every output goes to a new folder. The run ledger, written last, names the folde
 a day and their row counts. Readers follow the ledger, so a run that is broken off
 changes no output, and all outputs of a day appear together. A day that the ledger
 has is not run again.
+
+Several days are read from an archive of the landed logs, split by arrival day, so
+that a run opens no file of another day.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from ledgerlight.operators import retries as retry_ops
 from ledgerlight.plans.run_all import RunConfig
 from ledgerlight.plans.tables import committed_runs, read_runs, write_run
 from ledgerlight.session import bucket_seconds, work_dir
+from ledgerlight.sources import archive
 from ledgerlight.sources.logs import read_log
 
 LOGS = ("transactions", "customers", "accounts", "card_replies")
@@ -106,7 +110,21 @@ def waiting_accounts(table: DataFrame, day_start: Column) -> DataFrame:
     return entries.select("seq", "rec_key", (day_start - F.expr("INTERVAL 1 MICROSECOND")).alias("rec_ts"), "entry.*")
 
 
-def run_day(spark: SparkSession, config: RunConfig, day: dt.date, ledger: list[Row] | None = None) -> list[Row]:
+def day_records(spark: SparkSession, config: RunConfig, day: dt.date, name: str, archived: bool) -> DataFrame:
+    """A log's records that arrived on one day, from the archive or by a search through the landed log."""
+    if archived:
+        return archive.read_archive(spark, archive_dir(config), name, day, day).drop(archive.DAY)
+    start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return read_log(spark, config.log_dir, name).where((F.col("rec_ts") >= start) & (F.col("rec_ts") < end))
+
+
+def archive_dir(config: RunConfig) -> str:
+    return f"{config.out_dir}/archive"
+
+
+def run_day(
+    spark: SparkSession, config: RunConfig, day: dt.date, ledger: list[Row] | None = None, archived: bool = False
+) -> list[Row]:
     """Fold one day's records into all outputs; returns the ledger afterwards.
 
     Days are run in order. A day that was completed before changes nothing. The
@@ -122,14 +140,12 @@ def run_day(spark: SparkSession, config: RunConfig, day: dt.date, ledger: list[R
         raise ValueError("the retry interval must divide a day")
 
     start = F.lit(f"{day}T00:00:00Z").cast("timestamp")
-    end = F.lit(f"{day + dt.timedelta(days=1)}T00:00:00Z").cast("timestamp")
-    tx, customers, accounts, replies = (
-        read_log(spark, config.log_dir, name).where((F.col("rec_ts") >= start) & (F.col("rec_ts") < end)) for name in LOGS
-    )
+    tx, customers, accounts, replies = (day_records(spark, config, day, name, archived) for name in LOGS)
     metrics, table, cards = (_kept(spark, ledger, name) for name in (*TABLES, *KEPT))
     bucket = bucket_seconds(spark)
     before_day = (start - F.expr("INTERVAL 1 MICROSECOND")).alias("rec_ts")
-    touched = table.join(customers.select("rec_key").unionByName(accounts.select("rec_key")), "rec_key", "left_semi")
+    keys = customers.select("rec_key").unionByName(accounts.select("rec_key"))
+    touched = table.join(keys, "rec_key", "left_semi")
     earlier = touched.where("profile IS NOT NULL").select("rec_key", before_day, "profile.*")
     returning = table.join(customers, "rec_key", "left_semi")
 
@@ -156,7 +172,8 @@ def run_day(spark: SparkSession, config: RunConfig, day: dt.date, ledger: list[R
         ]
         written = [job.result() for job in first]
         _, _, customer_table, new = (spark.read.parquet(w.folder) for w in written)
-        changes = customer_ops.view_changes(customers, accounts, customer_table.select("rec_key", "events"), earlier, bucket)
+        lists = customer_table.select("rec_key", "events").join(keys, "rec_key", "left_semi")
+        changes = customer_ops.view_changes(customers, accounts, lists, earlier, bucket)
         view_log = pool.submit(write, "customer_view_log", changes)
         audited_dir = work_dir(spark, "audited-replies")
         card_ops.audited_replies(replies, cards.unionByName(new)).write.parquet(audited_dir)
@@ -185,8 +202,11 @@ def arrival_days(spark: SparkSession, log_dir: str) -> list[dt.date]:
 def run_days(spark: SparkSession, config: RunConfig, days: list[dt.date]) -> DataFrame:
     """Run the given days in order; returns run_day, output_name and nb_rows of all days so far."""
     ledger = read_ledger(spark, config.out_dir)
+    if not set(days) <= {r.run_day for r in ledger}:
+        for name in LOGS:
+            archive.archive_log(spark, read_log(spark, config.log_dir, name), archive_dir(config), name)
     for day in days:
-        ledger = run_day(spark, config, day, ledger)
+        ledger = run_day(spark, config, day, ledger, archived=True)
     outputs = spark.createDataFrame(ledger, LEDGER)
     return outputs.where(F.col("output_name").isin(*TABLES, *OUTPUT_LOGS)).drop("folder")
 

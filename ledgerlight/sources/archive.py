@@ -50,7 +50,7 @@ def archive_log(spark: SparkSession, records: DataFrame, archive: str, log: str)
         return None
     known = read_archive(spark, archive, log, first, last).select(DAY, "seq")
     new = dated.join(known, [DAY, "seq"], "left_anti").select(*records.columns, DAY)
-    if new.isEmpty():
+    if committed_runs(spark, f"{archive}/{log}") and new.isEmpty():
         return None
     folder = new_run(spark, f"{archive}/{log}")
     new.hint("rebalance", DAY).write.partitionBy(DAY).parquet(folder)

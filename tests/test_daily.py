@@ -47,3 +47,16 @@ def test_equals_one_run_over_everything(spark, few_days):
     assert sorted(map(tuple, daily.run_days(spark, config, days[-1:]).collect())) == before
     with pytest.raises(ValueError, match="does not follow"):
         daily.run_day(spark, config, days[-1] + dt.timedelta(days=2))
+
+
+def test_a_run_reads_only_its_day(spark, few_days):
+    config = run_all.RunConfig(log_dir=few_days, out_dir=work_dir(spark, "one-day"))
+    first, second, *_ = daily.arrival_days(spark, few_days)
+    daily.run_days(spark, config, [first])
+    for name in daily.LOGS:
+        # Made up for the test: a file of the first day that fails any run that opens it.
+        with open(f"{daily.archive_dir(config)}/{name}/run=0/arrival_day={first}/part-unreadable.parquet", "w") as f:
+            f.write("no parquet file")
+        rows = daily.day_records(spark, config, second, name, archived=True)
+        landed = daily.day_records(spark, config, second, name, archived=False).distinct()
+        assert spark_rows(rows) == spark_rows(landed)

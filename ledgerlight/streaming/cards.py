@@ -263,10 +263,7 @@ def card_lifecycle(
     ship_package(customers.sparkSession)
     pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
-    return (
-        groups.grouped(tag_card_inputs(customers, accounts, replies))
-        .transformWithState(CardLifecycleProcessor(defaults), OUTPUT, "Append", "None")
-    )
+    return groups.apply_by_group(tag_card_inputs(customers, accounts, replies), CardLifecycleProcessor(defaults), OUTPUT)
 
 
 def _as_retry_commands(rows: DataFrame) -> DataFrame:

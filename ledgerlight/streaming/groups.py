@@ -4,12 +4,16 @@ A stateful processor reaches the store over a socket, and one call takes longer
 applying a record. Customers are therefore dealt out to a fixed number of groups. The
 state of a group is one JSON list with an object for each customer, which is read
 and written once in each micro-batch that has records of the group.
+
+Python receives and returns rows one value at a time, which also takes longer than
+applying a record. Records therefore go to a processor, and come back, as JSON text.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +26,9 @@ GROUPS = 16_384
 
 STATE = "customers"
 
+# Rows that a processor returns in one text, at most.
+TEXT_ROWS = 1000
+
 
 def state_group(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(GROUPS))
@@ -33,6 +40,31 @@ def grouped(records: DataFrame):
     return records.withColumn("state_group", state_group(key)).groupBy("state_group")
 
 
+def apply_by_group(
+    records: DataFrame, processor: CustomerGroupProcessor, schema: T.StructType, so_far: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``schema`` that ``processor`` emits for a stream of records.
+
+    Records are dealt out by the group of their customer, those without a key over all
+    groups. ``so_far`` (``group_states``) is the state to start from. The processor sees
+    and emits timestamps as microseconds, and emits lists as their JSON text.
+    """
+    key = F.coalesce("rec_key", F.col("seq").cast("string"))
+    values = [F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else f.name for f in records.schema]
+    texts = records.select(
+        state_group(key).alias("state_group"), F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("record")
+    )
+    times = [f.name for f in schema if f.dataType == T.TimestampType()]
+    lists = [f.name for f in schema if isinstance(f.dataType, T.ArrayType)]
+    row = T.StructType([T.StructField(f.name, T.LongType()) if f.name in times else f for f in schema])
+    emitted = texts.groupBy("state_group").transformWithState(
+        TextProcessor(processor, lists), "found string", "Append", "None", initialState=so_far and so_far.groupBy("state_group")
+    )
+    return emitted.select(F.inline(F.from_json("found", T.ArrayType(row)))).select(
+        *[F.timestamp_micros(name).alias(name) if name in times else name for name in schema.fieldNames()]
+    )
+
+
 def group_states(customers: DataFrame) -> DataFrame:
     """The initial state of all groups, from one row for each customer with ``rec_key`` and the state's fields."""
     return customers.groupBy(state_group(F.col("rec_key")).alias("state_group")).agg(
@@ -82,3 +114,36 @@ class CustomerGroupProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class Record(dict):
+    """A record whose values are also attributes, as in a Spark row."""
+
+    __getattr__ = dict.__getitem__
+
+
+class TextProcessor(StatefulProcessor):
+    """Runs a group processor on records in JSON text; emits JSON lists of its rows."""
+
+    def __init__(self, processor: CustomerGroupProcessor, lists: list[str]) -> None:
+        self.processor, self.lists = processor, lists
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.processor.init(handle)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.processor.handleInitialState(key, initialState, timerValues)
+
+    def _text(self, row: Row) -> str:
+        values = {name: value for name, value in zip(row.__fields__, row) if value is not None}
+        lists = [f'"{name}":{values.pop(name)}' for name in self.lists if name in values]
+        return ",".join([json.dumps(values)[:-1], *lists]) + "}"
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        records = (Record(json.loads(r.record)) for r in rows)
+        emitted = map(self._text, self.processor.handleInputRows(key, records, timerValues))
+        while texts := list(islice(emitted, TEXT_ROWS)):
+            yield Row(found=f"[{','.join(texts)}]")
+
+    def close(self) -> None:
+        self.processor.close()

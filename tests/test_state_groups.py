@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from types import SimpleNamespace
 
 from pyspark.sql import Row
 
-from ledgerlight.streaming import cards, customer_view, view_log
+from ledgerlight.streaming import cards, customer_view, groups, view_log
 
 
 class CountedState:
@@ -65,3 +66,18 @@ def test_view_log_of_a_group():
     assert waiting == again == []
     assert [(r.rec_key, r.accounts) for r in live] == [(c, f'[{{"seq":{n}}}]') for n, c in enumerate(CUSTOMERS)]
     assert [(r.rec_key, r.is_tombstone, r.accounts) for r in last] == [("C0", True, "[]")]
+
+
+def test_rows_cross_as_text(monkeypatch):
+    """All that a batch changes in a group comes back as few texts, not as a row of many values for each change."""
+    monkeypatch.setattr(groups, "TEXT_ROWS", 40)
+    accounts = [record(n, c, entry=f'{{"seq":{n}}}') for n, c in enumerate(CUSTOMERS)]
+    profiles = [record(100 + n, c, entry=None, is_tombstone=False, id='"é\n', first_name="F", last_name=None) for n, c in enumerate(CUSTOMERS)]
+    texts = [Row(record=json.dumps(r.asDict())) for r in accounts + profiles]
+    (emitted,) = run(groups.TextProcessor(view_log.ViewLogProcessor(), ["accounts"]), [texts])
+    assert len(emitted) == 2
+    rows = [row for r in emitted for row in json.loads(r.found)]
+    assert rows == [
+        {"seq": 100 + n, "rec_key": c, "is_tombstone": False, "id": '"é\n', "first_name": "F", "accounts": [{"seq": n}]}
+        for n, c in enumerate(CUSTOMERS)
+    ]

@@ -110,10 +110,7 @@ def view_changes(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     ship_package(customers.sparkSession)
     pickle_by_value(groups)
     pickle_by_value(sys.modules[__name__])
-    changes = groups.grouped(tag_view_inputs(customers, accounts)).transformWithState(
-        CustomerViewProcessor(), groups.lists_as_text(CHANGE_SCHEMA), "Append", "None"
-    )
-    return changes.withColumn("accounts", F.from_json("accounts", CHANGE_SCHEMA["accounts"].dataType))
+    return groups.apply_by_group(tag_view_inputs(customers, accounts), CustomerViewProcessor(), CHANGE_SCHEMA)
 
 
 def start_customer_view_stream(

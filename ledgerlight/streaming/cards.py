@@ -245,11 +245,7 @@ def start_cards_from_view_log(
     )
     with shuffle_partitions(spark, state_partitions):
         return (
-            groups.grouped(changes)
-            .transformWithState(
-                CardsFromViewLogProcessor(defaults), OUTPUT, "Append", "None",
-                initialState=so_far and so_far.groupBy("state_group"),
-            )
+            groups.apply_by_group(changes, CardsFromViewLogProcessor(defaults), OUTPUT, so_far)
             .writeStream.foreachBatch(routed_writer(output_paths(out_dir), shapes={"retry": _as_retry_commands}))
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)

@@ -34,12 +34,6 @@ def state_group(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(GROUPS))
 
 
-def grouped(records: DataFrame):
-    """Records by the group of their customer; those without a key are dealt out over all groups."""
-    key = F.coalesce("rec_key", F.col("seq").cast("string"))
-    return records.withColumn("state_group", state_group(key)).groupBy("state_group")
-
-
 def apply_by_group(
     records: DataFrame, processor: CustomerGroupProcessor, schema: T.StructType, so_far: DataFrame | None = None
 ) -> DataFrame:
@@ -72,11 +66,6 @@ def group_states(customers: DataFrame) -> DataFrame:
     )
 
 
-def lists_as_text(schema: T.StructType) -> T.StructType:
-    """A processor's output schema in which account lists are JSON text, for Spark to parse afterwards."""
-    return T.StructType([T.StructField(f.name, T.StringType()) if isinstance(f.dataType, T.ArrayType) else f for f in schema.fields])
-
-
 class CustomerGroupProcessor(StatefulProcessor):
     """Applies each customer's new records in ``seq`` order to the customer's state.
 

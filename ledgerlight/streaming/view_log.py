@@ -126,9 +126,7 @@ def view_log(records: DataFrame, so_far: DataFrame | None = None) -> DataFrame:
     tagged = keyed.where((F.col("log") == "customers") | (is_account & has_content())).select(
         "seq", "rec_key", "rec_ts", "is_tombstone", "id", "first_name", "last_name", F.when(is_account, F.to_json(entry)).alias("entry")
     )
-    changes = groups.grouped(tagged).transformWithState(
-        ViewLogProcessor(), groups.lists_as_text(CHANGE), "Append", "None", initialState=so_far and so_far.groupBy("state_group")
-    ).withColumn("accounts", F.from_json("accounts", CHANGE["accounts"].dataType))
+    changes = groups.apply_by_group(tagged, ViewLogProcessor(), CHANGE, so_far)
     replies = records.where(F.col("log") == "card_replies").select("seq", "rec_key", "rec_ts", "request_id", "order_status")
     return (
         changes.withColumn("is_reply", F.lit(False))

@@ -25,7 +25,7 @@ import hashlib
 import sys
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +37,7 @@ from ledgerlight.operators.customers import conformed_account_type
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming import groups
-from ledgerlight.streaming.groups import CustomerGroupProcessor
+from ledgerlight.streaming.groups import CustomerGroupProcessor, Record
 from ledgerlight.streaming.sinks import read_batches, routed_writer
 
 KINDS = ("card", "order", "event", "retry", "audit")
@@ -104,13 +104,6 @@ def _conform_status(status):
     return status if status in ORDER_STATUSES else ORDER_STATUS_DEFAULT
 
 
-def _row(kind: str, **values) -> Row:
-    full = {name: None for name in OUTPUT.fieldNames()}
-    full.update(values)
-    full["kind"] = kind
-    return Row(**full)
-
-
 class CardProcessor(CustomerGroupProcessor):
     """Issues cards and applies replies to a customer's cards, which are held by account id."""
 
@@ -118,7 +111,7 @@ class CardProcessor(CustomerGroupProcessor):
         self.new_card = {"card_type": defaults.card_type, "is_virtual": defaults.is_virtual}
         self.new_status = defaults.order_status
 
-    def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Row]:
+    def _issue(self, cards: dict, key: str, account_id: str, seq: int, rec_ts, first: str, last: str) -> Iterator[Record]:
         cid = _card_id(key, account_id)
         cards[account_id] = dict(
             account_id=account_id, seq=seq, id=cid, order_status=self.new_status, first_name=first, last_name=last
@@ -127,43 +120,43 @@ class CardProcessor(CustomerGroupProcessor):
             seq=seq, rec_key=key, rec_ts=rec_ts, id=cid, holder_id=key, attached_account_id=account_id,
             order_status=self.new_status, holder_first_name=first, holder_last_name=last, **self.new_card,
         )
-        yield _row("card", **card)
-        yield _row("order", **{**card, "request_id": f"{key}@{account_id}@{cid}"})
-        yield _row("event", **card)
+        yield Record(card, kind="card")
+        yield Record(card, kind="order", request_id=f"{key}@{account_id}@{cid}")
+        yield Record(card, kind="event")
 
-    def _reply(self, cards: dict, key, r) -> Iterator[Row]:
+    def _reply(self, cards: dict, key, r) -> Iterator[Record]:
         audit = dict(seq=r.seq, rec_key=key, request_id=r.request_id, order_status=r.order_status)
         parts = _split_id(r.request_id) if r.request_id is not None else None
         if parts is None or len(parts) != 3:
-            yield _row("audit", **audit, outcome="malformed")
+            yield Record(audit, kind="audit", outcome="malformed")
             return
         if key is None or parts[0] != key:
-            yield _row("audit", **audit, outcome="key_mismatch")
+            yield Record(audit, kind="audit", outcome="key_mismatch")
             return
         account = parts[1]
         card = cards.get(account)
         if card is None or card["seq"] >= r.seq:
-            yield _row("audit", **audit, outcome="unknown_card")
+            yield Record(audit, kind="audit", outcome="unknown_card")
             return
-        yield _row("audit", **audit, outcome="ok" if parts[2] == card["id"] else "card_id_mismatch")
+        yield Record(audit, kind="audit", outcome="ok" if parts[2] == card["id"] else "card_id_mismatch")
         fields = dict(
             id=card["id"], holder_id=key, attached_account_id=account, holder_first_name=card.get("first_name"),
             holder_last_name=card.get("last_name"), **self.new_card,
         )
         if r.order_status == TECHNICAL_ERROR:
-            yield _row("retry", seq=r.seq, rec_key=key, rec_ts=r.rec_ts, request_id=r.request_id, **fields)
+            yield Record(fields, kind="retry", seq=r.seq, rec_key=key, rec_ts=r.rec_ts, request_id=r.request_id)
             return
         new_status = _conform_status(r.order_status)
         if new_status == TECHNICAL_ERROR:
             return
         card["order_status"] = new_status
-        yield _row("event", seq=r.seq, rec_key=key, order_status=new_status, **fields)
+        yield Record(fields, kind="event", seq=r.seq, rec_key=key, order_status=new_status)
 
 
 class CardLifecycleProcessor(CardProcessor):
     """Issues cards, applies replies and emits retries from a customer's own records."""
 
-    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+    def apply(self, key, state: dict, records: list) -> Iterator[Record]:
         cards = {c["account_id"]: c for c in state.get("cards", [])}
         # Accounts that wait for the customer to become live, in order.
         pending = dict.fromkeys(state.get("pending", []))
@@ -190,7 +183,7 @@ class CardLifecycleProcessor(CardProcessor):
 class CardsFromViewLogProcessor(CardProcessor):
     """Issues cards for the accounts that a view log shows, and applies the replies it carries."""
 
-    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+    def apply(self, key, state: dict, records: list) -> Iterator[Record]:
         cards = {c["account_id"]: c for c in state.get("cards", [])}
         for r in records:
             if r.is_reply:

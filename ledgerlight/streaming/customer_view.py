@@ -18,7 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +28,7 @@ from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.sources.logs import stream_log
 from ledgerlight.streaming import groups
-from ledgerlight.streaming.groups import CustomerGroupProcessor
+from ledgerlight.streaming.groups import CustomerGroupProcessor, Record
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -71,7 +71,7 @@ class CustomerViewProcessor(CustomerGroupProcessor):
     Lists are kept and emitted as the JSON text of their events, with commas between.
     """
 
-    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+    def apply(self, key, state: dict, records: list) -> Iterator[Record]:
         profile = state.get("profile")
         entries = [state["entries"]] if "entries" in state else []
 
@@ -99,7 +99,7 @@ class CustomerViewProcessor(CustomerGroupProcessor):
             return
         seq, tombstone = change
         _, *names = (None,) * 4 if tombstone else profile
-        yield Row(
+        yield Record(
             seq=seq, customer_key=key, is_tombstone=tombstone, id=names[0], first_name=names[1], last_name=names[2],
             accounts=None if tombstone else f"[{state['entries']}]",
         )

@@ -6,7 +6,8 @@ state of a group is one JSON list with an object for each customer, which is rea
 and written once in each micro-batch that has records of the group.
 
 Python receives and returns rows one value at a time, which also takes longer than
-applying a record. Records therefore go to a processor, and come back, as JSON text.
+applying a record. Records therefore go to a processor, and come back, as JSON text,
+and the records that a task reads for the same group go together.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import json
 from collections.abc import Iterator
 from itertools import islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,11 +32,33 @@ STATE = "customers"
 # Rows that a processor returns in one text, at most.
 TEXT_ROWS = 1000
 
+# Records that a task holds to put those of a group together, at most.
+HELD_RECORDS = 250_000
+
 
 def state_group(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(GROUPS))
 
 
+def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the texts in ``record`` of each ``state_group``, with commas between."""
+
+    def joined(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pa.Table.from_batches(held).group_by("state_group", use_threads=False).aggregate([("record", "list")])
+        texts = pc.binary_join(found["record_list"], ",")
+        yield from pa.table({"state_group": found["state_group"], "record": texts}).to_batches()
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= HELD_RECORDS:
+            yield from joined(held)
+            held, size = [], 0
+    if size:
+        yield from joined(held)
+
+
 def apply_by_group(
     records: DataFrame, processor: CustomerGroupProcessor, schema: T.StructType, so_far: DataFrame | None = None
 ) -> DataFrame:
@@ -46,8 +71,8 @@ def apply_by_group(
     key = F.coalesce("rec_key", F.col("seq").cast("string"))
     values = [F.unix_micros(f.name).alias(f.name) if f.dataType == T.TimestampType() else f.name for f in records.schema]
     texts = records.select(
-        state_group(key).alias("state_group"), F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("record")
-    )
+        state_group(key).alias("state_group"), F.to_json(F.struct(*values)).alias("record")
+    ).mapInArrow(together, "state_group long, record string")
     times = [f.name for f in schema if f.dataType == T.TimestampType()]
     lists = [f.name for f in schema if isinstance(f.dataType, T.ArrayType)]
     row = T.StructType([T.StructField(f.name, T.LongType()) if f.name in times else f for f in schema])
@@ -76,14 +101,14 @@ class CustomerGroupProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.saved = handle.getValueState(STATE, f"{STATE} string")
 
-    def apply(self, key: str | None, state: dict, records: list) -> Iterator[Row]:
+    def apply(self, key: str | None, state: dict, records: list) -> Iterator[Record]:
         """Change ``state``, which is empty for a new customer, and give the rows to emit."""
         raise NotImplementedError
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.saved.update((initialState[STATE],))
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Record]:
         found = self.saved.get()
         customers = {c.get("rec_key"): c for c in json.loads(found[0])} if found else {}
         records = {}
@@ -106,9 +131,9 @@ class CustomerGroupProcessor(StatefulProcessor):
 
 
 class Record(dict):
-    """A record whose values are also attributes, as in a Spark row."""
+    """A record whose values are also attributes, as in a Spark row; those left out are null."""
 
-    __getattr__ = dict.__getitem__
+    __getattr__ = dict.get
 
 
 class TextProcessor(StatefulProcessor):
@@ -123,16 +148,21 @@ class TextProcessor(StatefulProcessor):
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.processor.handleInitialState(key, initialState, timerValues)
 
-    def _text(self, row: Row) -> str:
-        values = {name: value for name, value in zip(row.__fields__, row) if value is not None}
-        lists = [f'"{name}":{values.pop(name)}' for name in self.lists if name in values]
-        return ",".join([json.dumps(values)[:-1], *lists]) + "}"
+    def _text(self, rows: list[Record]) -> str:
+        if not self.lists:
+            return json.dumps(rows)
+        texts = []
+        for row in rows:
+            values = {name: value for name, value in row.items() if value is not None}
+            lists = [f'"{name}":{values.pop(name)}' for name in self.lists if name in values]
+            texts.append(",".join([json.dumps(values)[:-1], *lists]) + "}")
+        return f"[{','.join(texts)}]"
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        records = (Record(json.loads(r.record)) for r in rows)
-        emitted = map(self._text, self.processor.handleInputRows(key, records, timerValues))
-        while texts := list(islice(emitted, TEXT_ROWS)):
-            yield Row(found=f"[{','.join(texts)}]")
+        records = (Record(record) for r in rows for record in json.loads(f"[{r.record}]"))
+        emitted = self.processor.handleInputRows(key, records, timerValues)
+        while found := list(islice(emitted, TEXT_ROWS)):
+            yield Row(found=self._text(found))
 
     def close(self) -> None:
         self.processor.close()

@@ -17,7 +17,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +26,7 @@ from ledgerlight.operators.customers import VIEW_COLUMNS, account_entry, account
 from ledgerlight.schemas import AMOUNT
 from ledgerlight.session import pickle_by_value, ship_package, shuffle_partitions, use_rocksdb_state
 from ledgerlight.streaming import groups
-from ledgerlight.streaming.groups import CustomerGroupProcessor
+from ledgerlight.streaming.groups import CustomerGroupProcessor, Record
 from ledgerlight.streaming.landing import stream_cuts
 
 ENTRY = T.StructType(
@@ -69,21 +69,21 @@ class ViewLogProcessor(CustomerGroupProcessor):
     Events wait and are emitted as JSON text, with commas between.
     """
 
-    def apply(self, key, state: dict, records: list) -> Iterator[Row]:
+    def apply(self, key, state: dict, records: list) -> Iterator[Record]:
         has_accounts, deleted = state.get("has_accounts", False), state.get("is_tombstone", True)
         names = {n: state.get(n) for n in NAMES}
         waiting = [state.pop("waiting")] if state.get("waiting") else []
         for r in records:
             was_live = has_accounts and not deleted
             if r.entry is None:
-                deleted, names = bool(r.is_tombstone), {n: r[n] for n in NAMES}
+                deleted, names = bool(r.is_tombstone), {n: getattr(r, n) for n in NAMES}
             else:
                 has_accounts = True
                 waiting.append(r.entry)
             is_live = has_accounts and not deleted
             if is_live or was_live:
                 shown = names if is_live else dict.fromkeys(NAMES)
-                yield Row(
+                yield Record(
                     seq=r.seq, rec_key=key, rec_ts=r.rec_ts, is_tombstone=not is_live, **shown, accounts=f"[{','.join(waiting)}]"
                 )
                 waiting = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from types import SimpleNamespace
 
+import pyarrow as pa
 from pyspark.sql import Row
 
 from ledgerlight.streaming import cards, customer_view, groups, view_log
@@ -81,3 +82,10 @@ def test_rows_cross_as_text(monkeypatch):
         {"seq": 100 + n, "rec_key": c, "is_tombstone": False, "id": '"é\n', "first_name": "F", "accounts": [{"seq": n}]}
         for n, c in enumerate(CUSTOMERS)
     ]
+
+
+def test_records_of_a_group_go_together(monkeypatch):
+    monkeypatch.setattr(groups, "HELD_RECORDS", 6)
+    batches = [pa.RecordBatch.from_pydict({"state_group": [1, 2, 1], "record": [f'{{"n":{k}}}', "{}", f'{{"n":{-k}}}']}) for k in range(1, 4)]
+    got = [(r["state_group"], json.loads(f"[{r['record']}]")) for b in groups.together(iter(batches)) for r in b.to_pylist()]
+    assert got == [(1, [{"n": 1}, {"n": -1}, {"n": 2}, {"n": -2}]), (2, [{}, {}]), (1, [{"n": 3}, {"n": -3}]), (2, [{}])]

@@ -113,9 +113,8 @@ class Application:
 
     def held_orders(self, spark: SparkSession) -> DataFrame:
         """The orders that wait for the next tick, read from the state that the retry job last saved."""
-        columns = f"key struct<request_id:string>, value {retries.HELD_STATE.simpleString()}"
-        held = _saved_state(spark, f"{self.out}/checkpoints/retries", "held", columns)
-        return held.select("key.request_id", "value.*")
+        columns = f"key struct<state_group:long>, value struct<{retries.HELD}:string>"
+        return retries.saved_orders(_saved_state(spark, f"{self.out}/checkpoints/retries", retries.HELD, columns))
 
     def live_cards(self, spark: SparkSession) -> DataFrame:
         """Each card as the card job last saved it, with the requests that wait to be sent again.

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 from pyspark.sql import Row
 
-from ledgerlight.streaming import cards, customer_view, groups, view_log
+from ledgerlight.streaming import cards, customer_view, groups, retries, view_log
 
 
 class CountedState:
@@ -84,6 +84,30 @@ def test_rows_cross_as_text(monkeypatch):
     ]
 
 
+def test_held_orders_of_a_group():
+    """Many requests cost two state calls and one timer; a request that is held is not held twice."""
+    state, timers = CountedState(), []
+    state.clear = lambda: state.update(None)
+    processor = retries.RetrySchedulerProcessor(30)
+    processor.init(SimpleNamespace(getValueState=lambda name, schema: state, registerTimer=timers.append))
+
+    def land(seqs: range, now: int) -> None:
+        orders = [Row(record=json.dumps({"request_id": f"R{seq % 50}", "seq": seq})) for seq in seqs]
+        assert list(processor.handleInputRows((0,), iter(orders), SimpleNamespace(getCurrentProcessingTimeInMs=lambda: now))) == []
+
+    def released(tick: int) -> list:
+        found = processor.handleExpiredTimer((0,), None, SimpleNamespace(getExpiryTimeInMs=lambda: tick))
+        return [(o["request_id"], o["seq"], o["tick_ms"]) for r in found for o in json.loads(r.found)]
+
+    land(range(139, 99, -1), 1_000)
+    assert (state.calls, timers) == (2, [30_000])
+    land(range(200, 250), 31_000)
+    assert (state.calls, timers) == (4, [30_000, 60_000])
+    assert sorted(released(30_000)) == sorted((f"R{n}", 100 + n, 30_000) for n in range(40))
+    assert sorted(released(60_000)) == sorted((f"R{n}", 200 + n, 60_000) for n in range(40, 50))
+    assert released(90_000) == []
+
+
 def test_records_of_a_group_go_together(monkeypatch):
     monkeypatch.setattr(groups, "HELD_RECORDS", 6)
     batches = [pa.RecordBatch.from_pydict({"state_group": [1, 2, 1], "record": [f'{{"n":{k}}}', "{}", f'{{"n":{-k}}}']}) for k in range(1, 4)]

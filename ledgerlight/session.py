@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     ),
     # Commit only the changes of each micro-batch instead of full snapshots.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping count of a store's rows costs a look-up for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -56,10 +58,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     Applies to queries started afterwards; a query restarted from a
     checkpoint keeps the provider it was created with.
     """
-    spark.conf.set(
+    for key in (
         "spark.sql.streaming.stateStore.providerClass",
-        RECOMMENDED_CONF["spark.sql.streaming.stateStore.providerClass"],
-    )
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows",
+    ):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

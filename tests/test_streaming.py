@@ -131,3 +131,14 @@ def test_card_stream_retries_feed_the_scheduler(spark, logs):
         q.stop()
     released = retry_stream.released_orders(spark, orders).collect()
     assert sorted(r.request_id for r in released) == sorted(expected)
+
+
+def test_state_stores_write_without_counting_their_rows(spark, logs):
+    base = work_dir(spark, "test-metrics-rows")
+    logs["transactions"].write.parquet(os.path.join(base, "in", "r0"))
+    query = metrics_stream.start_metrics_stream(
+        spark, os.path.join(base, "in", "*"), os.path.join(base, "t"), os.path.join(base, "ck"), state_partitions=2)
+    run(query)
+    stores = query.recentProgress[0]["stateOperators"]
+    assert all(s["numRowsUpdated"] > 0 for s in stores)
+    assert [s["numRowsTotal"] for s in stores] == [0, 0]
